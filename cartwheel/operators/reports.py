@@ -593,7 +593,11 @@ def category_rolling_12m(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
     )
     grid = categories.select("category", F.explode(F.sequence(last_i - 22, last_i)).alias("i"))
     w = Window.partitionBy("category").orderBy("i").rangeBetween(-11, 0)
-    filled = grid.join(monthly, ["category", "i"], "left").withColumn("revenue", zero_money("revenue"))
+    # NULL is a category of its own, so the grid joins NULL-safely
+    on = grid["category"].eqNullSafe(monthly["category"]) & (grid["i"] == monthly["i"])
+    filled = grid.join(monthly, on, "left").select(
+        grid["category"], grid["i"], zero_money(monthly["revenue"]).alias("revenue")
+    )
     return (
         filled.withColumn("revenue_12m", zero_money(F.sum("revenue").over(w)))
         .where(F.col("i") > last_i - 12)
