@@ -133,3 +133,19 @@ def build_reporting_marts(
 
 def run_build_reporting_marts(spark: SparkSession, source: str) -> DataFrame:
     return build_reporting_marts(spark, source, output_path(spark, "reporting_marts"))
+
+
+def run_clustered_fact_write(spark: SparkSession, source: str, buckets: int = 16) -> DataFrame:
+    """The order-line fact stored bucketed by product_id and sorted by
+    customer_id then date within files, read back as written."""
+    from cartwheel.sources.sinks import write_clustered_table
+
+    fact = order_line_fact_of(ShopTables(spark, source))
+    return write_clustered_table(
+        fact,
+        "order_line_fact_clustered",
+        output_path(spark, "order_line_fact_clustered"),
+        cluster_by="product_id",
+        sort_by=["customer_id", "date"],
+        buckets=buckets,
+    )

@@ -209,3 +209,21 @@ def load_raw_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def run_load_raw_tables(spark: SparkSession, source: str) -> DataFrame:
     return load_raw_tables(spark, source, output_path(spark, "raw"))
+
+
+def load_csv_extracts(spark: SparkSession, csv_root: str, output: str) -> DataFrame:
+    """Load the eight raw tables from CSV extracts under ``csv_root`` (one
+    folder or file per table, named after it) into typed Parquet tables
+    under ``output``, replacing them. Returns (table_name, rows_loaded)
+    counted on the written tables."""
+    from cartwheel.sources.csv_load import read_csv_table
+
+    root = output.rstrip("/")
+    counts = []
+    for name in RAW_TABLES:
+        loaded = write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", name), f"{root}/{name}")
+        counts.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(name).alias("table_name"), "rows_loaded"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

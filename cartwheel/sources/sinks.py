@@ -65,3 +65,35 @@ def write_table(
 def write_named(df: DataFrame, name: str, **kw) -> DataFrame:
     """Replace the output table ``name`` under the session's tables root."""
     return write_table(df, output_path(df.sparkSession, name), **kw)
+
+
+def write_clustered_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    *,
+    cluster_by: str,
+    sort_by: Sequence[str],
+    buckets: int = 16,
+) -> DataFrame:
+    """Replace a bucketed table: rows of one ``cluster_by`` value share a
+    bucket, and each file is sorted by ``sort_by``.
+
+    The rows are range-partitioned on (cluster_by, *sort_by) before the
+    write, so one very frequent value is split across several tasks and
+    files of its bucket instead of landing in a single task, and each task
+    writes only the few buckets its range covers. The table is registered
+    under ``name`` at ``path`` and read back through the catalog, so later
+    joins and aggregations on ``cluster_by`` can use the bucketing.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartitionByRange(n, cluster_by, *sort_by)
+        .write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(buckets, cluster_by)
+        .sortBy(*sort_by)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
