@@ -51,41 +51,55 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def with_month(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumn(PART, F.trunc(F.col(date_col), "month"))
+def month_of(date_col: str) -> Column:
+    """Partition of a row: the month of a date that never changes for its key."""
+    return F.trunc(F.col(date_col), "month")
+
+
+def bucket_of(key: str, buckets: int = 64) -> Column:
+    """Partition of a row: a hash bucket of its key (for rows without a date)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def with_part(df: DataFrame, part: str | Column) -> DataFrame:
+    return df.withColumn(PART, month_of(part) if isinstance(part, str) else part)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], date_col: str) -> None:
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Column) -> None:
     """Append the rows whose key is not yet in the table at ``path``.
 
-    ``rows`` must be unique on ``keys``; rows sharing a key share their date,
-    so the anti-join also matches on the month partition and Spark prunes
-    the scan of the stored table to the months present in the batch.
+    ``rows`` must be unique on ``keys``; ``part`` (a date column, partitioned
+    by month, or an expression) must be the same for all rows of a key, so
+    the anti-join also matches on the partition and Spark prunes the scan of
+    the stored table to the partitions present in the batch.
     """
     spark = rows.sparkSession
-    rows = with_month(rows, date_col)
+    rows = with_part(rows, part)
     known = read_if_exists(spark, path)
     if known is not None:
         rows = rows.join(known.select(PART, *keys), [PART, *keys], "left_anti")
     rows.write.mode("append").partitionBy(PART).parquet(path)
 
 
-def upsert(rows: DataFrame, path: str, keys: Sequence[str], date_col: str, compare: Sequence[str] | None = None) -> None:
+def upsert(
+    rows: DataFrame, path: str, keys: Sequence[str], part: str | Column, compare: Sequence[str] | None = None
+) -> None:
     """Insert or replace ``rows`` (unique on ``keys``) in the table at ``path``.
 
-    Only rows that are new or differ in ``compare`` columns (all non-key
-    columns by default) count as changes; the month partitions holding a
-    change, or the old version of a changed row, are rewritten in full
+    ``part`` gives each row its partition as in :func:`append_new`. Only
+    rows that are new or differ in ``compare`` columns (all non-key columns
+    by default) count as changes; the partitions holding a change are
+    rewritten in full
     with dynamic partition overwrite. The merged partitions are
     checkpointed first, which cuts their lineage from the files that are
     about to be replaced.
     """
     spark = rows.sparkSession
-    rows = with_month(rows, date_col)
+    rows = with_part(rows, part)
     stored = read_if_exists(spark, path)
     if stored is None:
         rows.write.mode("overwrite").partitionBy(PART).parquet(path)
