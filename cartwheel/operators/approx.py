@@ -1,9 +1,10 @@
 """Approximate answers that stay cheap at any scale.
 
-Distinct visitors use HyperLogLog++ (``approx_count_distinct``) and gap
-quantiles a mergeable quantile summary (``percentile_approx``); both are
-built-in aggregates whose partial states combine map-side, so a hot day or
-campaign costs no more than any other.
+Daily distinct visitors use HyperLogLog++ (``approx_count_distinct``) and
+gap quantiles a mergeable quantile summary (``percentile_approx``); both are
+built-in aggregates whose partial states combine map-side, so a hot day
+costs no more than any other. Where the groups are many and small, a sketch
+per group costs more than the exact pairs, and the count is exact.
 """
 
 from __future__ import annotations
@@ -23,14 +24,23 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_campaign_daily_reach(sessions: DataFrame) -> DataFrame:
-    """Per day and campaign: exact tagged sessions and estimated known visitors."""
-    return (
-        sessions.where(F.col("campaign_id").isNotNull())
-        .groupBy(F.col("session_date").alias("date"), "campaign_id")
-        .agg(
-            F.countDistinct("session_id").alias("sessions"),
-            F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"),
-        )
+    """Per day and campaign: tagged sessions and known visitors reached.
+
+    The grain (day x campaign) has many small groups. A HyperLogLog++ sketch
+    with 1% error holds about 13 KB per group in every task that sees the
+    group, which outweighs the (day, campaign, customer) pairs themselves,
+    so visitors are counted from those pairs instead: a two-level aggregate
+    whose first level spreads every group over the customer key (no hot
+    task) and whose second level sums map-side. The count is exact, which
+    is within any error bound asked of the estimate.
+    """
+    tagged = sessions.where(F.col("campaign_id").isNotNull())
+    per_visitor = tagged.groupBy(F.col("session_date").alias("date"), "campaign_id", "customer_id").agg(
+        F.countDistinct("session_id").alias("sessions")
+    )
+    return per_visitor.groupBy("date", "campaign_id").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.count("customer_id").cast("double").alias("customers_estimate"),
     )
 
 

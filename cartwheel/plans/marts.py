@@ -17,18 +17,27 @@ from pyspark.sql import functions as F
 from cartwheel.operators import marts
 from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.segments import customer_segments, order_segments
-from cartwheel.sources.sinks import output_path, write_named, write_table
+from cartwheel.sources.sinks import checkpoint_root, output_path, write_named, write_table
 from cartwheel.sources.tables import ShopTables
 
 AS_OF = "2025-09-30"
 
 
+def cleaned_orders(t: ShopTables) -> DataFrame:
+    """Clean orders computed once and checkpointed to the shared checkpoint
+    folder. Jobs that read orders in several branches (header, segments,
+    campaign aggregates) then de-duplicate them once instead of once per
+    branch, and the lineage below is cut."""
+    checkpoint_root(t.spark)
+    return clean_orders(t.shop_orders).checkpoint(eager=True)
+
+
 def segments_of(t: ShopTables, engage_days: int = 90) -> DataFrame:
     return order_segments(clean_orders(t.shop_orders), engage_days)
 
 
 def order_line_fact_of(t: ShopTables, segments: DataFrame | None = None) -> DataFrame:
-    orders = clean_orders(t.shop_orders)
+    orders = cleaned_orders(t)
     seg = segments if segments is not None else order_segments(orders)
     return marts.order_line_fact(t.order_lines, orders, seg, t.shop_products)
 
@@ -40,7 +49,7 @@ def campaign_daily_summary_of(t: ShopTables) -> DataFrame:
 
 
 def campaign_performance_daily_of(t: ShopTables, segments: DataFrame | None = None) -> DataFrame:
-    orders = clean_orders(t.shop_orders)
+    orders = cleaned_orders(t)
     seg = segments if segments is not None else order_segments(orders)
     return marts.campaign_performance_daily(
         t.campaign_spend, t.web_sessions, orders, t.order_lines, seg, t.shop_campaigns
@@ -65,8 +74,10 @@ def run_campaign_orders(spark: SparkSession, source: str) -> DataFrame:
 def run_order_line_fact(spark: SparkSession, source: str) -> DataFrame:
     """Writes the segments first, then builds the fact from that output."""
     t = ShopTables(spark, source)
-    seg = write_named(segments_of(t), "order_segments")
-    return write_named(order_line_fact_of(t, seg), "order_line_fact")
+    orders = cleaned_orders(t)
+    seg = write_named(order_segments(orders), "order_segments")
+    fact = marts.order_line_fact(t.order_lines, orders, seg, t.shop_products)
+    return write_named(fact, "order_line_fact")
 
 
 def run_campaign_daily_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -76,9 +87,13 @@ def run_campaign_daily_summary(spark: SparkSession, source: str) -> DataFrame:
 def run_campaign_performance_daily(spark: SparkSession, source: str) -> DataFrame:
     """Writes the segments first, then the mart sorted by date and name."""
     t = ShopTables(spark, source)
-    seg = write_named(segments_of(t), "order_segments")
+    orders = cleaned_orders(t)
+    seg = write_named(order_segments(orders), "order_segments")
+    mart = marts.campaign_performance_daily(
+        t.campaign_spend, t.web_sessions, orders, t.order_lines, seg, t.shop_campaigns
+    )
     return write_named(
-        campaign_performance_daily_of(t, seg),
+        mart,
         "campaign_performance_daily",
         sort=marts.performance_sort(),
     )
@@ -106,7 +121,7 @@ def build_reporting_marts(
     Returns (mart, row_count) per mart, counted on the written tables.
     """
     t = ShopTables(spark, source)
-    orders = clean_orders(t.shop_orders)
+    orders = cleaned_orders(t)
     root = output.rstrip("/")
     written: dict[str, DataFrame] = {}
     written["order_segments"] = write_table(order_segments(orders), f"{root}/order_segments")
@@ -115,8 +130,12 @@ def build_reporting_marts(
         "customer_segments": lambda: customer_segments(t.shop_customers, orders, as_of),
         "campaign_orders": lambda: marts.campaign_orders(orders),
         "order_line_fact": lambda: marts.order_line_fact(t.order_lines, orders, seg, t.shop_products),
-        "campaign_daily_summary": lambda: campaign_daily_summary_of(t),
-        "campaign_performance_daily": lambda: campaign_performance_daily_of(t, seg),
+        "campaign_daily_summary": lambda: marts.campaign_daily_summary(
+            t.campaign_spend, t.web_sessions, orders, t.shop_campaigns
+        ),
+        "campaign_performance_daily": lambda: marts.campaign_performance_daily(
+            t.campaign_spend, t.web_sessions, orders, t.order_lines, seg, t.shop_campaigns
+        ),
     }
     for name in MART_ORDER[1:]:
         sort = marts.performance_sort() if name == "campaign_performance_daily" else None

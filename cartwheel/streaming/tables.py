@@ -96,7 +96,7 @@ def upsert(
     rewritten in full
     with dynamic partition overwrite. The merged partitions are
     checkpointed first, which cuts their lineage from the files that are
-    about to be replaced.
+    about to be replaced (a DataFrame may not overwrite files it reads).
     """
     spark = rows.sparkSession
     rows = with_part(rows, part)
@@ -113,12 +113,10 @@ def upsert(
         F.lit(True),
     )
     changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"], F.col("_old_part"))
-    changed = changed.checkpoint(eager=True)
+    changed = changed.persist()
     months = changed.select(F.col(PART)).union(
         changed.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))
     ).distinct()
-    if months.isEmpty():
-        return
     fresh = changed.drop("_old_part")
     kept = stored.join(months, PART, "left_semi").join(fresh.select(*keys), null_safe_on(stored, fresh, keys), "left_anti")
     merged = kept.select(*rows.columns).unionByName(fresh.join(months, PART, "left_semi")).checkpoint(eager=True)
@@ -128,6 +126,7 @@ def upsert(
         .partitionBy(PART)
         .parquet(path)
     )
+    changed.unpersist()
 
 
 def final_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
