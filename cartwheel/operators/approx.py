@@ -1,53 +1,50 @@
 """Approximate answers that stay cheap at any scale.
 
-Daily distinct visitors use HyperLogLog++ (``approx_count_distinct``) and
-gap quantiles a mergeable quantile summary (``percentile_approx``); both are
-built-in aggregates whose partial states combine map-side, so a hot day
-costs no more than any other. Where the groups are many and small, a sketch
-per group costs more than the exact pairs, and the count is exact.
+Distinct visitors use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+a group keeps a short list of hashed coupons while it is small (so small
+counts are exact) and switches to a fixed 2^lg_k register array only when
+it grows, and sketches merge map-side, so a hot day or campaign costs no
+more than any other and no visitor pairs are shuffled. Gap quantiles use a
+mergeable quantile summary (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import days_between
 from cartwheel.operators.segments import order_days
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: 1%, so a
-# 5% error bound is five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2^14 registers give a relative standard
+# error below 1%, so a 5% error bound is more than five standard errors away.
+HLL_LG_K = 14
 # Accuracy of percentile_approx: the rank error is at most 1/ACCURACY of
 # the number of values, well inside a 1% rank tolerance.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(c: str) -> Column:
+    """Estimated number of distinct non-NULL values of ``c`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K)).cast("double")
+
+
 def approx_campaign_daily_reach(sessions: DataFrame) -> DataFrame:
-    """Per day and campaign: tagged sessions and known visitors reached.
-
-    The grain (day x campaign) has many small groups. A HyperLogLog++ sketch
-    with 1% error holds about 13 KB per group in every task that sees the
-    group, which outweighs the (day, campaign, customer) pairs themselves,
-    so visitors are counted from those pairs instead: a two-level aggregate
-    whose first level spreads every group over the customer key (no hot
-    task) and whose second level sums map-side. The count is exact, which
-    is within any error bound asked of the estimate.
-    """
-    tagged = sessions.where(F.col("campaign_id").isNotNull())
-    per_visitor = tagged.groupBy(F.col("session_date").alias("date"), "campaign_id", "customer_id").agg(
-        F.countDistinct("session_id").alias("sessions")
-    )
-    return per_visitor.groupBy("date", "campaign_id").agg(
-        F.sum("sessions").cast("long").alias("sessions"),
-        F.count("customer_id").cast("double").alias("customers_estimate"),
+    """Per day and campaign: exact tagged sessions and estimated known visitors."""
+    return (
+        sessions.where(F.col("campaign_id").isNotNull())
+        .groupBy(F.col("session_date").alias("date"), "campaign_id")
+        .agg(
+            F.countDistinct("session_id").alias("sessions"),
+            distinct_estimate("customer_id").alias("customers_estimate"),
+        )
     )
 
 
 def approx_daily_visitors(sessions: DataFrame) -> DataFrame:
     """Per day: estimated distinct known visitors (anonymous sessions ignored)."""
     return sessions.groupBy(F.col("session_date").alias("date")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("visitors_estimate")
+        distinct_estimate("customer_id").alias("visitors_estimate")
     )
 
 
