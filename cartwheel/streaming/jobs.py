@@ -42,7 +42,8 @@ ORDER_KEYS = ("order_id", "customer_id", "order_date")
 
 def state_folder(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(tables folder, checkpoint folder) of one job over one input location."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    # progress and outputs are paired: a new tables root never resumes an old checkpoint
+    tag = hashlib.sha1(f"{source.rstrip('/')}|{tables_root(spark)}".encode()).hexdigest()[:12]
     return f"{tables_root(spark)}/streams/{job}/{tag}", f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 
