@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import days_between
-from cartwheel.operators.segments import order_days
+from cartwheel.operators.segments import order_gap_rows
 
 # log2 of the HLL register count: 2^14 registers give a relative standard
 # error below 1%, so a 5% error bound is more than five standard errors away.
@@ -52,16 +51,11 @@ def approx_repeat_gap_quantiles(orders: DataFrame) -> DataFrame:
     """Exact count and mean, approximate median and 75th percentile of the
     gaps between consecutive orders of each customer (clean orders).
 
-    One row per gap is produced without a window over a customer's orders:
-    a day with k orders gives k-1 zero gaps plus one gap to the previous
-    order day.
+    One gap per order after a customer's first, from the same per-day
+    reduction and join the order segments use, so no customer's history is
+    gathered in one place.
     """
-    days = order_days(orders.select("order_id", "customer_id", "order_date"))
-    zeros = days.where(F.col("orders_that_day") > 1).select(
-        F.explode(F.array_repeat(F.lit(0), (F.col("orders_that_day") - 1).cast("int"))).alias("gap")
-    )
-    steps = days.where(F.col("prev_date").isNotNull()).select(days_between("order_date", "prev_date").alias("gap"))
-    gaps = zeros.unionByName(steps)
+    gaps = order_gap_rows(orders).where(F.col("gap").isNotNull())
     q = F.percentile_approx("gap", [0.5, 0.75], QUANTILE_ACCURACY)
     return gaps.agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_days"), q.alias("q")).select(
         "gaps",

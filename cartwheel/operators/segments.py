@@ -52,6 +52,22 @@ def classify_gap(gap: Column, is_first: Column, engage_days: int) -> Column:
     )
 
 
+def order_gap_rows(orders: DataFrame) -> DataFrame:
+    """Each clean order with the days since the customer's previous order.
+
+    ``gap`` is NULL for the customer's first order, 0 for a later order on
+    the same day, and otherwise the days back to the previous order day.
+    Columns: order_id, customer_id, order_date, gap.
+    """
+    o = orders.select("order_id", "customer_id", "order_date")
+    days = order_days(o).select("customer_id", "order_date", "first_order_id", "prev_date")
+    first_of_day = F.col("order_id") == F.col("first_order_id")
+    gap = F.when(first_of_day, days_between("order_date", "prev_date")).otherwise(F.lit(0))
+    return o.join(days, ["customer_id", "order_date"]).select(
+        "order_id", "customer_id", "order_date", gap.alias("gap")
+    )
+
+
 def order_segments(orders: DataFrame, engage_days: int = 90) -> DataFrame:
     """Tag each clean order Acquire, Engage or Winback.
 
@@ -61,15 +77,11 @@ def order_segments(orders: DataFrame, engage_days: int = 90) -> DataFrame:
     most ``engage_days`` days (same day: gap 0), else Winback.
     Columns: date, order_id, segment.
     """
-    o = orders.select("order_id", "customer_id", "order_date")
-    days = order_days(o).select("customer_id", "order_date", "first_order_id", "prev_date")
-    first_of_day = F.col("order_id") == F.col("first_order_id")
-    gap = F.when(first_of_day, days_between("order_date", "prev_date")).otherwise(F.lit(0))
-    is_first = first_of_day & F.col("prev_date").isNull()
-    return o.join(days, ["customer_id", "order_date"]).select(
+    g = order_gap_rows(orders)
+    return g.select(
         F.col("order_date").alias("date"),
         "order_id",
-        classify_gap(gap, is_first, engage_days).alias("segment"),
+        classify_gap(F.col("gap"), F.col("gap").isNull(), engage_days).alias("segment"),
     )
 
 

@@ -93,8 +93,8 @@ def upsert(
     ``part`` gives each row its partition as in :func:`append_new`. Only
     rows that are new or differ in ``compare`` columns (all non-key columns
     by default) count as changes; the partitions holding a change are
-    rewritten in full
-    with dynamic partition overwrite. The merged partitions are
+    rewritten in full with dynamic partition overwrite. The merged
+    partitions are
     checkpointed first, which cuts their lineage from the files that are
     about to be replaced (a DataFrame may not overwrite files it reads).
     """
@@ -105,21 +105,18 @@ def upsert(
         rows.write.mode("overwrite").partitionBy(PART).parquet(path)
         return
     value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
-    old = stored.select(*keys, *value_cols, F.col(PART).alias("_old_part"))
-    j = rows.join(old, null_safe_on(rows, old, keys), "left")
-    same = reduce(
-        lambda a, b: a & b,
-        [rows[c].eqNullSafe(old[c]) for c in value_cols] + [rows[PART].eqNullSafe(F.col("_old_part"))],
-        F.lit(True),
-    )
-    changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"], F.col("_old_part"))
+    # a key never changes partition, so only the batch's partitions are read
+    touched = rows.select(PART).distinct()
+    old = stored.join(touched, PART, "left_semi").select(*keys, *value_cols, F.col(PART).alias("_old_part"))
+    j = rows.join(old, null_safe_on(rows, old, keys) & (rows[PART] == old["_old_part"]), "left")
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in value_cols], F.lit(True))
+    changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"])
     changed = changed.persist()
-    months = changed.select(F.col(PART)).union(
-        changed.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))
-    ).distinct()
-    fresh = changed.drop("_old_part")
-    kept = stored.join(months, PART, "left_semi").join(fresh.select(*keys), null_safe_on(stored, fresh, keys), "left_anti")
-    merged = kept.select(*rows.columns).unionByName(fresh.join(months, PART, "left_semi")).checkpoint(eager=True)
+    months = changed.select(PART).distinct()
+    kept = stored.join(months, PART, "left_semi").join(
+        changed.select(*keys), null_safe_on(stored, changed, keys), "left_anti"
+    )
+    merged = kept.select(*rows.columns).unionByName(changed).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
