@@ -74,10 +74,13 @@ def merge_order_line_fact(
     customers = known.join(touched_ids, "order_id", "left_semi").select("customer_id").union(
         new_orders.select("customer_id")
     ).distinct()
-    history = known.join(customers, "customer_id", "left_semi")
+    # the touched customers' orders feed the segments, the header join and the
+    # line filter; they are kept for the batch instead of being re-derived
+    history = known.join(customers, "customer_id", "left_semi").persist()
     lines = spark.read.parquet(lines_path).drop("batch_id").join(history.select("order_id"), "order_id", "left_semi")
     rows = order_line_fact(lines, history, order_segments(history), products)
     upsert(rows, fact_path, FACT_KEYS, "date")
+    history.unpersist()
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
