@@ -306,6 +306,12 @@ def campaign_performance_daily(
     )
 
 
+def date_order_sort() -> list:
+    """Date, then order_id: stored facts cluster by date, so date-range
+    reads skip row groups by their min/max statistics."""
+    return [F.col("date"), F.col("order_id")]
+
+
 def performance_sort() -> list:
     """Date, then campaign name with NULLs last (campaign_id breaks ties)."""
     return [F.col("date"), F.asc_nulls_last("campaign_name"), F.col("campaign_id")]

@@ -57,7 +57,7 @@ def campaign_performance_daily_of(t: ShopTables, segments: DataFrame | None = No
 
 
 def run_order_segments(spark: SparkSession, source: str) -> DataFrame:
-    return write_named(segments_of(ShopTables(spark, source)), "order_segments")
+    return write_named(segments_of(ShopTables(spark, source)), "order_segments", sort=marts.date_order_sort())
 
 
 def run_customer_segments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
@@ -75,9 +75,9 @@ def run_order_line_fact(spark: SparkSession, source: str) -> DataFrame:
     """Writes the segments first, then builds the fact from that output."""
     t = ShopTables(spark, source)
     orders = cleaned_orders(t)
-    seg = write_named(order_segments(orders), "order_segments")
+    seg = write_named(order_segments(orders), "order_segments", sort=marts.date_order_sort())
     fact = marts.order_line_fact(t.order_lines, orders, seg, t.shop_products)
-    return write_named(fact, "order_line_fact")
+    return write_named(fact, "order_line_fact", sort=marts.date_order_sort())
 
 
 def run_campaign_daily_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +88,7 @@ def run_campaign_performance_daily(spark: SparkSession, source: str) -> DataFram
     """Writes the segments first, then the mart sorted by date and name."""
     t = ShopTables(spark, source)
     orders = cleaned_orders(t)
-    seg = write_named(order_segments(orders), "order_segments")
+    seg = write_named(order_segments(orders), "order_segments", sort=marts.date_order_sort())
     mart = marts.campaign_performance_daily(
         t.campaign_spend, t.web_sessions, orders, t.order_lines, seg, t.shop_campaigns
     )
@@ -124,7 +124,9 @@ def build_reporting_marts(
     orders = cleaned_orders(t)
     root = output.rstrip("/")
     written: dict[str, DataFrame] = {}
-    written["order_segments"] = write_table(order_segments(orders), f"{root}/order_segments")
+    written["order_segments"] = write_table(
+        order_segments(orders), f"{root}/order_segments", sort=marts.date_order_sort()
+    )
     seg = written["order_segments"]
     builds = {
         "customer_segments": lambda: customer_segments(t.shop_customers, orders, as_of),
@@ -138,7 +140,10 @@ def build_reporting_marts(
         ),
     }
     for name in MART_ORDER[1:]:
-        sort = marts.performance_sort() if name == "campaign_performance_daily" else None
+        sort = {
+            "order_line_fact": marts.date_order_sort(),
+            "campaign_performance_daily": marts.performance_sort(),
+        }.get(name)
         written[name] = write_table(builds[name](), f"{root}/{name}", sort=sort)
     counts = [
         written[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("mart"), "row_count")
