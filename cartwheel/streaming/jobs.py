@@ -22,11 +22,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators.cleaning import incomplete_order_rule
 from cartwheel.operators.marts import campaign_daily_summary, SUMMARY_MEASURES
 from cartwheel.operators.segments import order_segments
 from cartwheel.sources.sinks import checkpoint_root, tables_root
+from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import read_table
 from cartwheel.streaming.tables import (
     PART,
@@ -179,28 +181,40 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
     paths = {k: f"{root}/known_{k}" for k in ("spend", "sessions", "orders")}
     out_path = f"{root}/summary"
     campaigns = read_table(spark, source, "shop_campaigns")
-    spend_cols = ["date", "channel", "campaign_id", "spend_allocated"]
-    session_cols = ["session_id", "session_date", "campaign_id"]
-    order_cols = ["order_id", "customer_id", "order_date", "campaign_id", "first_order_date", "revenue", "gross_profit"]
-
-    def envelope(df: DataFrame, kind: str, cols: list[str], date_col: str) -> DataFrame:
-        payload = F.to_json(F.struct(*cols))
-        return df.select(F.lit(kind).alias("kind"), F.col(date_col).alias("date"), F.col("campaign_id"), payload.alias("row"))
+    kinds = {
+        "spend": (["date", "channel", "campaign_id", "spend_allocated"], "campaign_spend"),
+        "sessions": (["session_id", "session_date", "campaign_id"], "web_sessions"),
+        "orders": (
+            ["order_id", "customer_id", "order_date", "campaign_id", "first_order_date", "revenue", "gross_profit"],
+            "shop_orders",
+        ),
+    }
+    # one typed row shape for the three streams: each kind fills its own
+    # columns and leaves the others NULL
+    fields = {}
+    for cols, table in kinds.values():
+        for c in cols:
+            fields.setdefault(c, SCHEMAS[table][c].dataType)
+
+    def envelope(df: DataFrame, kind: str, date_col: str) -> DataFrame:
+        cols, _ = kinds[kind]
+        return df.select(
+            F.lit(kind).alias("kind"),
+            F.col(date_col).alias("_date"),
+            *[(F.col(c) if c in cols else F.lit(None)).cast(t).alias(c) for c, t in fields.items()],
+        )
 
-    spend_s = envelope(stream_table(spark, source, "campaign_spend", files_per_trigger), "spend", spend_cols, "date")
-    sessions_s = envelope(stream_table(spark, source, "web_sessions", files_per_trigger), "sessions", session_cols, "session_date")
+    spend_s = envelope(stream_table(spark, source, "campaign_spend", files_per_trigger), "spend", "date")
+    sessions_s = envelope(stream_table(spark, source, "web_sessions", files_per_trigger), "sessions", "session_date")
     orders_raw = stream_table(spark, source, "shop_orders", files_per_trigger).where(~incomplete_order_rule())
-    orders_s = envelope(orders_raw, "orders", order_cols, "order_date")
+    orders_s = envelope(orders_raw, "orders", "order_date")
     schemas = {
-        "spend": "date date, channel string, campaign_id bigint, spend_allocated decimal(12,2)",
-        "sessions": "session_id bigint, session_date date, campaign_id bigint",
-        "orders": "order_id bigint, customer_id bigint, order_date date, campaign_id bigint, "
-        "first_order_date date, revenue decimal(12,2), gross_profit decimal(12,2)",
+        k: T.StructType([T.StructField(c, fields[c]) for c in cols]) for k, (cols, _) in kinds.items()
     }
 
     def batch(df: DataFrame, batch_id: int) -> None:
         def rows(kind: str) -> DataFrame:
-            return df.where(F.col("kind") == kind).select(F.from_json("row", schemas[kind]).alias("r")).select("r.*")
+            return df.where(F.col("kind") == kind).select(*kinds[kind][0])
 
         # campaign_spend is unique on (date, channel, campaign_id) and repeats are copies
         append_new(rows("spend").dropDuplicates(["date", "channel", "campaign_id"]), paths["spend"],
@@ -209,7 +223,7 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
                    paths["sessions"], ["session_id"], "session_date")
         append_new(rows("orders").dropDuplicates(["order_id"]), paths["orders"], ["order_id"], "order_date")
         touched = df.where((F.col("kind") != "sessions") | F.col("campaign_id").isNotNull()).select(
-            "date", "campaign_id"
+            F.col("_date").alias("date"), "campaign_id"
         ).distinct()
         months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
 

@@ -33,15 +33,15 @@ PART = "part_month"
 def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A raw table read as a stream, files in arrival (modification) order.
 
-    ``source/name.parquet`` may be one file or a folder of files; each
-    micro-batch takes ``files_per_trigger`` new files.
+    ``source/name.parquet`` may be one file or a folder of files (the glob
+    matches either); each micro-batch takes ``files_per_trigger`` new files.
     """
     path = table_path(source, name)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
-    return reader.parquet(path)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(path.rstrip("/") + "{,/*}")
+    )
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
