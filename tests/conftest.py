@@ -62,7 +62,7 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def reference_sql(relpath: str) -> str:
+def expected_sql(relpath: str) -> str:
     return (SQL_DIR / relpath).read_text()
 
 

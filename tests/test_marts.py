@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import marts as pm
-from tests.conftest import assert_same_rows, duck, reference_sql
+from tests.conftest import assert_same_rows, duck, expected_sql
 
 CASES = [
     ("order_segments", pm.run_order_segments),
@@ -21,7 +21,7 @@ CASES = [
 @pytest.mark.parametrize("name,run", CASES, ids=[c[0] for c in CASES])
 def test_mart_matches_sql(spark, sf001, name, run):
     df = run(spark, sf001)
-    assert_same_rows(df, duck(sf001), reference_sql(f"operators/{name}.sql"))
+    assert_same_rows(df, duck(sf001), expected_sql(f"operators/{name}.sql"))
 
 
 def test_each_buyer_has_one_acquire(spark, sf001):

@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL file, against DuckDB on the same tables."""
+"""Every query that has a SQL file stating its result, against DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = sorted(p.stem for p in SQL_ROOT.rglob("*.sql") if p.stem in RUNNERS)
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, name, sf):
+def test_query_matches_its_sql(spark, name, sf):
     import os
 
     source = os.path.join(os.environ["TEST_DATA_DIR"], sf)
