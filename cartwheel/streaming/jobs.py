@@ -33,7 +33,6 @@ from cartwheel.sources.tables import read_table
 from cartwheel.streaming.tables import (
     PART,
     append_new,
-    null_safe_on,
     read_if_exists,
     stream_table,
     upsert,
@@ -245,12 +244,3 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
     run_stream(stream, batch, ckpt)
     return spark.read.parquet(out_path).select(*SUMMARY_COLUMNS)
 
-
-__all__ = [
-    "stream_order_segments",
-    "stream_session_dedupe",
-    "stream_campaign_sessions_daily",
-    "stream_daily_sales",
-    "stream_campaign_daily_summary",
-    "null_safe_on",
-]

@@ -125,6 +125,3 @@ def upsert(
     )
     changed.unpersist()
 
-
-def final_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
