@@ -603,3 +603,41 @@ def category_rolling_12m(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
         .where(F.col("i") > last_i - 12)
         .select("category", F.make_date((F.col("i") / 12).cast("int"), (F.col("i") % 12 + 1).cast("int"), F.lit(1)).alias("month"), "revenue", "revenue_12m")
     )
+
+
+def _ytd_with_growth(fact: DataFrame, as_of, keys: Sequence[str]) -> DataFrame:
+    s = period_sums(fact, as_of, keys)
+    return s.select(
+        *keys,
+        "revenue",
+        "prior_revenue",
+        growth("revenue", "prior_revenue").alias("revenue_growth"),
+        "gross_profit",
+        "prior_gross_profit",
+        growth("gross_profit", "prior_gross_profit").alias("gross_profit_growth"),
+    )
+
+
+def state_profit_ytd(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
+    """Year-to-date revenue and gross profit per ship-to state (as stored,
+    NULL left out), with growth against the same span a year earlier."""
+    return _ytd_with_growth(fact.where(F.col("state").isNotNull()), as_of, ["state"])
+
+
+def product_ytd(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
+    """Year-to-date revenue and gross profit of every product sold in either
+    period, with growth: the hero-product view behind bundles and placement."""
+    names = fact.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"), F.max("category").alias("category")
+    )
+    return _ytd_with_growth(fact, as_of, ["product_id"]).join(names, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        "category",
+        "revenue",
+        "prior_revenue",
+        "revenue_growth",
+        "gross_profit",
+        "prior_gross_profit",
+        "gross_profit_growth",
+    )

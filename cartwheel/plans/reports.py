@@ -182,3 +182,11 @@ def run_mart_revenue_reconciliation(spark: SparkSession, source: str) -> DataFra
 
 def run_category_rolling_12m(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return rp.category_rolling_12m(_fact(spark, source), as_of)
+
+
+def run_state_profit_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    return rp.state_profit_ytd(_fact(spark, source), as_of)
+
+
+def run_product_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    return rp.product_ytd(_fact(spark, source), as_of)
