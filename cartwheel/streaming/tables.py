@@ -65,6 +65,16 @@ def with_part(df: DataFrame, part: str | Column) -> DataFrame:
     return df.withColumn(PART, month_of(part) if isinstance(part, str) else part)
 
 
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Group rows by partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution put each partition's rows in
+    few tasks (so a small partition gets one file, not one per task) while
+    splitting a large partition into files of the advisory size.
+    """
+    return df.hint("rebalance", PART)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -82,7 +92,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Colu
     known = read_if_exists(spark, path)
     if known is not None:
         rows = rows.join(known.select(PART, *keys), [PART, *keys], "left_anti")
-    rows.write.mode("append").partitionBy(PART).parquet(path)
+    rebalanced(rows).write.mode("append").partitionBy(PART).parquet(path)
 
 
 def upsert(
@@ -93,16 +103,16 @@ def upsert(
     ``part`` gives each row its partition as in :func:`append_new`. Only
     rows that are new or differ in ``compare`` columns (all non-key columns
     by default) count as changes; the partitions holding a change are
-    rewritten in full with dynamic partition overwrite. The merged
-    partitions are
-    checkpointed first, which cuts their lineage from the files that are
-    about to be replaced (a DataFrame may not overwrite files it reads).
+    rewritten in full with dynamic partition overwrite. That mode writes
+    the new partition files to a staging folder and swaps them in at job
+    commit, after every task has read the old ones, so the merge may read
+    the partitions it replaces.
     """
     spark = rows.sparkSession
     rows = with_part(rows, part)
     stored = read_if_exists(spark, path)
     if stored is None:
-        rows.write.mode("overwrite").partitionBy(PART).parquet(path)
+        rebalanced(rows).write.mode("overwrite").partitionBy(PART).parquet(path)
         return
     value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
     # a key never changes partition, so only the batch's partitions are read
@@ -116,7 +126,7 @@ def upsert(
     kept = stored.join(months, PART, "left_semi").join(
         changed.select(*keys), null_safe_on(stored, changed, keys), "left_anti"
     )
-    merged = kept.select(*rows.columns).unionByName(changed).checkpoint(eager=True)
+    merged = rebalanced(kept.select(*rows.columns).unionByName(changed))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
