@@ -77,3 +77,36 @@ def test_stream_campaign_daily_summary(spark, split_source, sf0001):
     want = campaign_daily_summary(t.campaign_spend, t.web_sessions, clean_orders(t.shop_orders), t.shop_campaigns)
     same(jobs.stream_campaign_daily_summary(spark, split_source), want)
     same(jobs.stream_campaign_daily_summary(spark, split_source), want)
+
+
+def test_stop_and_restart_neither_loses_nor_repeats(spark, sf0001):
+    """Files arrive in two deliveries with a stop in between; the second run
+    resumes from the checkpoint and the final tables equal the batch jobs."""
+    import shutil
+
+    full = tempfile.mkdtemp(prefix="cartwheel-stream-full-")
+    live = tempfile.mkdtemp(prefix="cartwheel-stream-live-")
+    for name in ("shop_orders", "web_sessions", "campaign_spend"):
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        os.makedirs(f"{full}/{name}.parquet")
+        os.makedirs(f"{live}/{name}.parquet")
+        step = -(-table.num_rows // 5)
+        for i in range(5):
+            pq.write_table(table.slice(i * step, step), f"{full}/{name}.parquet/part-{i:03d}.parquet")
+    pq.write_table(pq.read_table(f"{sf0001}/shop_campaigns.parquet"), f"{live}/shop_campaigns.parquet")
+
+    def deliver(parts):
+        for name in ("shop_orders", "web_sessions", "campaign_spend"):
+            for i in parts:
+                dst = f"{live}/{name}.parquet/part-{i:03d}.parquet"
+                shutil.copyfile(f"{full}/{name}.parquet/part-{i:03d}.parquet", dst)
+                os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    t = ShopTables(spark, sf0001)
+    deliver([0, 1])
+    jobs.stream_order_segments(spark, live)
+    jobs.stream_campaign_daily_summary(spark, live)
+    deliver([2, 3, 4])
+    same(jobs.stream_order_segments(spark, live), order_segments(clean_orders(t.shop_orders)))
+    want = campaign_daily_summary(t.campaign_spend, t.web_sessions, clean_orders(t.shop_orders), t.shop_campaigns)
+    same(jobs.stream_campaign_daily_summary(spark, live), want)
