@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import marketing as mk
 from cartwheel.operators import reports as rp
 from cartwheel.operators.cleaning import clean_orders
-from cartwheel.operators.marts import campaign_orders
+from cartwheel.operators.marts import campaign_orders, order_line_fact
 from cartwheel.operators.segments import customer_segments, order_segments
 from cartwheel.plans.marts import (
     AS_OF,
+    cleaned_orders,
     campaign_daily_summary_of,
     campaign_performance_daily_of,
     order_line_fact_of,
@@ -27,24 +28,39 @@ def _fact(spark: SparkSession, source: str) -> DataFrame:
     return order_line_fact_of(ShopTables(spark, source))
 
 
+def _ytd_fact(spark: SparkSession, source: str, as_of) -> DataFrame:
+    """The order-line fact of the current and prior year-to-date periods only.
+
+    Segments still come from every clean order (a label depends on the whole
+    history), but order headers are filtered to the two periods and lines
+    are semi-joined to those orders before they are aggregated, so the line
+    aggregation reads only the periods' lines.
+    """
+    t = ShopTables(spark, source)
+    orders = cleaned_orders(t)
+    header = orders.where(rp.ytd_period("order_date", as_of).isNotNull())
+    lines = t.order_lines.join(header.select("order_id"), "order_id", "left_semi")
+    return order_line_fact(lines, header, order_segments(orders), t.shop_products)
+
+
 def run_sales_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.sales_ytd(_fact(spark, source), as_of)
+    return rp.sales_ytd(_ytd_fact(spark, source, as_of), as_of)
 
 
 def run_category_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.category_ytd(_fact(spark, source), as_of)
+    return rp.category_ytd(_ytd_fact(spark, source, as_of), as_of)
 
 
 def run_top_products_by_category(spark: SparkSession, source: str, as_of=AS_OF, metric="revenue", k=5) -> DataFrame:
-    return rp.top_products_by_category(_fact(spark, source), as_of, metric, k)
+    return rp.top_products_by_category(_ytd_fact(spark, source, as_of), as_of, metric, k)
 
 
 def run_top_states(spark: SparkSession, source: str, as_of=AS_OF, metric="revenue", k=7) -> DataFrame:
-    return rp.top_states(_fact(spark, source), as_of, metric, k)
+    return rp.top_states(_ytd_fact(spark, source, as_of), as_of, metric, k)
 
 
 def run_state_category_profit_mix(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.state_category_profit_mix(_fact(spark, source), as_of)
+    return rp.state_category_profit_mix(_ytd_fact(spark, source, as_of), as_of)
 
 
 def run_regional_index(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +68,7 @@ def run_regional_index(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_segment_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.segment_ytd(_fact(spark, source), as_of)
+    return rp.segment_ytd(_ytd_fact(spark, source, as_of), as_of)
 
 
 def run_segment_month_yoy(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
@@ -185,8 +201,8 @@ def run_category_rolling_12m(spark: SparkSession, source: str, as_of=AS_OF) -> D
 
 
 def run_state_profit_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.state_profit_ytd(_fact(spark, source), as_of)
+    return rp.state_profit_ytd(_ytd_fact(spark, source, as_of), as_of)
 
 
 def run_product_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.product_ytd(_fact(spark, source), as_of)
+    return rp.product_ytd(_ytd_fact(spark, source, as_of), as_of)
