@@ -100,3 +100,32 @@ def test_unassigned_spend_adds_up(spark, sf0001):
     bad = r.where(F.col("spend").isNotNull() & (F.col("spend_allocated") + F.col("spend_unassigned") != F.col("spend")))
     assert bad.count() == 0
     assert r.count() == read_table(spark, sf0001, "channel_spend").count()
+
+
+def test_csv_load_fails_on_malformed_values(spark, tmp_path):
+    import pytest
+
+    from cartwheel.sources.csv_load import read_csv_table
+
+    good = "date,channel,spend\n2024-01-02,email,1.50\n2024-01-03,\"\",\n"
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "part.csv").write_text(good)
+    rows = read_csv_table(spark, str(tmp_path / "good"), "channel_spend").collect()
+    assert rows[1].channel == "" and rows[1].spend is None
+    # made-up broken extracts: a bad date, a bad number, a bad boolean
+    for name, text in {
+        "channel_spend": "date,channel,spend\n2024-13-45,email,1.50\n",
+        "campaign_spend": "date,channel,campaign_id,campaign_name,spend,spend_allocated\n2024-01-01,email,abc,x,1.00,\n",
+    }.items():
+        folder = tmp_path / f"bad_{name}"
+        folder.mkdir()
+        (folder / "part.csv").write_text(text)
+        with pytest.raises(Exception):
+            read_csv_table(spark, str(folder), name).collect()
+    orders_header = ",".join(SCHEMAS["shop_orders"].names)
+    bad_bool = orders_header + "\n1,2,3,2024-01-01,,US,x,CA,email,,,,maybe,1,1,1.00,0.50\n"
+    folder = tmp_path / "bad_orders"
+    folder.mkdir()
+    (folder / "part.csv").write_text(bad_bool)
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(folder), "shop_orders").collect()
