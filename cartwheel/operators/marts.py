@@ -56,23 +56,17 @@ def campaign_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_line_totals(lines: DataFrame, partition: bool = True) -> DataFrame:
+def order_line_totals(lines: DataFrame) -> DataFrame:
     """Units, revenue and profit per (order_id, order_line_id, product_id).
 
-    Lines are hash-partitioned on order_id first: that one exchange serves
-    both this aggregate and the join with orders that follows. Pass
-    ``partition=False`` when ``lines`` already come partitioned on order_id
-    (for example out of a join on it).
+    The sums combine map-side before the shuffle, so a large group of
+    re-sent copies of one line is folded where it is read instead of being
+    sent whole to one task.
     """
-    if partition:
-        lines = lines.repartition("order_id")
-    return (
-        lines.groupBy("order_id", "order_line_id", "product_id")
-        .agg(
-            F.sum("qty").cast(LONG).alias("units"),
-            money(F.sum(line_revenue())).alias("line_revenue"),
-            money(F.sum(line_profit())).alias("line_gross_profit"),
-        )
+    return lines.groupBy("order_id", "order_line_id", "product_id").agg(
+        F.sum("qty").cast(LONG).alias("units"),
+        money(F.sum(line_revenue())).alias("line_revenue"),
+        money(F.sum(line_profit())).alias("line_gross_profit"),
     )
 
 
@@ -103,20 +97,15 @@ FACT_COLUMNS = (
 
 
 def order_line_fact(
-    lines: DataFrame,
-    orders: DataFrame,
-    segments: DataFrame,
-    products: DataFrame,
-    selected_orders: bool = False,
+    lines: DataFrame, orders: DataFrame, segments: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Order-line fact with product, ship-to place, customer and segment.
 
-    ``orders`` are clean orders, ``segments`` their order segments. Lines of
-    unknown orders and orders without lines drop out; an unknown product
-    gives NULL name and category. With ``selected_orders`` (``orders`` is a
-    subset, such as a date range), lines are first semi-joined to those
-    orders, so only their lines are aggregated; the semi-join's exchange on
-    order_id also serves the aggregate and the header join.
+    ``orders`` are clean orders (or a subset of them, such as a date range),
+    ``segments`` their order segments. Lines of other orders and orders
+    without lines drop out; an unknown product gives NULL name and category.
+    Lines are aggregated before the join on order_id, where adaptive
+    execution can split an order with very many lines across tasks.
     """
     header = orders.select(
         "order_id",
@@ -126,12 +115,9 @@ def order_line_fact(
         "country",
         "customer_id",
     )
-    if selected_orders:
-        totals = order_line_totals(lines.join(header.select("order_id"), "order_id", "left_semi"), partition=False)
-    else:
-        totals = order_line_totals(lines)
     return (
-        totals.join(header, "order_id")
+        order_line_totals(lines)
+        .join(header, "order_id")
         .join(segments.select("order_id", "segment"), "order_id", "left")
         .join(products.select("product_id", "product_name", "category"), "product_id", "left")
         .select(*FACT_COLUMNS)

@@ -32,13 +32,13 @@ def _ytd_fact(spark: SparkSession, source: str, as_of) -> DataFrame:
     """The order-line fact of the current and prior year-to-date periods only.
 
     Segments still come from every clean order (a label depends on the whole
-    history), but order headers are filtered to the two periods and only
-    their lines are aggregated.
+    history); order headers are filtered to the two periods, so every join
+    after the line aggregation carries only the periods' rows.
     """
     t = ShopTables(spark, source)
     orders = cleaned_orders(t)
     header = orders.where(rp.ytd_period("order_date", as_of).isNotNull())
-    return order_line_fact(t.order_lines, header, order_segments(orders), t.shop_products, selected_orders=True)
+    return order_line_fact(t.order_lines, header, order_segments(orders), t.shop_products)
 
 
 def run_sales_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
