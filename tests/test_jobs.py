@@ -129,3 +129,12 @@ def test_csv_load_fails_on_malformed_values(spark, tmp_path):
     (folder / "part.csv").write_text(bad_bool)
     with pytest.raises(Exception):
         read_csv_table(spark, str(folder), "shop_orders").collect()
+
+
+def test_command_line_builds_marts(spark, sf0001, tmp_path, capsys):
+    from cartwheel.__main__ import main
+
+    main(["build-marts", "--source", sf0001, "--output", str(tmp_path / "cli"), "--as-of", "2025-09-30"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert list(printed) == list(pm.MART_ORDER)
+    assert int(printed["order_segments"]) == spark.read.parquet(str(tmp_path / "cli" / "order_segments")).count()
