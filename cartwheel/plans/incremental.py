@@ -22,6 +22,9 @@ from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.streaming.tables import append_new, bucket_of, read_if_exists, upsert
 
 FACT_KEYS = ["order_id", "order_line_id", "product_id"]
+# Hash buckets of the stored customer segments: a batch rewrites only the
+# buckets holding changed customers.
+CUSTOMER_BUCKETS = 16
 SEGMENT_COLUMNS = (
     "customer_id",
     "first_order_date",
@@ -99,6 +102,6 @@ def merge_customer_segments(
     touched = new_orders.select("customer_id").distinct()
     history = _known_orders(spark, orders_path).join(touched, "customer_id", "left_semi")
     rows = customer_segments(customers, history, as_of)
-    upsert(rows, out_path, ["customer_id"], bucket_of("customer_id"))
+    upsert(rows, out_path, ["customer_id"], bucket_of("customer_id", CUSTOMER_BUCKETS))
     stored = read_if_exists(spark, out_path)
     return stored.select(*SEGMENT_COLUMNS)
