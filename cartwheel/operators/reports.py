@@ -457,13 +457,17 @@ def customer_segment_snapshots(
         last_i = F.when(F.last_day(hi) == hi, month_index(hi)).otherwise(month_index(hi) - 1)
         last_i = F.least(F.coalesce(last_i, last_idx), last_idx)
         pieces.append(
-            spans.select(
-                segment.alias("segment"), F.lit(bucket).alias("recency_bucket"), first_i.alias("i0"), last_i.alias("i1")
-            ).where(F.col("i0") <= F.col("i1"))
+            F.struct(segment.alias("segment"), F.lit(bucket).alias("recency_bucket"), first_i.alias("i0"), last_i.alias("i1"))
         )
-    runs_df = pieces[0].unionByName(pieces[1]).unionByName(pieces[2])
-    deltas = runs_df.select("segment", "recency_bucket", F.col("i0").alias("i"), F.lit(1).alias("d")).unionByName(
-        runs_df.select("segment", "recency_bucket", (F.col("i1") + 1).alias("i"), F.lit(-1).alias("d"))
+    # one pass over the spans: each span gives its three runs, each run a +1
+    # at its first month end and a -1 after its last
+    runs_df = spans.select(F.explode(F.array(*pieces)).alias("r")).select("r.*").where(F.col("i0") <= F.col("i1"))
+    ends = F.array(
+        F.struct(F.col("i0").alias("i"), F.lit(1).alias("d")),
+        F.struct((F.col("i1") + 1).alias("i"), F.lit(-1).alias("d")),
+    )
+    deltas = runs_df.select("segment", "recency_bucket", F.explode(ends).alias("e")).select(
+        "segment", "recency_bucket", "e.i", "e.d"
     )
     changes = deltas.groupBy("segment", "recency_bucket", "i").agg(F.sum("d").alias("d"))
     grid = changes.groupBy("segment", "recency_bucket").agg(F.min("i").alias("i0")).select(
