@@ -5,9 +5,9 @@ Doing that with one window over all of a customer's orders would put a heavy
 buyer's whole history (a reseller can hold a large share of all orders) into
 one task. Instead the orders are first reduced to one row per customer and
 order day, a set bounded by the calendar, and the window runs over those
-days. Within a day every order after the first has a gap of 0, so the
-per-order answer follows from a join back on (customer_id, order_date), a
-join that adaptive execution can split when one key is hot.
+days. Within a day every order after the first has a gap of 0, so only the
+day's first order takes its label from the day rows; the others are found
+by an anti-join on order_id.
 """
 
 from __future__ import annotations
@@ -57,15 +57,21 @@ def order_gap_rows(orders: DataFrame) -> DataFrame:
 
     ``gap`` is NULL for the customer's first order, 0 for a later order on
     the same day, and otherwise the days back to the previous order day.
-    Columns: order_id, customer_id, order_date, gap.
+    Only the first order of each customer-day needs the previous day; it
+    comes straight from the day rows. Every other order has gap 0 and is
+    found by an anti-join on order_id, a unique key, so no customer or day
+    is ever gathered in one task. Columns: order_id, customer_id,
+    order_date, gap.
     """
     o = orders.select("order_id", "customer_id", "order_date")
-    days = order_days(o).select("customer_id", "order_date", "first_order_id", "prev_date")
-    first_of_day = F.col("order_id") == F.col("first_order_id")
-    gap = F.when(first_of_day, days_between("order_date", "prev_date")).otherwise(F.lit(0))
-    return o.join(days, ["customer_id", "order_date"]).select(
-        "order_id", "customer_id", "order_date", gap.alias("gap")
+    firsts = order_days(o).select(
+        F.col("first_order_id").alias("order_id"),
+        "customer_id",
+        "order_date",
+        days_between("order_date", "prev_date").alias("gap"),
     )
+    later = o.join(firsts.select("order_id"), "order_id", "left_anti").withColumn("gap", F.lit(0))
+    return firsts.unionByName(later)
 
 
 def order_segments(orders: DataFrame, engage_days: int = 90) -> DataFrame:
