@@ -114,6 +114,8 @@ def upsert(
     if stored is None:
         rebalanced(rows).write.mode("overwrite").partitionBy(PART).parquet(path)
         return
+    # the rows feed both the partition filter and the comparison; keep them
+    rows = rows.persist()
     value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
     # a key never changes partition, so only the batch's partitions are read
     touched = rows.select(PART).distinct()
@@ -134,4 +136,5 @@ def upsert(
         .parquet(path)
     )
     changed.unpersist()
+    rows.unpersist()
 
