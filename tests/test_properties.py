@@ -108,3 +108,34 @@ def test_segment_snapshots_match_brute_force(spark, rows):
             bucket = "0-60" if days <= 60 else ("61-180" if days <= 180 else "180+")
             want[(e, seg, bucket)] = want.get((e, seg, bucket), 0) + 1
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    orders=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 90)), min_size=1, max_size=15),
+    sessions=st.lists(
+        st.tuples(st.integers(1, 3), st.integers(0, 90), st.one_of(st.none(), st.integers(1, 4))), max_size=40
+    ),
+    window=st.sampled_from([7, 30]),
+)
+def test_last_touch_matches_brute_force(spark, orders, sessions, window):
+    from cartwheel.operators.marketing import last_touch_attribution
+
+    o_rows = [
+        (i, c, None, D0 + dt.timedelta(days=d), None, None, None, None, None, None, None, None, None, 1, 1,
+         Decimal("1.00"), None)
+        for i, (c, d) in enumerate(orders, start=1)
+    ]
+    s_rows = [(100 + j, c, D0 + dt.timedelta(days=d), None, None, None, camp) for j, (c, d, camp) in enumerate(sessions)]
+    o_df = spark.createDataFrame(o_rows, SCHEMAS["shop_orders"])
+    s_df = spark.createDataFrame(s_rows, SCHEMAS["web_sessions"])
+    got = {r.order_id: (r.session_id, r.campaign_id, r.days_to_order) for r in last_touch_attribution(o_df, s_df, window).collect()}
+    want = {}
+    for i, (c, d) in enumerate(orders, start=1):
+        cands = [(sd, 100 + j, camp) for j, (sc, sd, camp) in enumerate(sessions) if sc == c and camp is not None and d - window <= sd <= d]
+        if cands:
+            sd, sid, camp = max(cands)
+            want[i] = (sid, camp, d - sd)
+        else:
+            want[i] = (None, None, None)
+    assert got == want
