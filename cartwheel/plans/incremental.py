@@ -59,7 +59,11 @@ def merge_order_line_fact(
 
     Lines of orders not seen yet wait in the known lines and join the fact
     when their order arrives; a back-dated order relabels the later orders
-    of its customer, whose fact rows are updated with it.
+    of its customer, whose fact rows are updated with it. Segments of the
+    touched customers are recomputed from their order history (three
+    columns), but fact rows are rebuilt only for orders whose label is new
+    or changed, or that received lines, so a long history is not re-joined
+    to its lines on every batch.
     """
     root = state.rstrip("/")
     orders_path, lines_path, fact_path = f"{root}/known_orders", f"{root}/known_lines", f"{root}/fact"
@@ -73,16 +77,27 @@ def merge_order_line_fact(
         .parquet(lines_path)
     )
     known = _known_orders(spark, orders_path)
-    touched_ids = new_orders.select("order_id").union(lines_batch.select("order_id")).distinct()
+    line_ids = lines_batch.select("order_id").distinct()
+    touched_ids = new_orders.select("order_id").union(line_ids).distinct()
     customers = known.join(touched_ids, "order_id", "left_semi").select("customer_id").union(
         new_orders.select("customer_id")
     ).distinct()
-    # the touched customers' orders feed the segments, the header join and the
-    # line filter; they are kept for the batch instead of being re-derived
+    # the touched customers' orders: their labels are recomputed from the
+    # whole history, and feed the header join and the line filter
     history = known.join(customers, "customer_id", "left_semi").persist()
-    lines = spark.read.parquet(lines_path).drop("batch_id").join(history.select("order_id"), "order_id", "left_semi")
-    rows = order_line_fact(lines, history, order_segments(history), products)
+    seg = order_segments(history).persist()
+    stored = read_if_exists(spark, fact_path)
+    if stored is None:
+        affected = seg.select("order_id")
+    else:
+        # only orders whose label is new or changed, or that got lines, change
+        relabelled = seg.join(stored.select("order_id", "segment").distinct(), ["order_id", "segment"], "left_anti")
+        affected = relabelled.select("order_id").union(line_ids).distinct()
+    header = history.join(affected, "order_id", "left_semi")
+    lines = spark.read.parquet(lines_path).drop("batch_id").join(affected, "order_id", "left_semi")
+    rows = order_line_fact(lines, header, seg, products)
     upsert(rows, fact_path, FACT_KEYS, "date")
+    seg.unpersist()
     history.unpersist()
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
