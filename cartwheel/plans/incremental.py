@@ -77,11 +77,12 @@ def merge_order_line_fact(
         .parquet(lines_path)
     )
     known = _known_orders(spark, orders_path)
-    line_ids = lines_batch.select("order_id").distinct()
-    touched_ids = new_orders.select("order_id").union(line_ids).distinct()
+    # semi- and anti-joins below ignore repeated keys, so no id list is de-duplicated
+    line_ids = lines_batch.select("order_id")
+    touched_ids = new_orders.select("order_id").union(line_ids)
     customers = known.join(touched_ids, "order_id", "left_semi").select("customer_id").union(
         new_orders.select("customer_id")
-    ).distinct()
+    )
     # the touched customers' orders: their labels are recomputed from the
     # whole history, and feed the header join and the line filter
     history = known.join(customers, "customer_id", "left_semi").persist()
@@ -91,8 +92,8 @@ def merge_order_line_fact(
         affected = seg.select("order_id")
     else:
         # only orders whose label is new or changed, or that got lines, change
-        relabelled = seg.join(stored.select("order_id", "segment").distinct(), ["order_id", "segment"], "left_anti")
-        affected = relabelled.select("order_id").union(line_ids).distinct()
+        relabelled = seg.join(stored.select("order_id", "segment"), ["order_id", "segment"], "left_anti")
+        affected = relabelled.select("order_id").union(line_ids)
     header = history.join(affected, "order_id", "left_semi")
     lines = spark.read.parquet(lines_path).drop("batch_id").join(affected, "order_id", "left_semi")
     rows = order_line_fact(lines, header, seg, products)
