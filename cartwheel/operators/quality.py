@@ -63,16 +63,21 @@ ORDERS_WITHOUT_LINES = "shop_orders without order_lines"
 
 
 def foreign_key_summary(child: DataFrame, column: str, parent: DataFrame, rule: str) -> DataFrame:
-    """checked = non-NULL child references, violations = those without parent."""
+    """checked = non-NULL child references, violations = those without parent.
+
+    References are counted per distinct value first; a semi-join against the
+    parent's keys (which ignores repeated parent keys, so they need no
+    de-duplication) keeps the values that have a parent.
+    """
     refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(column).alias("_key")).distinct().withColumn("_found", F.lit(True))
-    joined = refs.join(keys, refs[column] == keys["_key"], "left")
-    return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked"),
-        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("n"))), F.lit(0))
-        .cast("long")
-        .alias("violations"),
-    ).select(F.lit(rule).alias("rule"), "checked", "violations")
+    found = refs.join(parent.select(column), column, "left_semi")
+    both = refs.select(F.col("n").alias("checked"), F.lit(0).cast("long").alias("found")).unionByName(
+        found.select(F.lit(0).cast("long").alias("checked"), F.col("n").alias("found"))
+    )
+    return both.agg(
+        F.coalesce(F.sum("checked"), F.lit(0)).cast("long").alias("checked"),
+        F.coalesce(F.sum("found"), F.lit(0)).cast("long").alias("found"),
+    ).select(F.lit(rule).alias("rule"), "checked", (F.col("checked") - F.col("found")).alias("violations"))
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
