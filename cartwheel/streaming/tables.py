@@ -5,8 +5,8 @@ micro-batch harmless (a restart after a stop neither loses nor repeats
 rows):
 
 1. rows of the batch that a ``known`` table lacks are appended to it (an
-   anti-join on the row's key, restricted to the month partitions the batch
-   touches, so only those partitions are scanned);
+   anti-join on the row's key against only the month partitions the batch
+   touches, which a literal partition filter prunes at the scan);
 2. the output keys the batch touches are recomputed from the ``known``
    tables, not incremented, and upserted into the output table by
    overwriting only the month partitions that hold changed rows.
@@ -61,6 +61,21 @@ def bucket_of(key: str, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def in_partitions_of(rows: DataFrame) -> Column:
+    """A filter that keeps only the partitions ``rows`` touch.
+
+    Partition values are months or hash buckets, so a batch touches at most
+    the calendar's months or the bucket count: a short list that comes to
+    the driver and returns as a literal ``IN`` on the partition column.
+    Spark prunes a stored table's scan to those folders at planning time,
+    which a join on the partition column does not guarantee (dynamic
+    pruning needs a selective filter on the other side). NULL partitions
+    never match, as in an equi-join.
+    """
+    values = [r[0] for r in rows.select(PART).distinct().collect() if r[0] is not None]
+    return F.col(PART).isin(values)
+
+
 def with_part(df: DataFrame, part: str | Column) -> DataFrame:
     return df.withColumn(PART, month_of(part) if isinstance(part, str) else part)
 
@@ -84,15 +99,21 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Colu
 
     ``rows`` must be unique on ``keys``; ``part`` (a date column, partitioned
     by month, or an expression) must be the same for all rows of a key, so
-    the anti-join also matches on the partition and Spark prunes the scan of
-    the stored table to the partitions present in the batch.
+    the anti-join also matches on the partition and reads only the stored
+    partitions present in the batch.
     """
     spark = rows.sparkSession
     rows = with_part(rows, part)
     known = read_if_exists(spark, path)
-    if known is not None:
-        rows = rows.join(known.select(PART, *keys), [PART, *keys], "left_anti")
-    rebalanced(rows).write.mode("append").partitionBy(PART).parquet(path)
+    if known is None:
+        rebalanced(rows).write.mode("append").partitionBy(PART).parquet(path)
+        return
+    # the rows feed both the partition list and the write; keep them
+    rows = rows.persist()
+    known = known.where(in_partitions_of(rows)).select(PART, *keys)
+    new = rows.join(known, [PART, *keys], "left_anti")
+    rebalanced(new).write.mode("append").partitionBy(PART).parquet(path)
+    rows.unpersist()
 
 
 def upsert(
@@ -118,16 +139,13 @@ def upsert(
     rows = rows.persist()
     value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
     # a key never changes partition, so only the batch's partitions are read
-    touched = rows.select(PART).distinct()
-    old = stored.join(touched, PART, "left_semi").select(*keys, *value_cols, F.col(PART).alias("_old_part"))
+    old = stored.where(in_partitions_of(rows)).select(*keys, *value_cols, F.col(PART).alias("_old_part"))
     j = rows.join(old, null_safe_on(rows, old, keys) & (rows[PART] == old["_old_part"]), "left")
     same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in value_cols], F.lit(True))
     changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"])
     changed = changed.persist()
-    months = changed.select(PART).distinct()
-    kept = stored.join(months, PART, "left_semi").join(
-        changed.select(*keys), null_safe_on(stored, changed, keys), "left_anti"
-    )
+    rewritten = stored.where(in_partitions_of(changed))
+    kept = rewritten.join(changed.select(*keys), null_safe_on(rewritten, changed, keys), "left_anti")
     merged = rebalanced(kept.select(*rows.columns).unionByName(changed))
     (
         merged.write.mode("overwrite")
