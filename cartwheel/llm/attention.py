@@ -9,22 +9,25 @@ import numpy as np
 #: Tokens scored in one window, and as many before them that it can look back on besides its own.
 WINDOW = 16
 #: Windows worked on at once.
-BATCH = 512
-CAUSAL = np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW
-HIDDEN_SCORE = np.float32(-200)
+BATCH = 128
+#: Added to what a token looks at: nothing for itself and what came before, enough to hide what comes after.
+HIDDEN = np.where(np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW, 0, -1e4).astype(np.float32)
 
 
 def soft_weights(x: np.ndarray) -> np.ndarray:
-    """Positive weights along the last axis, as (1 + x/256) ** 256 in place of exp(x), which costs more. Changes x."""
-    x -= x.max(-1, keepdims=True)
-    np.maximum(x, HIDDEN_SCORE, out=x)
-    x *= np.float32(1 / 256)
+    """Positive weights that rise with x, (1 + x/64) ** 64 in place of exp(x), which costs more. Changes x."""
+    x *= np.float32(1 / 64)
     x += np.float32(1)
-    for _ in range(8):
+    np.maximum(x, np.float32(0.1), out=x)
+    for _ in range(6):
         np.multiply(x, x, out=x)
     return x
 
 
+def row_sums(x: np.ndarray) -> np.ndarray:
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
+
+
 @dataclass
 class AttentionModel:
     """Chances of the next token's class, given the tokens before it.
@@ -51,24 +54,42 @@ class AttentionModel:
         """Weights of the classes that may follow each token of the windows `own`, which come after the tokens `before`."""
         p, width = self.parts, len(self.parts["query"])
         seen = p["embed"][np.concatenate([before, own], 1)] + p["place"]
-        late = seen[:, WINDOW:]
-        flat = seen.reshape(-1, width)
-        query = (late.reshape(-1, width) @ p["query"]).reshape(late.shape)
-        key, value = ((flat @ p[k]).reshape(seen.shape) for k in ("key", "value"))
-        looks = np.matmul(query, key.transpose(0, 2, 1)) * np.float32(width**-0.5)
-        looks = soft_weights(np.where(CAUSAL, looks, HIDDEN_SCORE))
-        looks /= looks.sum(-1, keepdims=True)
+        query, key, value = seen[:, WINDOW:] @ p["query"] * np.float32(width**-0.5), seen @ p["key"], seen @ p["value"]
+        looks = soft_weights(np.matmul(query, key.transpose(0, 2, 1)) + HIDDEN)
+        looks /= row_sums(looks)
         mixed = np.matmul(looks, value)
-        follow = soft_weights((mixed.reshape(-1, width) @ p["out"]).reshape(*own.shape, -1) + self.pairs[own])
+        follow = soft_weights(mixed @ p["out"] + self.pairs[own])
         return {"seen": seen, "query": query, "key": key, "value": value, "looks": looks, "mixed": mixed, "follow": follow}
 
     def log_probs(self, before: np.ndarray, own: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each token's follower."""
-        out = np.empty(own.shape, np.float32)
+        """Natural log of the chance of each token's follower.
+
+        The same sums as in `forward`, with the maps of each class at each place
+        worked out beforehand, and arrays that are filled again for each batch.
+        """
+        p, width = self.parts, len(self.parts["query"])
+        seen = (p["embed"][:, None] + p["place"]).reshape(-1, width)
+        queries, both = seen @ p["query"] * np.float32(width**-0.5), np.hstack([seen @ p["key"], seen @ p["value"]])
+        shapes = {"query": (WINDOW, width), "both": (2 * WINDOW, 2 * width), "looks": (WINDOW, 2 * WINDOW), "mixed": (WINDOW, width)}
+        shapes |= {"follow": (WINDOW, self.pairs.shape[1]), "pairs": (WINDOW, self.pairs.shape[1])}
+        room = {k: np.empty((min(BATCH, len(own)), *shape), np.float32) for k, shape in shapes.items()}
+        out, places = np.empty(own.shape, np.float32), np.arange(2 * WINDOW)
         for i in range(0, len(own), BATCH):
-            follow = self.forward(before[i : i + BATCH], own[i : i + BATCH])["follow"]
-            right = np.take_along_axis(follow, after[i : i + BATCH, :, None].astype(np.int64), 2)[..., 0]
-            out[i : i + BATCH] = np.log(np.maximum(right, 1e-30) / follow.sum(-1))
+            last, then = own[i : i + BATCH], after[i : i + BATCH]
+            f = {k: v[: len(last)] for k, v in room.items()}
+            at = np.concatenate([before[i : i + BATCH], last], 1) * (2 * WINDOW) + places
+            np.take(queries, at[:, WINDOW:], 0, out=f["query"], mode="clip")
+            np.take(both, at, 0, out=f["both"], mode="clip")
+            np.take(self.pairs, last, 0, out=f["pairs"], mode="clip")
+            np.matmul(f["query"], f["both"][..., :width].transpose(0, 2, 1), out=f["looks"])
+            f["looks"] += HIDDEN
+            np.matmul(soft_weights(f["looks"]), f["both"][..., width:], out=f["mixed"])
+            f["mixed"] /= row_sums(f["looks"])
+            np.matmul(f["mixed"].reshape(-1, width), p["out"], out=f["follow"].reshape(-1, len(self.pairs)))
+            f["follow"] += f["pairs"]
+            follow = soft_weights(f["follow"])
+            right = np.take_along_axis(follow, then[..., None], 2)[..., 0]
+            out[i : i + BATCH] = np.log(np.maximum(right, 1e-30) / row_sums(follow)[..., 0])
         return out
 
     def slopes(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
@@ -81,7 +102,8 @@ class AttentionModel:
         mixed = (flat(error) @ p["out"].T).reshape(f["mixed"].shape)
         looks = np.matmul(mixed, f["value"].transpose(0, 2, 1))
         looks = f["looks"] * (looks - (looks * f["looks"]).sum(-1, keepdims=True)) * np.float32(width**-0.5)
-        value, query, key = np.matmul(f["looks"].transpose(0, 2, 1), mixed), np.matmul(looks, f["key"]), np.matmul(looks.transpose(0, 2, 1), f["query"])
+        value, query = np.matmul(f["looks"].transpose(0, 2, 1), mixed), np.matmul(looks, f["key"])
+        key = np.matmul(looks.transpose(0, 2, 1), f["query"]) * np.float32(width**0.5)
         seen = (flat(key) @ p["key"].T + flat(value) @ p["value"].T).reshape(f["seen"].shape)
         seen[:, WINDOW:] += (flat(query) @ p["query"].T).reshape(query.shape)
         embed = np.zeros_like(p["embed"])
