@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from cartwheel.llm.boosting import Boosted, fit_boosted
-from cartwheel.llm.texts import with_text_columns
+from cartwheel.llm.texts import draw_rows, with_text_columns
 
 #: Pages that the model is fitted on at most, and the longest page among them, in characters.
 TRAIN_PAGES = 300
@@ -236,11 +236,11 @@ def fit_pages(pages: Sequence[str]) -> Boosted:
 
 
 def train_page_model(pages: DataFrame, *, train_pages: int = TRAIN_PAGES, train_chars: int = TRAIN_CHARS) -> Boosted:
-    """Fits the model to at most train_pages pages of at most train_chars characters, drawn by a hash of the page.
+    """Fits the model to at most train_pages pages of at most train_chars characters, drawn by a hash of the address.
 
     Null pages are left out. Without a page, the model has the layouts alone to learn from.
     """
-    drawn = pages.select("html").filter(F.length("html") <= train_chars).orderBy(F.xxhash64("html"), "html").limit(train_pages)
+    drawn = draw_rows(pages.select("page_id", "url", "html").filter(F.length("html") <= train_chars), train_pages, "page_id", "url")
     return fit_pages([r.html for r in drawn.collect()] or ["<p>A page.</p>"] * len(LAYOUTS))
 
 

@@ -12,11 +12,11 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 
 from cartwheel.llm.attention import AttentionModel, windows
 from cartwheel.llm.pieces import Chunks, Vocabulary, edges_of
-from cartwheel.llm.texts import IS_SPACE, LOWER, Texts, slices, texts_of, with_text_columns
+from cartwheel.llm.texts import IS_SPACE, LOWER, HashIndex, Texts, draw_rows, slices, texts_of, with_text_columns
 from cartwheel.sources.sinks import checkpoint_root
 
 #: Words whose counts are sent to every executor at most; those of the rest are joined.
-COMMON_WORDS = 200_000
+COMMON_WORDS = 400_000
 #: Texts that the attention weights are fitted on at most, and the tokens taken from each.
 TRAIN_TEXTS = 2_000
 TRAIN_TOKENS = 400
@@ -60,11 +60,9 @@ def common_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
     return found.word.to_numpy(np.int64).view(np.uint64)[order], found.n.to_numpy(np.int64)[order], least
 
 
-def pieces_of(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def pieces_of(texts: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The longest pieces that fit, from the left, for each text and an end piece: all ids, and how many each text has."""
-    texts = lowered(column)
-    text = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(texts.offsets)), pa.py_buffer(texts.data))
-    chunks = Chunks.of(text)
+    chunks = Chunks.of(texts)
     first, end, ids = edges_of(chunks, vocabulary)
     here, steps, owners = chunks.start, [], []
     active = np.arange(len(here))
@@ -152,23 +150,23 @@ def score_texts(
     n_texts, (n_words, n_kinds) = known.count(), counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, kinds = n_words + n_texts, n_kinds + (n_texts > 0)
     frequent, times, least = common_words(counts, common)
-    shared = spark.sparkContext.broadcast((Vocabulary.load(model_file), frequent, times))
+    shared = spark.sparkContext.broadcast((Vocabulary.load(model_file), HashIndex(frequent, 20), np.log10(times + 1.0)))
 
     def read(column: pa.Array) -> list[pa.Array]:
-        vocabulary, frequent, times = shared.value
+        vocabulary, frequent, logs = shared.value
         texts = lowered(column)
         starts, ends, rows = texts.spans(~IS_SPACE)
         words, n = texts.hashes(starts, ends), len(texts)
-        at = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
-        hit = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
-        logs = np.log10(times + 1.0)[at[hit]] if len(frequent) else np.zeros(0)
-        pieces, sizes = pieces_of(column, vocabulary)
+        hit, at = frequent.find(words)
+        rare = np.ones(len(words), bool)
+        rare[hit] = False
+        pieces, sizes = pieces_of(texts, vocabulary)
         offsets, raw = np.append(0, np.cumsum(2 * sizes)), pa.py_buffer(pieces)
         return [
             pa.array(np.bincount(rows, minlength=n) + 1),
             pa.array(np.bincount(rows[hit], minlength=n)),
-            pa.array(np.bincount(rows[hit], logs, n)),
-            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(rows[~hit], minlength=n))).astype(np.int32)), pa.array(words[~hit].view(np.int64))),
+            pa.array(np.bincount(rows[hit], logs[at], n)),
+            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(rows[rare], minlength=n))).astype(np.int32)), pa.array(words[rare].view(np.int64))),
             pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), raw]),
         ]
 
@@ -198,7 +196,7 @@ def score_texts(
         return before * CLASSES + classes
 
     model = AttentionModel.start(tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES))
-    sample = taught.select(F.substring("pieces", 1, 2 * TRAIN_TOKENS).alias("pieces")).orderBy(F.xxhash64("pieces"), "pieces").limit(train_texts)
+    sample = draw_rows(taught.select("_row", F.substring("pieces", 1, 2 * TRAIN_TOKENS).alias("pieces")), train_texts, "_row")
     pieces, sizes = unpack(pa.array([bytes(r.pieces) for r in sample.collect()], pa.binary()))
     model.fit(*windows(group[pieces], sizes))
     inside = np.log((n_pieces + 1) / np.bincount(group, n_pieces + 1, CLASSES)[group])

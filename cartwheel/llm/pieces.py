@@ -5,14 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import sentencepiece
 
-from cartwheel.llm.texts import IS_FIRST, Texts, hash_term, mix, texts_of
+from cartwheel.llm.texts import IS_FIRST, HashIndex, Texts, hash_term, mix
 
 #: How SentencePiece writes a space inside a piece.
 SPACE_MARK = "▁"
-_SLOT_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -27,9 +25,8 @@ class Vocabulary:
     byte_ids: np.ndarray
     score: np.ndarray
     lengths: tuple[int, ...]
-    hashes: np.ndarray
     ids: np.ndarray
-    slots: np.ndarray
+    index: HashIndex
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -51,27 +48,8 @@ class Vocabulary:
         score = np.full(n, -np.log(n) - 3)
         score[usable] = -np.log(np.arange(len(usable)) + 2.0)
         order = np.argsort(hashes)
-        hashes = hashes[order]
-        slot = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        slots = np.full(1 << _SLOT_BITS, -1, np.int32)
-        slots[slot[::-1]] = np.arange(len(hashes))[::-1]
         lengths = tuple(sorted({len(pieces[i]) for i in usable}))
-        return cls(pieces, byte_ids, score, lengths, np.append(hashes, np.uint64(0)), np.append(usable, -1)[np.append(order, -1)], slots)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes belong to a piece, and these pieces' ids.
-
-        A slot points to the first of the sorted hashes that begin with its bits; the few others follow it.
-        """
-        at = self.slots[hashes >> np.uint64(64 - _SLOT_BITS)]
-        maybe = np.flatnonzero(at >= 0)
-        at, wanted = at[maybe], hashes[maybe]
-        late = np.flatnonzero(self.hashes[at] < wanted)
-        while len(late):
-            at[late] += 1
-            late = late[(self.hashes[at[late]] < wanted[late]) & (at[late] < len(self.ids) - 1)]
-        hit = self.hashes[at] == wanted
-        return maybe[hit], self.ids[at[hit]]
+        return cls(pieces, byte_ids, score, lengths, np.array(usable)[order], HashIndex(hashes[order], 18))
 
     def decode(self, ids: list[int]) -> str:
         """The text that pieces spell, without the space that encoding puts first."""
@@ -93,9 +71,8 @@ class Chunks:
     n_rows: int
 
     @classmethod
-    def of(cls, column: pa.Array) -> Chunks:
+    def of(cls, texts: Texts) -> Chunks:
         """A space is put before each text that isn't empty, as SentencePiece does."""
-        texts = texts_of(column)
         size = np.diff(texts.offsets)
         offsets = np.append(0, np.cumsum(size + (size > 0)))
         data = np.full(offsets[-1], 32, np.uint8)
@@ -176,9 +153,9 @@ def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
             break
         sums += hash_term(data[heads[open_] + (length - 1)], length - 1)
         if length in vocabulary.lengths:
-            hit, ids = vocabulary.find(mix(sums))
+            hit, piece = vocabulary.index.find(mix(sums))
             at = heads[open_[hit]]
-            found.append((at, at + length, ids, count[at]))
+            found.append((at, at + length, vocabulary.ids[piece], count[at]))
             count[at] += 1
             alone[open_[hit]] |= width[open_[hit]] == length
     bare = np.flatnonzero(np.repeat(~alone, width))

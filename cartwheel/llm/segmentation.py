@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from cartwheel.llm.pieces import Chunks, Lattice, Vocabulary
-from cartwheel.llm.texts import mix, with_text_columns
+from cartwheel.llm.texts import mix, texts_of, with_text_columns
 
 MODEL_NAME = "piece_bpe_32k.model"
 #: Branches with a log-probability below this have no weight at double precision.
@@ -73,7 +73,7 @@ class Sampler:
     """Splits some texts that share a lattice."""
 
     def __init__(self, column: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> None:
-        self.chunks = chunks = Chunks.of(column)
+        self.chunks = chunks = Chunks.of(texts_of(column))
         self.lattice = Lattice.of(chunks, vocabulary)
         self.seeds, self.k = seeds, k
         self.log = np.log(np.maximum(self.lattice.chance, 1e-300))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -106,11 +107,39 @@ class Texts:
         return mix(out)
 
 
+class HashIndex:
+    """Finds 64-bit hashes among distinct, sorted ones. A slot for each start of so many bits points to the first that has it."""
+
+    def __init__(self, hashes: np.ndarray, bits: int) -> None:
+        self.hashes, self.shift = np.append(hashes, np.uint64(_M64)), np.uint64(64 - bits)
+        self.slots = np.full(1 << bits, -1, np.int32)
+        self.slots[(hashes >> self.shift)[::-1]] = np.arange(len(hashes))[::-1]
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are there, and their places."""
+        at = self.slots[wanted >> self.shift]
+        maybe = np.flatnonzero(at >= 0)
+        at, wanted = at[maybe], wanted[maybe]
+        late = np.flatnonzero(self.hashes[at] < wanted)
+        while len(late):
+            at[late] += 1
+            late = late[self.hashes[at[late]] < wanted[late]]
+        hit = (self.hashes[at] == wanted) & (at < len(self.hashes) - 1)
+        return maybe[hit], at[hit]
+
+
 def count_before(flags: np.ndarray) -> np.ndarray:
     """How many of the flags are set before each place, the end included."""
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
+def draw_rows(df: DataFrame, most: int, *key: str) -> DataFrame:
+    """About `most` rows, never more, or all if there are fewer; a hash of the key columns chooses them."""
+    drawn = F.pmod(F.xxhash64(*key), F.lit(1 << 40))
+    share = min(1.0, 1.2 * most / max(1, df.count()))
+    return df.filter(drawn < int(share * (1 << 40))).orderBy(drawn, *key).limit(most)
+
+
 def texts_of(column: pa.Array) -> Texts:
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
