@@ -19,7 +19,8 @@ from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.marts import FACT_COLUMNS, order_line_fact
 from cartwheel.operators.segments import customer_segments, order_segments
 from cartwheel.sources.schemas import SCHEMAS
-from cartwheel.streaming.tables import append_new, bucket_of, read_if_exists, upsert
+from cartwheel.sources.versions import read_stored
+from cartwheel.streaming.tables import append_new, bucket_of, upsert
 
 FACT_KEYS = ["order_id", "order_line_id", "product_id"]
 # Hash buckets of the stored customer segments: a batch rewrites only the
@@ -37,7 +38,7 @@ SEGMENT_COLUMNS = (
 
 
 def _known_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("part_month")
+    return read_stored(spark, path).drop("part_month")
 
 
 def add_orders(orders_batch: DataFrame, path: str) -> DataFrame:
@@ -87,7 +88,7 @@ def merge_order_line_fact(
     # whole history, and feed the header join and the line filter
     history = known.join(customers, "customer_id", "left_semi").persist()
     seg = order_segments(history).persist()
-    stored = read_if_exists(spark, fact_path)
+    stored = read_stored(spark, fact_path)
     if stored is None:
         affected = seg.select("order_id")
     else:
@@ -100,7 +101,7 @@ def merge_order_line_fact(
     upsert(rows, fact_path, FACT_KEYS, "date")
     seg.unpersist()
     history.unpersist()
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return read_stored(spark, fact_path).select(*FACT_COLUMNS)
 
 
 def merge_customer_segments(
@@ -119,5 +120,5 @@ def merge_customer_segments(
     history = _known_orders(spark, orders_path).join(touched, "customer_id", "left_semi")
     rows = customer_segments(customers, history, as_of)
     upsert(rows, out_path, ["customer_id"], bucket_of("customer_id", CUSTOMER_BUCKETS))
-    stored = read_if_exists(spark, out_path)
+    stored = read_stored(spark, out_path)
     return stored.select(*SEGMENT_COLUMNS)

@@ -3,10 +3,8 @@
 Output tables live under one root directory. It is read from the session:
 ``spark.cartwheel.tablesDir`` when set, otherwise a ``cartwheel`` folder in the
 session's warehouse directory (``spark.sql.warehouse.dir``), which a cluster
-points at shared storage. Every table is replaced in full with an overwrite;
-Spark's commit protocol publishes task output only on job commit, so a failed
-or stopped write never leaves a mix of old and new files behind, and a rerun
-rebuilds the same content.
+points at shared storage. Every table is replaced as a whole: readers see the
+old one until the new one is complete (see :mod:`cartwheel.sources.versions`).
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cartwheel.sources.versions import VERSION, new_version, publish, published
+
 TABLES_DIR_CONF = "spark.cartwheel.tablesDir"
 
 
@@ -53,13 +53,19 @@ def write_table(
     sort: Sequence[str | Column] | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
+    """Replace the table at ``path`` with ``df`` and return it read back.
+
+    ``sort`` orders the whole table. Read it later with ``read_stored``.
+    """
+    spark, version, before = df.sparkSession, new_version(), published(df.sparkSession, path)
     out = df.orderBy(*sort) if sort else df
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = f"{path.rstrip('/')}/{VERSION}={version}"
+    writer.parquet(folder)
+    publish(spark, path, {"whole": version}, before)
+    return spark.read.parquet(folder)
 
 
 def write_named(df: DataFrame, name: str, **kw) -> DataFrame:

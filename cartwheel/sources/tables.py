@@ -20,15 +20,19 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ShopTables:
-    """Lazily-read handles on the raw tables under one directory."""
+    """Lazily-read handles on the raw tables under one directory.
+
+    A table's files are listed once, so all uses of a handle see the same rows.
+    """
 
     spark: SparkSession
     source: str
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.source, name)
+            self.__dict__[name] = read_table(self.spark, self.source, name)
+            return self.__dict__[name]
         raise AttributeError(name)
 
     def all(self) -> dict[str, DataFrame]:
-        return {n: read_table(self.spark, self.source, n) for n in RAW_TABLES}
+        return {n: getattr(self, n) for n in RAW_TABLES}

@@ -1,0 +1,84 @@
+"""Stored tables whose new state appears all at once.
+
+A write never touches files that readers use: it adds folders named
+``version=...`` and then publishes, by one rename, a small file that lists the
+current ones. Until then readers see the old table in full, and a write that
+stops half-way changes nothing. Frames read earlier stay readable, because old
+versions are kept; clear them by the storage's own retention rules.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
+PART = "part_month"
+
+
+def new_version() -> str:
+    return f"v{uuid.uuid4().hex}"
+
+
+def _log(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_published")
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def published(spark: SparkSession, path: str) -> dict | None:
+    """The table's current state: its ``number``, and the version of the whole or the versions of each part."""
+    folder, fs = _log(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    names = [n for n in names if n.endswith(".json")]
+    if not names:
+        return None
+    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(folder, max(names)))
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, path: str, state: dict, after: dict | None) -> None:
+    """Makes ``state`` current; fails if another writer has published since ``after`` was read."""
+    folder, fs = _log(spark, path)
+    number = after["number"] + 1 if after else 0
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    draft = hadoop_path(folder, f"_{new_version()}")
+    stream = fs.create(draft, False)
+    stream.write(json.dumps(state | {"number": number}).encode())
+    stream.close()
+    final = hadoop_path(folder, f"{number:012d}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer has changed {path}")
+
+
+def part_name() -> Column:
+    return F.coalesce(F.col(PART).cast("string"), F.lit(""))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as last published, or None before its first write."""
+    path, state = path.rstrip("/"), published(spark, path)
+    if state is None:
+        return None
+    if "whole" in state:
+        return spark.read.parquet(f"{path}/{VERSION}={state['whole']}")
+    current = [f"{part}/{v}" for part, versions in state["parts"].items() for v in versions]
+    return spark.read.parquet(path).where(F.concat_ws("/", part_name(), VERSION).isin(current)).drop(VERSION)
+
+
+def write_parts(rows: DataFrame, path: str, *, replace: bool) -> None:
+    """Adds rows to the parts they name in ``part_month``, or puts them in place of these parts."""
+    spark, version, before = rows.sparkSession, new_version(), published(rows.sparkSession, path)
+    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(PART, VERSION).parquet(path)
+    written = spark.read.parquet(path).where(F.col(VERSION) == version).select(part_name()).distinct()
+    parts = dict(before["parts"]) if before else {}
+    for (part,) in written.collect():
+        parts[part] = [version] if replace else [*parts.get(part, ()), version]
+    publish(spark, path, {"parts": parts}, before)

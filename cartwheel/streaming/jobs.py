@@ -30,10 +30,11 @@ from cartwheel.operators.segments import order_segments
 from cartwheel.sources.sinks import checkpoint_root, tables_root
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import read_table
+from cartwheel.sources.versions import read_stored
 from cartwheel.streaming.tables import (
     PART,
     append_new,
-    read_if_exists,
+    in_partitions_of,
     stream_table,
     upsert,
 )
@@ -77,12 +78,12 @@ def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 9
         new = clean_batch(df).select(*ORDER_KEYS)
         append_new(new, known_path, ["order_id"], "order_date")
         touched = new.select("customer_id").distinct()
-        known = spark.read.parquet(known_path).select(*ORDER_KEYS)
+        known = read_stored(spark, known_path).select(*ORDER_KEYS)
         history = known.join(touched, "customer_id", "left_semi")
         upsert(order_segments(history, engage_days), out_path, ["order_id"], "date")
 
     run_stream(stream_table(spark, source, "shop_orders", files_per_trigger), batch, ckpt)
-    return spark.read.parquet(out_path).select("date", "order_id", "segment")
+    return read_stored(spark, out_path).select("date", "order_id", "segment")
 
 
 SESSION_COLUMNS = ("session_id", "customer_id", "session_date", "channel", "source", "medium", "campaign_id")
@@ -97,7 +98,7 @@ def stream_session_dedupe(spark: SparkSession, source: str, files_per_trigger: i
         append_new(df.dropDuplicates(["session_id"]), out_path, ["session_id"], "session_date")
 
     run_stream(stream_table(spark, source, "web_sessions", files_per_trigger), batch, ckpt)
-    return spark.read.parquet(out_path).select(*SESSION_COLUMNS)
+    return read_stored(spark, out_path).select(*SESSION_COLUMNS)
 
 
 def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -116,7 +117,7 @@ def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_t
         append_new(tagged, known_path, ["session_id"], "session_date")
         touched = tagged.select(F.col("session_date").alias("date"), "campaign_id").distinct()
         months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
-        known = spark.read.parquet(known_path).join(months, PART, "left_semi")
+        known = read_stored(spark, known_path).where(in_partitions_of(months))
         counts = (
             known.groupBy(F.col("session_date").alias("date"), "campaign_id")
             .agg(F.count(F.lit(1)).alias("sessions"))
@@ -125,7 +126,7 @@ def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_t
         upsert(counts, out_path, ["date", "campaign_id"], "date")
 
     run_stream(stream_table(spark, source, "web_sessions", files_per_trigger), batch, ckpt)
-    return spark.read.parquet(out_path).select("date", "campaign_id", "sessions")
+    return read_stored(spark, out_path).select("date", "campaign_id", "sessions")
 
 
 def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -145,7 +146,7 @@ def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int
         append_new(new, known_path, ["order_id"], "order_date")
         touched = new.select(F.col("order_date").alias("date")).distinct()
         months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
-        known = spark.read.parquet(known_path).join(months, PART, "left_semi")
+        known = read_stored(spark, known_path).where(in_partitions_of(months))
         per_customer = known.groupBy(F.col("order_date").alias("date"), "customer_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r")
         )
@@ -161,7 +162,7 @@ def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int
         upsert(daily, out_path, ["date"], "date")
 
     run_stream(stream_table(spark, source, "shop_orders", files_per_trigger), batch, ckpt)
-    return spark.read.parquet(out_path).select("date", "orders", "customers", "revenue")
+    return read_stored(spark, out_path).select("date", "orders", "customers", "revenue")
 
 
 SUMMARY_COLUMNS = ("date", "campaign_id", "campaign_name", "channel", *SUMMARY_MEASURES)
@@ -227,10 +228,10 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
         months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
 
         def known(kind: str, date_col: str) -> DataFrame:
-            k = read_if_exists(spark, paths[kind])
+            k = read_stored(spark, paths[kind])
             if k is None:
                 return spark.createDataFrame([], schemas[kind])
-            k = k.join(months, PART, "left_semi").drop(PART)
+            k = k.where(in_partitions_of(months)).drop(PART)
             t = touched.withColumnRenamed("date", "_d").withColumnRenamed("campaign_id", "_c")
             on = (k[date_col] == t["_d"]) & k["campaign_id"].eqNullSafe(t["_c"])
             return k.join(t, on, "left_semi")
@@ -242,5 +243,5 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
 
     stream = spend_s.unionByName(sessions_s).unionByName(orders_s)
     run_stream(stream, batch, ckpt)
-    return spark.read.parquet(out_path).select(*SUMMARY_COLUMNS)
+    return read_stored(spark, out_path).select(*SUMMARY_COLUMNS)
 

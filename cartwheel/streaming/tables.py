@@ -9,7 +9,10 @@ rows):
    touches, which a literal partition filter prunes at the scan);
 2. the output keys the batch touches are recomputed from the ``known``
    tables, not incremented, and upserted into the output table by
-   overwriting only the month partitions that hold changed rows.
+   replacing only the month partitions that hold changed rows.
+
+Each step becomes visible at once when it is complete, so a stop in the middle
+of one leaves the tables as they were.
 
 Both steps give the same tables when run twice, so the checkpoint's
 at-least-once batch replay yields exactly-once results.
@@ -20,14 +23,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import table_path
-
-PART = "part_month"
+from cartwheel.sources.versions import PART, read_stored, write_parts
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,13 +45,6 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger:
     )
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def month_of(date_col: str) -> Column:
     """Partition of a row: the month of a date that never changes for its key."""
     return F.trunc(F.col(date_col), "month")
@@ -104,15 +98,15 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Colu
     """
     spark = rows.sparkSession
     rows = with_part(rows, part)
-    known = read_if_exists(spark, path)
+    known = read_stored(spark, path)
     if known is None:
-        rebalanced(rows).write.mode("append").partitionBy(PART).parquet(path)
+        write_parts(rebalanced(rows), path, replace=False)
         return
     # the rows feed both the partition list and the write; keep them
     rows = rows.persist()
     known = known.where(in_partitions_of(rows)).select(PART, *keys)
     new = rows.join(known, [PART, *keys], "left_anti")
-    rebalanced(new).write.mode("append").partitionBy(PART).parquet(path)
+    write_parts(rebalanced(new), path, replace=False)
     rows.unpersist()
 
 
@@ -124,16 +118,14 @@ def upsert(
     ``part`` gives each row its partition as in :func:`append_new`. Only
     rows that are new or differ in ``compare`` columns (all non-key columns
     by default) count as changes; the partitions holding a change are
-    rewritten in full with dynamic partition overwrite. That mode writes
-    the new partition files to a staging folder and swaps them in at job
-    commit, after every task has read the old ones, so the merge may read
-    the partitions it replaces.
+    written anew, and the new ones are published together. Rows of other
+    keys in them are never at risk.
     """
     spark = rows.sparkSession
     rows = with_part(rows, part)
-    stored = read_if_exists(spark, path)
+    stored = read_stored(spark, path)
     if stored is None:
-        rebalanced(rows).write.mode("overwrite").partitionBy(PART).parquet(path)
+        write_parts(rebalanced(rows), path, replace=True)
         return
     # the rows feed both the partition filter and the comparison; keep them
     rows = rows.persist()
@@ -144,15 +136,10 @@ def upsert(
     same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in value_cols], F.lit(True))
     changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"])
     changed = changed.persist()
-    rewritten = stored.where(in_partitions_of(changed))
+    # a NULL partition matches no list, but its stored rows must be carried over too
+    undated = F.lit(not changed.where(F.col(PART).isNull()).isEmpty())
+    rewritten = stored.where(in_partitions_of(changed) | (F.col(PART).isNull() & undated))
     kept = rewritten.join(changed.select(*keys), null_safe_on(rewritten, changed, keys), "left_anti")
-    merged = rebalanced(kept.select(*rows.columns).unionByName(changed))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+    write_parts(rebalanced(kept.select(*rows.columns).unionByName(changed)), path, replace=True)
     changed.unpersist()
     rows.unpersist()
-

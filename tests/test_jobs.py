@@ -11,6 +11,7 @@ from cartwheel.plans import marts as pm
 from cartwheel.plans import quality as pq
 from cartwheel.sources.schemas import RAW_TABLES, SCHEMAS
 from cartwheel.sources.sinks import output_path
+from cartwheel.sources.versions import read_stored
 from cartwheel.sources.tables import ShopTables, read_table
 from tests.conftest import rows_of_spark
 
@@ -36,7 +37,7 @@ def test_build_reporting_marts_is_complete_and_repeatable(spark, sf0001, tmp_pat
         ),
     }
     for name, want in expected.items():
-        assert rows_of_spark(spark.read.parquet(f"{out}/{name}")) == rows_of_spark(want)
+        assert rows_of_spark(read_stored(spark, f"{out}/{name}")) == rows_of_spark(want)
     second = counts_of(pm.build_reporting_marts(spark, sf0001, out), "mart", "row_count")
     assert second == first
 
@@ -46,16 +47,16 @@ def test_clean_raw_tables(spark, sf0001, tmp_path):
     c = {r.table_name: r for r in pq.clean_raw_tables(spark, sf0001, out).collect()}
     for r in c.values():
         assert r.rows_out + r.rows_quarantined <= r.rows_in
-    orders = spark.read.parquet(f"{out}/shop_orders")
+    orders = read_stored(spark, f"{out}/shop_orders")
     assert orders.count() == orders.select("order_id").distinct().count() == c["shop_orders"].rows_out
     assert orders.where("customer_id IS NULL OR order_date IS NULL").count() == 0
     assert orders.where(F.col("city") != F.trim("city")).count() == 0
-    bad = spark.read.parquet(f"{out}/shop_orders_quarantine")
+    bad = read_stored(spark, f"{out}/shop_orders_quarantine")
     assert bad.count() == c["shop_orders"].rows_quarantined
     assert bad.where(F.col("failed_rule").isNull()).count() == 0
     before = rows_of_spark(orders)
     pq.clean_raw_tables(spark, sf0001, out)
-    assert rows_of_spark(spark.read.parquet(f"{out}/shop_orders")) == before
+    assert rows_of_spark(read_stored(spark, f"{out}/shop_orders")) == before
 
 
 def test_load_raw_tables_quarantines_and_types(spark, sf0001, tmp_path):
@@ -67,9 +68,9 @@ def test_load_raw_tables_quarantines_and_types(spark, sf0001, tmp_path):
     assert set(loads) == set(RAW_TABLES)
     for name, r in loads.items():
         assert r.rows_read == r.rows_loaded + r.rows_quarantined == read_table(spark, odd, name).count()
-        loaded = spark.read.parquet(f"{out}/{name}")
+        loaded = read_stored(spark, f"{out}/{name}")
         assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in SCHEMAS[name]]
-    orders_bad = spark.read.parquet(f"{out}/_quarantine/shop_orders")
+    orders_bad = read_stored(spark, f"{out}/_quarantine/shop_orders")
     assert orders_bad.count() == loads["shop_orders"].rows_quarantined > 0
     assert orders_bad.where(F.col("quarantine_reason").isNull()).count() == 0
     again = {r.table_name: r.rows_loaded for r in pq.load_raw_tables(spark, odd, out).collect()}
@@ -137,4 +138,4 @@ def test_command_line_builds_marts(spark, sf0001, tmp_path, capsys):
     main(["build-marts", "--source", sf0001, "--output", str(tmp_path / "cli"), "--as-of", "2025-09-30"])
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert list(printed) == list(pm.MART_ORDER)
-    assert int(printed["order_segments"]) == spark.read.parquet(str(tmp_path / "cli" / "order_segments")).count()
+    assert int(printed["order_segments"]) == read_stored(spark, str(tmp_path / "cli" / "order_segments")).count()

@@ -6,8 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.sources import versions
+from cartwheel.sources.sinks import write_table
+from cartwheel.sources.versions import read_stored
 from cartwheel.streaming.tables import PART, append_new, in_partitions_of, upsert, with_part
 
 SCHEMA = "k long, d date, v long"
@@ -15,7 +19,7 @@ SCHEMA = "k long, d date, v long"
 
 def stored_rows(spark, path):
     return sorted(
-        (r.k, r.d, r.v) for r in spark.read.parquet(path).select("k", "d", "v").collect()
+        (r.k, r.d, r.v) for r in read_stored(spark, path).select("k", "d", "v").collect()
     )
 
 
@@ -25,14 +29,16 @@ def scan_filters(df):
 
 
 def test_stored_scan_is_pruned_to_touched_months(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
     path = tempfile.mkdtemp(prefix="upsert-") + "/t"
     base = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=k * 7), k) for k in range(60)]
     upsert(spark.createDataFrame(base, SCHEMA), path, ["k"], "d")
     touched = [(3, dt.date(2024, 1, 22), 0), (9, dt.date(2024, 3, 4), 0)]
     batch = with_part(spark.createDataFrame(touched, SCHEMA), "d")
-    pruned = spark.read.parquet(path).where(in_partitions_of(batch))
+    pruned = read_stored(spark, path).where(in_partitions_of(batch))
     filters = scan_filters(pruned)
     assert filters and all("IN (2024-01-01,2024-03-01)" in f for f in filters), filters
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     months = {r[PART] for r in pruned.select(PART).distinct().collect()}
     assert months == {dt.date(2024, 1, 1), dt.date(2024, 3, 1)}
 
@@ -64,4 +70,46 @@ def test_upsert_and_append_match_recomputation(spark):
     expected[80] = (80, dt.date(2024, 2, 5), 80)
     got = stored_rows(spark, path)
     assert got == sorted(expected.values(), key=lambda r: r[0])
-    assert spark.read.parquet(path).where(F.col("v") == -1).count() == 0
+    assert read_stored(spark, path).where(F.col("v") == -1).count() == 0
+
+
+def test_a_stop_before_publishing_changes_nothing_and_a_rerun_completes(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    base = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=k * 7), k) for k in range(20)]
+    upsert(spark.createDataFrame(base, SCHEMA), path, ["k"], "d")
+    earlier = read_stored(spark, path)
+    batch = spark.createDataFrame([(3, base[3][1], 100), (50, dt.date(2024, 1, 9), 50)], SCHEMA)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "publish", stop)
+        for write in (lambda: upsert(batch, path, ["k"], "d"), lambda: append_new(batch, path, ["k"], "d")):
+            with pytest.raises(KeyboardInterrupt):
+                write()
+    assert stored_rows(spark, path) == base
+
+    upsert(batch, path, ["k"], "d")
+    want = {r[0]: r for r in base} | {3: (3, base[3][1], 100), 50: (50, dt.date(2024, 1, 9), 50)}
+    assert stored_rows(spark, path) == sorted(want.values())
+    assert earlier.count() == 20  # a frame read before the change still has its files
+
+
+def test_replacing_a_table_keeps_the_old_one_until_the_new_one_is_complete(spark):
+    path = tempfile.mkdtemp(prefix="replace-") + "/t"
+    old = write_table(spark.range(10), path)
+    with pytest.raises(Exception, match="half-way"):
+        write_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("half-way"))).alias("id")), path)
+    assert read_stored(spark, path).count() == 10
+    write_table(spark.range(3), path)
+    assert read_stored(spark, path).count() == 3 and old.count() == 10
+
+
+def test_a_second_writer_is_refused(spark):
+    path = tempfile.mkdtemp(prefix="replace-") + "/t"
+    write_table(spark.range(1), path)
+    before = versions.published(spark, path)
+    write_table(spark.range(2), path)
+    with pytest.raises(RuntimeError, match="another writer"):
+        versions.publish(spark, path, {"whole": "v0"}, before)
