@@ -101,7 +101,8 @@ def squeeze_blanks(c: str | Column) -> Column:
 
 
 def normalize_city(c: str | Column) -> Column:
-    return title_words(squeeze_blanks(c))
+    """Title case without the combining dot that lower-casing ``İ`` leaves, so a second pass changes nothing."""
+    return F.replace(title_words(squeeze_blanks(c)), F.lit("i\u0307"), F.lit("i"))
 
 
 def normalize_code(c: str | Column) -> Column:

@@ -97,12 +97,13 @@ FACT_COLUMNS = (
 
 
 def order_line_fact(
-    lines: DataFrame, orders: DataFrame, segments: DataFrame, products: DataFrame
+    lines: DataFrame, orders: DataFrame, segments: DataFrame | None, products: DataFrame
 ) -> DataFrame:
     """Order-line fact with product, ship-to place, customer and segment.
 
     ``orders`` are clean orders (or a subset of them, such as a date range),
-    ``segments`` their order segments. Lines of other orders and orders
+    ``segments`` their order segments; without these the fact has no
+    ``segment``, which saves reports on money alone the customers' histories. Lines of other orders and orders
     without lines drop out; an unknown product gives NULL name and category.
     Lines are aggregated before the join on order_id, where adaptive
     execution can split an order with very many lines across tasks.
@@ -115,12 +116,11 @@ def order_line_fact(
         "country",
         "customer_id",
     )
-    return (
-        order_line_totals(lines)
-        .join(header, "order_id")
-        .join(segments.select("order_id", "segment"), "order_id", "left")
-        .join(products.select("product_id", "product_name", "category"), "product_id", "left")
-        .select(*FACT_COLUMNS)
+    fact = order_line_totals(lines).join(header, "order_id")
+    if segments is not None:
+        fact = fact.join(segments.select("order_id", "segment"), "order_id", "left")
+    return fact.join(products.select("product_id", "product_name", "category"), "product_id", "left").select(
+        *(c for c in FACT_COLUMNS if c != "segment" or segments is not None)
     )
 
 

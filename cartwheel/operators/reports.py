@@ -131,7 +131,7 @@ def period_line_sums(fact: DataFrame, as_of, keys: Sequence[str]) -> DataFrame:
 
 
 def top_products_by_category(
-    fact: DataFrame, as_of="2025-09-30", metric: str = "revenue", k: int = 5
+    fact: DataFrame, products: DataFrame, as_of="2025-09-30", metric: str = "revenue", k: int = 5
 ) -> DataFrame:
     """The k leading products of each category by current-period metric.
 
@@ -139,7 +139,7 @@ def top_products_by_category(
     over per-product aggregates, partitioned by category.
     """
     s = period_line_sums(fact, as_of, ["category", "product_id"])
-    names = fact.groupBy("product_id").agg(F.max("product_name").alias("product_name"))
+    names = products.select("product_id", "product_name")
     w = Window.partitionBy("category").orderBy(*_ranked_by(metric, "product_id"))
     top = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(names, "product_id", "left").select(
@@ -584,23 +584,20 @@ def category_rolling_12m(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
 
     Months are indexed as integers, so the trailing sum is a range frame of
     eleven months back; the months before the twelve shown feed the sums
-    and are cut afterwards.
+    and are cut afterwards. A category without sales in these months shows
+    zeros. Its monthly sums come together in one map, which the calendar bounds.
     """
     a = as_date(as_of)
     last_i = month_index(a)
-    known = fact.where(F.col("date") <= a)
-    categories = known.select("category").distinct()
     monthly = (
-        known.where(month_index(F.col("date")) > last_i - 23)
+        fact.where(F.col("date") <= a)
         .groupBy("category", month_index(F.col("date")).alias("i"))
         .agg(F.sum("line_revenue").alias("revenue"))
     )
-    grid = categories.select("category", F.explode(F.sequence(last_i - 22, last_i)).alias("i"))
+    by_month = monthly.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("i", "revenue"))).alias("months"))
     w = Window.partitionBy("category").orderBy("i").rangeBetween(-11, 0)
-    # NULL is a category of its own, so the grid joins NULL-safely
-    on = grid["category"].eqNullSafe(monthly["category"]) & (grid["i"] == monthly["i"])
-    filled = grid.join(monthly, on, "left").select(
-        grid["category"], grid["i"], zero_money(monthly["revenue"]).alias("revenue")
+    filled = by_month.select("category", "months", F.explode(F.sequence(last_i - 22, last_i)).alias("i")).select(
+        "category", "i", zero_money(F.try_element_at("months", F.col("i"))).alias("revenue")
     )
     return (
         filled.withColumn("revenue_12m", zero_money(F.sum("revenue").over(w)))
@@ -628,12 +625,10 @@ def state_profit_ytd(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
     return _ytd_with_growth(fact.where(F.col("state").isNotNull()), as_of, ["state"])
 
 
-def product_ytd(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
+def product_ytd(fact: DataFrame, products: DataFrame, as_of="2025-09-30") -> DataFrame:
     """Year-to-date revenue and gross profit of every product sold in either
     period, with growth: the hero-product view behind bundles and placement."""
-    names = fact.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"), F.max("category").alias("category")
-    )
+    names = products.select("product_id", "product_name", "category")
     return _ytd_with_growth(fact, as_of, ["product_id"]).join(names, "product_id", "left").select(
         "product_id",
         "product_name",
@@ -645,3 +640,29 @@ def product_ytd(fact: DataFrame, as_of="2025-09-30") -> DataFrame:
         "prior_gross_profit",
         "gross_profit_growth",
     )
+
+
+def category_cross_sell(fact: DataFrame) -> DataFrame:
+    """Customers who first bought in one category and on a later day in another.
+
+    Purchases are first reduced to each customer's first day per category, so
+    a customer's pairs are bounded by the number of categories.
+    """
+    category = F.lower(F.trim("category"))
+    first = (
+        fact.select("customer_id", category.alias("category"), "date")
+        .where(F.col("category") != "")
+        .groupBy("customer_id", "category")
+        .agg(F.min("date").alias("first_date"))
+    )
+    buyers = first.groupBy(F.col("category").alias("from_category")).agg(F.count(F.lit(1)).alias("from_customers"))
+    visits = first.groupBy("customer_id").agg(F.collect_list(F.struct("category", "first_date")).alias("visits"))
+    return (
+        visits.select("visits", F.explode("visits").alias("a"))
+        .select("a", F.explode("visits").alias("b"))
+        .where(F.col("b.first_date") > F.col("a.first_date"))
+        .groupBy(F.col("a.category").alias("from_category"), F.col("b.category").alias("to_category"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .join(buyers, "from_category")
+        .select("from_category", "to_category", "customers", "from_customers", ratio("customers", "from_customers").alias("share"))
+    )

@@ -19,54 +19,56 @@ from cartwheel.plans.marts import (
     cleaned_orders,
     campaign_daily_summary_of,
     campaign_performance_daily_of,
-    order_line_fact_of,
 )
 from cartwheel.sources.tables import ShopTables
 
 
-def _fact(spark: SparkSession, source: str) -> DataFrame:
-    return order_line_fact_of(ShopTables(spark, source))
+def _fact(t: ShopTables) -> DataFrame:
+    """The order-line fact without segments."""
+    return order_line_fact(t.order_lines, clean_orders(t.shop_orders), None, t.shop_products)
 
 
-def _ytd_fact(spark: SparkSession, source: str, as_of) -> DataFrame:
-    """The order-line fact of the current and prior year-to-date periods only.
+def _ytd_fact(t: ShopTables, as_of) -> DataFrame:
+    """The fact without segments, of the current and prior year-to-date periods only.
 
-    Segments still come from every clean order (a label depends on the whole
-    history); order headers are filtered to the two periods, so every join
-    after the line aggregation carries only the periods' rows.
+    Order headers are filtered to the two periods before any join.
     """
-    t = ShopTables(spark, source)
-    orders = cleaned_orders(t)
-    header = orders.where(rp.ytd_period("order_date", as_of).isNotNull())
-    return order_line_fact(t.order_lines, header, order_segments(orders), t.shop_products)
+    header = clean_orders(t.shop_orders).where(rp.ytd_period("order_date", as_of).isNotNull())
+    return order_line_fact(t.order_lines, header, None, t.shop_products)
 
 
 def run_sales_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.sales_ytd(_ytd_fact(spark, source, as_of), as_of)
+    return rp.sales_ytd(_ytd_fact(ShopTables(spark, source), as_of), as_of)
 
 
 def run_category_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.category_ytd(_ytd_fact(spark, source, as_of), as_of)
+    return rp.category_ytd(_ytd_fact(ShopTables(spark, source), as_of), as_of)
 
 
 def run_top_products_by_category(spark: SparkSession, source: str, as_of=AS_OF, metric="revenue", k=5) -> DataFrame:
-    return rp.top_products_by_category(_ytd_fact(spark, source, as_of), as_of, metric, k)
+    t = ShopTables(spark, source)
+    return rp.top_products_by_category(_ytd_fact(t, as_of), t.shop_products, as_of, metric, k)
 
 
 def run_top_states(spark: SparkSession, source: str, as_of=AS_OF, metric="revenue", k=7) -> DataFrame:
-    return rp.top_states(_ytd_fact(spark, source, as_of), as_of, metric, k)
+    return rp.top_states(_ytd_fact(ShopTables(spark, source), as_of), as_of, metric, k)
 
 
 def run_state_category_profit_mix(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.state_category_profit_mix(_ytd_fact(spark, source, as_of), as_of)
+    return rp.state_category_profit_mix(_ytd_fact(ShopTables(spark, source), as_of), as_of)
 
 
 def run_regional_index(spark: SparkSession, source: str) -> DataFrame:
-    return rp.regional_index(_fact(spark, source), ShopTables(spark, source).shop_customers)
+    t = ShopTables(spark, source)
+    return rp.regional_index(_fact(t), t.shop_customers)
 
 
-def run_segment_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.segment_ytd(_ytd_fact(spark, source, as_of), as_of)
+def run_segment_ytd(spark: SparkSession, source: str, as_of=AS_OF, engage_days: int = 90) -> DataFrame:
+    """Labels come from every clean order, as they depend on the whole history."""
+    t = ShopTables(spark, source)
+    orders = cleaned_orders(t)
+    header = orders.where(rp.ytd_period("order_date", as_of).isNotNull())
+    return rp.segment_ytd(order_line_fact(t.order_lines, header, order_segments(orders, engage_days), t.shop_products), as_of)
 
 
 def run_segment_month_yoy(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
@@ -74,12 +76,13 @@ def run_segment_month_yoy(spark: SparkSession, source: str, as_of=AS_OF) -> Data
     return rp.segment_month_yoy(seg, as_of)
 
 
-def run_repeat_purchase_timing(spark: SparkSession, source: str) -> DataFrame:
-    return rp.repeat_purchase_timing(clean_orders(ShopTables(spark, source).shop_orders))
+def run_repeat_purchase_timing(spark: SparkSession, source: str, exclude: DataFrame | None = None) -> DataFrame:
+    """``exclude`` holds the order_ids to leave out, such as refunded orders."""
+    return rp.repeat_purchase_timing(clean_orders(ShopTables(spark, source).shop_orders), exclude)
 
 
 def run_monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
-    return rp.monthly_sales_trend(_fact(spark, source))
+    return rp.monthly_sales_trend(_fact(ShopTables(spark, source)))
 
 
 def run_daily_kpis(spark: SparkSession, source: str) -> DataFrame:
@@ -97,7 +100,7 @@ def run_customer_value_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_product_performance(spark: SparkSession, source: str) -> DataFrame:
-    return rp.product_performance(_fact(spark, source))
+    return rp.product_performance(_fact(ShopTables(spark, source)))
 
 
 def run_segment_mix_monthly(spark: SparkSession, source: str) -> DataFrame:
@@ -194,13 +197,18 @@ def run_mart_revenue_reconciliation(spark: SparkSession, source: str) -> DataFra
     )
 
 
+def run_category_cross_sell(spark: SparkSession, source: str) -> DataFrame:
+    return rp.category_cross_sell(_fact(ShopTables(spark, source)))
+
+
 def run_category_rolling_12m(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.category_rolling_12m(_fact(spark, source), as_of)
+    return rp.category_rolling_12m(_fact(ShopTables(spark, source)), as_of)
 
 
 def run_state_profit_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.state_profit_ytd(_ytd_fact(spark, source, as_of), as_of)
+    return rp.state_profit_ytd(_ytd_fact(ShopTables(spark, source), as_of), as_of)
 
 
 def run_product_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    return rp.product_ytd(_ytd_fact(spark, source, as_of), as_of)
+    t = ShopTables(spark, source)
+    return rp.product_ytd(_ytd_fact(t, as_of), t.shop_products, as_of)
