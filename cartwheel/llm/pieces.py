@@ -49,7 +49,7 @@ class Vocabulary:
         score[usable] = -np.log(np.arange(len(usable)) + 2.0)
         order = np.argsort(hashes)
         lengths = tuple(sorted({len(pieces[i]) for i in usable}))
-        return cls(pieces, byte_ids, score, lengths, np.array(usable)[order], HashIndex(hashes[order], 18))
+        return cls(pieces, byte_ids, score, lengths, np.array(usable, np.int32)[order], HashIndex(hashes[order], 18))
 
     def decode(self, ids: list[int]) -> str:
         """The text that pieces spell, without the space that encoding puts first."""
@@ -109,11 +109,11 @@ class Lattice:
     @classmethod
     def of(cls, chunks: Chunks, vocabulary: Vocabulary) -> Lattice:
         first, end, id_ = edges_of(chunks, vocabulary)
-        stop = np.repeat(chunks.end, chunks.end - chunks.start)
+        stop = np.repeat(chunks.end, chunks.end - chunks.start).astype(np.int32)
         n = len(stop)
-        size, score = np.diff(first), vocabulary.score[id_]
+        size, score = np.diff(first), vocabulary.score
         total = np.zeros(n + 1)  # log of the summed weight of all splits from a place to its chunk's end
-        beyond = np.where(end == stop[np.repeat(np.arange(n), size)], n, end)
+        beyond = np.where(end == np.repeat(stop, size), np.int32(n), end)
         heads = np.flatnonzero(size)
         left = stop[heads] - heads
         heads = heads[np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")]
@@ -123,15 +123,18 @@ class Lattice:
             if not len(at):
                 continue
             edge = first[at]
-            sums, k = score[edge] + total[beyond[edge]], 1
+            sums, k = score[id_[edge]] + total[beyond[edge]], 1
             more = np.flatnonzero(size[at] > k)
             while len(more):
                 edge = first[at[more]] + k
-                sums[more] = np.logaddexp(sums[more], score[edge] + total[beyond[edge]])
+                sums[more] = np.logaddexp(sums[more], score[id_[edge]] + total[beyond[edge]])
                 k += 1
                 more = more[size[at[more]] > k]
             total[at] = sums
-        return cls(first, end, id_, np.exp(score + total[beyond] - np.repeat(total[:n], size)))
+        chance = score[id_]
+        chance += total[beyond]
+        chance -= np.repeat(total[:n], size)
+        return cls(first, end, id_, np.exp(chance, out=chance))
 
 
 def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +146,7 @@ def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     heads = np.flatnonzero(IS_FIRST[data])
     width = np.diff(np.append(heads, n))
     left = np.repeat(chunks.end, chunks.end - chunks.start)[heads] - heads
-    found, count, alone = [], np.zeros(n + 1, np.int64), np.zeros(len(heads), bool)
+    found, count, alone = [], np.zeros(n, np.uint8), np.zeros(len(heads), bool)
     open_, sums = np.arange(len(heads)), np.zeros(len(heads), np.uint64)
     for length in range(1, vocabulary.lengths[-1] + 1):
         fits = left[open_] >= length
@@ -155,15 +158,15 @@ def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
         if length in vocabulary.lengths:
             hit, piece = vocabulary.index.find(mix(sums))
             at = heads[open_[hit]]
-            found.append((at, at + length, vocabulary.ids[piece], count[at]))
+            found.append((length, at.astype(np.int32), vocabulary.ids[piece], count[at]))
             count[at] += 1
             alone[open_[hit]] |= width[open_[hit]] == length
     bare = np.flatnonzero(np.repeat(~alone, width))
-    found.append((bare, bare + 1, vocabulary.byte_ids[data[bare]], count[bare]))
+    found.append((1, bare, vocabulary.byte_ids[data[bare]], count[bare]))
     count[bare] += 1
-    first = np.append(0, np.cumsum(count[:n]))
-    end, id_ = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int64)
-    for start, stop, ids, shorter in found:
+    first = np.append(0, np.cumsum(count, dtype=np.int64))
+    end, id_ = np.zeros(first[-1], np.int32), np.zeros(first[-1], np.int32)
+    for length, start, ids, shorter in found:
         at = first[start + 1] - 1 - shorter
-        end[at], id_[at] = stop, ids
+        end[at], id_[at] = start + length, ids
     return first, end, id_

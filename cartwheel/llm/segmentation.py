@@ -76,7 +76,8 @@ class Sampler:
         self.chunks = chunks = Chunks.of(texts_of(column))
         self.lattice = Lattice.of(chunks, vocabulary)
         self.seeds, self.k = seeds, k
-        self.log = np.log(np.maximum(self.lattice.chance, 1e-300))
+        self.log = np.maximum(self.lattice.chance, 1e-300)
+        np.log(self.log, out=self.log)
         self.stop = chunks.end[chunks.kind]
         self.row_chunk = np.searchsorted(chunks.row, np.arange(chunks.n_rows + 1))
         place = np.arange(len(chunks.kind)) - self.row_chunk[chunks.row]
@@ -140,7 +141,7 @@ class Sampler:
         at = np.flatnonzero((logs[:-1] > FAINT) & (left > 1e-12))
         if len(at):
             best = perturbed(logs[at] + np.log(left[at]), bound, noise.random(len(at)))
-            for j in np.argsort(-best)[: self.k].tolist():
+            for j in np.argpartition(-best, min(self.k, len(best)) - 1)[: self.k].tolist():
                 k = int(at[j])
                 heapq.heappush(queue, (-float(best[j]), i, step + k, (int(part[k]),), float(logs[k])))
 
