@@ -51,9 +51,9 @@ class Vocabulary:
         lengths = tuple(sorted({len(pieces[i]) for i in usable}))
         return cls(pieces, byte_ids, score, lengths, np.array(usable, np.int32)[order], HashIndex(hashes[order], 18))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces spell, without the space that encoding puts first."""
-        return b"".join([self.pieces[i] for i in ids])[1:].decode()
+    def decode(self, ids: list[int]) -> bytes:
+        """The text that pieces spell, in UTF-8, without the space that encoding puts first."""
+        return b"".join(map(self.pieces.__getitem__, ids))[1:]
 
 
 @dataclass(frozen=True)
@@ -109,11 +109,11 @@ class Lattice:
     @classmethod
     def of(cls, chunks: Chunks, vocabulary: Vocabulary) -> Lattice:
         first, end, id_ = edges_of(chunks, vocabulary)
-        stop = np.repeat(chunks.end, chunks.end - chunks.start).astype(np.int32)
+        stop = np.repeat(chunks.end, chunks.end - chunks.start)
         n = len(stop)
-        size, score = np.diff(first), vocabulary.score
+        size, chance = np.diff(first), vocabulary.score[id_]
         total = np.zeros(n + 1)  # log of the summed weight of all splits from a place to its chunk's end
-        beyond = np.where(end == np.repeat(stop, size), np.int32(n), end)
+        beyond = np.where(end == np.repeat(stop, size), n, end)
         heads = np.flatnonzero(size)
         left = stop[heads] - heads
         heads = heads[np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")]
@@ -123,15 +123,14 @@ class Lattice:
             if not len(at):
                 continue
             edge = first[at]
-            sums, k = score[id_[edge]] + total[beyond[edge]], 1
+            sums, k = chance[edge] + total[beyond[edge]], 1
             more = np.flatnonzero(size[at] > k)
             while len(more):
                 edge = first[at[more]] + k
-                sums[more] = np.logaddexp(sums[more], score[id_[edge]] + total[beyond[edge]])
+                sums[more] = np.logaddexp(sums[more], chance[edge] + total[beyond[edge]])
                 k += 1
                 more = more[size[at[more]] > k]
             total[at] = sums
-        chance = score[id_]
         chance += total[beyond]
         chance -= np.repeat(total[:n], size)
         return cls(first, end, id_, np.exp(chance, out=chance))
@@ -165,7 +164,7 @@ def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     found.append((1, bare, vocabulary.byte_ids[data[bare]], count[bare]))
     count[bare] += 1
     first = np.append(0, np.cumsum(count, dtype=np.int64))
-    end, id_ = np.zeros(first[-1], np.int32), np.zeros(first[-1], np.int32)
+    end, id_ = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int32)
     for length, start, ids, shorter in found:
         at = first[start + 1] - 1 - shorter
         end[at], id_[at] = start + length, ids

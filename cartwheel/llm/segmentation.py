@@ -23,8 +23,8 @@ from cartwheel.llm.pieces import Chunks, Lattice, Vocabulary
 from cartwheel.llm.texts import mix, texts_of, with_text_columns
 
 MODEL_NAME = "piece_bpe_32k.model"
-#: Branches with a log-probability below this have no weight at double precision.
-FAINT = -60.0
+#: Branches with a log-probability below this (2 ** -53) have no weight at double precision.
+FAINT = -36.7
 #: Text that shares one lattice, in bytes.
 SHARED_BYTES = 4 << 20
 
@@ -133,7 +133,7 @@ class Sampler:
     def branch(self, queue: list, i: int, path: np.ndarray, step: int, before: float, bound: float, noise: np.random.Generator) -> None:
         """Queues the best of what path i leaves aside from a step on, as far as it has weight."""
         part = path[step:]
-        for size in (256, len(part)):
+        for size in (384, len(part)):
             logs = before + np.append(0, np.cumsum(self.log[part[:size]]))
             if logs[-1] < FAINT or size >= len(part):
                 break
@@ -182,14 +182,14 @@ def sample_splits(
         words = vocabulary.value
         sampler = Sampler(column, keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), words, k)
         ids, log_prob, log_inclusion, sizes, exact = [], [], [], [], []
-        for row, original in enumerate(column.to_pylist()):
+        for row, original in enumerate(column.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()):
             splits = sampler.splits(row)
             sizes.append(len(splits))
             for path, p, q in splits:
                 ids.append(sampler.lattice.id[path])
                 log_prob.append(p)
                 log_inclusion.append(q)
-            exact.append(words.decode(ids[-len(splits)].tolist()) == (original or ""))
+            exact.append(words.decode(ids[-len(splits)].tolist()) == (original or b""))
         offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
         found = pa.StructArray.from_arrays([lists, pa.array(log_prob, pa.float64()), pa.array(log_inclusion, pa.float64())], ["ids", "log_prob", "log_inclusion"])
