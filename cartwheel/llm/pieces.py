@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import sentencepiece
 
-from cartwheel.llm.texts import IS_FIRST, HashIndex, Texts, hash_term, mix
+from cartwheel.llm.texts import IS_FIRST, HashIndex, Texts, count_before, hash_term, mix
 
 #: How SentencePiece writes a space inside a piece.
 SPACE_MARK = "▁"
@@ -27,6 +27,8 @@ class Vocabulary:
     lengths: tuple[int, ...]
     ids: np.ndarray
     index: HashIndex
+    spelled: np.ndarray
+    spelled_at: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -49,12 +51,25 @@ class Vocabulary:
         score[usable] = -np.log(np.arange(len(usable)) + 2.0)
         order = np.argsort(hashes)
         lengths = tuple(sorted({len(pieces[i]) for i in usable}))
-        return cls(pieces, byte_ids, score, lengths, np.array(usable, np.int32)[order], HashIndex(hashes[order], 18))
+        return cls(pieces, byte_ids, score, lengths, np.array(usable, np.int32)[order], HashIndex(hashes[order], 18), np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum([len(p) for p in pieces])).astype(np.int32))
 
     def decode(self, ids: list[int]) -> bytes:
         """The text that pieces spell, in UTF-8, without the space that encoding puts first."""
         return b"".join(map(self.pieces.__getitem__, ids))[1:]
 
+    def spells(self, ids: np.ndarray, first: np.ndarray, texts: Texts) -> np.ndarray:
+        """Whether the pieces first[i] to first[i + 1] decode to text i, for all texts at once."""
+        length = np.diff(self.spelled_at)[ids]
+        stop = np.append(0, np.cumsum(length, dtype=np.int32))
+        begin, size = stop[first[:-1]], np.diff(stop[first])
+        want = np.diff(texts.offsets)
+        if (size != want + (want > 0)).any():
+            ends = zip(first, first[1:], texts.offsets, texts.offsets[1:])
+            return np.array([self.decode(ids[a:b].tolist()) == texts.data[c:d].tobytes() for a, b, c, d in ends])
+        data = self.spelled[np.repeat(self.spelled_at[ids] - stop[:-1], length) + np.arange(stop[-1], dtype=np.int32)]
+        wrong = count_before(np.delete(data, begin[size > 0]) != texts.data)
+        return wrong[texts.offsets[1:]] == wrong[texts.offsets[:-1]]
+
 
 @dataclass(frozen=True)
 class Chunks:

@@ -73,7 +73,8 @@ class Sampler:
     """Splits some texts that share a lattice."""
 
     def __init__(self, column: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> None:
-        self.chunks = chunks = Chunks.of(texts_of(column))
+        self.texts = texts_of(column)
+        self.chunks = chunks = Chunks.of(self.texts)
         self.lattice = Lattice.of(chunks, vocabulary)
         self.seeds, self.k = seeds, k
         self.log = np.maximum(self.lattice.chance, 1e-300)
@@ -181,15 +182,16 @@ def sample_splits(
     def run(column: pa.Array, keys: pa.Array) -> list[pa.Array]:
         words = vocabulary.value
         sampler = Sampler(column, keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), words, k)
-        ids, log_prob, log_inclusion, sizes, exact = [], [], [], [], []
-        for row, original in enumerate(column.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()):
+        ids, log_prob, log_inclusion, sizes = [], [], [], []
+        for row in range(len(column)):
             splits = sampler.splits(row)
             sizes.append(len(splits))
             for path, p, q in splits:
                 ids.append(sampler.lattice.id[path])
                 log_prob.append(p)
                 log_inclusion.append(q)
-            exact.append(words.decode(ids[-len(splits)].tolist()) == (original or b""))
+        firsts = [ids[i] for i in np.append(0, np.cumsum(sizes))[:-1]]
+        exact = words.spells(np.concatenate(firsts), np.append(0, np.cumsum([len(x) for x in firsts])), sampler.texts)
         offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
         found = pa.StructArray.from_arrays([lists, pa.array(log_prob, pa.float64()), pa.array(log_inclusion, pa.float64())], ["ids", "log_prob", "log_inclusion"])

@@ -25,7 +25,7 @@ from cartwheel.llm.pieces import Vocabulary
 from cartwheel.llm.repetition import score_repetition
 from cartwheel.llm.segmentation import Sampler, default_model_file, sample_splits
 from cartwheel.llm.simhash import link_fingerprints, near_duplicates
-from cartwheel.llm.texts import mix
+from cartwheel.llm.texts import mix, texts_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -235,3 +235,13 @@ def test_digest_of_kept_lines(spark, sf0001):
     r = queries.documents_without_shared_lines(spark, sf0001).where("n_dropped = 0").first()
     text = queries.read(spark, sf0001, "documents").where(F.col("doc_id") == r.doc_id).first().text
     assert r.kept_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_spelling_is_checked_for_each_text():
+    vocabulary = Vocabulary.load(default_model_file())
+    texts = texts_of(pa.array(["ab", "", "é b", "x"]))
+    bytes_of = lambda text: [int(vocabulary.byte_ids[b]) for b in text.encode()]
+    right = [bytes_of(" ab"), [], bytes_of(" é b"), bytes_of(" x")]
+    for spelled, want in ((right, [True] * 4), ([bytes_of(" ac"), *right[1:]], [False, True, True, True]), ([*right[:3], bytes_of(" xy")], [True, True, True, False])):
+        first = np.append(0, np.cumsum([len(x) for x in spelled]))
+        assert vocabulary.spells(np.array([i for x in spelled for i in x]), first, texts).tolist() == want
