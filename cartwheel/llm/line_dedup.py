@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from cartwheel.llm.texts import count_before, mix, slices, texts_of
+from cartwheel.llm.texts import count_before, mix, slices
 from cartwheel.sources.sinks import checkpoint_root
 
 #: Lines in a shard of the index, and the size up to which the whole index is sent to every executor.
