@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from cartwheel.llm.attention import AttentionModel, windows
-from cartwheel.llm.pieces import Chunks, Vocabulary, edges_of
+from cartwheel.llm.pieces import Chunks, Vocabulary, longest_pieces
 from cartwheel.llm.texts import IS_SPACE, LOWER, HashIndex, Texts, draw_rows, slices, texts_of, with_text_columns
 from cartwheel.sources.sinks import checkpoint_root
 
@@ -63,22 +63,8 @@ def common_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
 def pieces_of(texts: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The longest pieces that fit, from the left, for each text and an end piece: all ids, and how many each text has."""
     chunks = Chunks.of(texts)
-    first, end, ids = edges_of(chunks, vocabulary)
-    here, steps, owners = chunks.start, [], []
-    active = np.arange(len(here))
-    size = np.zeros(len(here), np.int64)
-    while len(active):
-        edge = first[here]
-        steps.append(ids[edge])
-        owners.append(active)
-        size[active] += 1
-        here = end[edge]
-        going = here < chunks.end[active]
-        active, here = active[going], here[going]
-    start = np.append(0, np.cumsum(size))
-    split = np.zeros(start[-1], np.uint16)
-    for k, (found, owner) in enumerate(zip(steps, owners)):
-        split[start[owner] + k] = found
+    split, size = longest_pieces(chunks, vocabulary)
+    start = np.cumsum(size) - size
     n = size[chunks.kind]
     total = np.bincount(chunks.row, n, len(texts)).astype(np.int64) + 1
     out = np.full(total.sum(), END_PIECE, np.uint16)

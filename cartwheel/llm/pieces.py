@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,9 @@ SPACE_MARK = "▁"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as bytes, with a space for the space mark, and a table that finds them by hash.
+    """Pieces as bytes, with a space for the space mark, and a table that finds their beginnings by hash.
+
+    `ids` has the piece that each beginning is, or -1 if it only starts longer ones.
 
     `score` is a piece's log-frequency, up to a constant. The file ranks its pieces
     by frequency but has no counts, so we take them to fall off as one over the rank.
@@ -24,7 +27,6 @@ class Vocabulary:
     pieces: list[bytes]
     byte_ids: np.ndarray
     score: np.ndarray
-    lengths: tuple[int, ...]
     ids: np.ndarray
     index: HashIndex
     spelled: np.ndarray
@@ -45,13 +47,15 @@ class Vocabulary:
                 pieces[i] = piece.replace(SPACE_MARK, " ").encode()
                 if b" " not in pieces[i].lstrip(b" "):
                     usable.append(i)
-        ends = np.cumsum([len(pieces[i]) for i in usable])
-        hashes = Texts(np.frombuffer(b"".join(pieces[i] for i in usable), np.uint8), np.array([0, ends[-1]])).hashes(np.append(0, ends[:-1]), ends)
+        whole = {pieces[i]: i for i in usable}
+        begun = list({p[:k] for p in whole for k in range(1, len(p) + 1)})
+        ends = np.cumsum([len(p) for p in begun])
+        hashes = Texts(np.frombuffer(b"".join(begun), np.uint8), np.array([0, ends[-1]])).hashes(np.append(0, ends[:-1]), ends)
+        ids = np.array([whole.get(p, -1) for p in begun], np.int32)
         score = np.full(n, -np.log(n) - 3)
         score[usable] = -np.log(np.arange(len(usable)) + 2.0)
         order = np.argsort(hashes)
-        lengths = tuple(sorted({len(pieces[i]) for i in usable}))
-        return cls(pieces, byte_ids, score, lengths, np.array(usable, np.int32)[order], HashIndex(hashes[order], 18), np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum([len(p) for p in pieces])).astype(np.int32))
+        return cls(pieces, byte_ids, score, ids[order], HashIndex(hashes[order], 19), np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum([len(p) for p in pieces])).astype(np.int32))
 
     def decode(self, ids: list[int]) -> bytes:
         """The text that pieces spell, in UTF-8, without the space that encoding puts first."""
@@ -151,6 +155,42 @@ class Lattice:
         return cls(first, end, id_, np.exp(chance, out=chance))
 
 
+def pieces_at(data: np.ndarray, places: np.ndarray, left: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The pieces that fit at places with so many bytes left, shortest first: their length, which of the places have one, and its id."""
+    open_, sums, length = np.arange(len(places)), np.zeros(len(places), np.uint64), 0
+    while len(open_):  # places whose next bytes begin some piece
+        length += 1
+        sums += hash_term(data[places[open_] + (length - 1)], length - 1)
+        hit, begun = vocabulary.index.find(mix(sums))
+        open_, sums, piece = open_[hit], sums[hit], vocabulary.ids[begun]
+        whole = np.flatnonzero(piece >= 0)
+        yield length, open_[whole], piece[whole]
+        longer = left[open_] > length
+        open_, sums = open_[longer], sums[longer]
+
+
+def longest_pieces(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The longest pieces that fit, from the left, for each distinct chunk: all ids, and how many each chunk has."""
+    here, steps, owners = chunks.start, [], []
+    active = np.arange(len(here))
+    size = np.zeros(len(here), np.int64)
+    while len(active):
+        piece, width = vocabulary.byte_ids[chunks.data[here]], np.ones(len(here), np.int64)
+        for length, at, ids in pieces_at(chunks.data, here, chunks.end[active] - here, vocabulary):
+            piece[at], width[at] = ids, length
+        steps.append(piece)
+        owners.append(active)
+        size[active] += 1
+        here = here + width
+        going = here < chunks.end[active]
+        active, here = active[going], here[going]
+    start = np.append(0, np.cumsum(size))
+    split = np.zeros(start[-1], np.uint16)
+    for k, (found, owner) in enumerate(zip(steps, owners)):
+        split[start[owner] + k] = found
+    return split, size
+
+
 def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All pieces in distinct chunks: each place's first edge, and the edges' ends and piece ids.
 
@@ -161,20 +201,11 @@ def edges_of(chunks: Chunks, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     width = np.diff(np.append(heads, n))
     left = np.repeat(chunks.end, chunks.end - chunks.start)[heads] - heads
     found, count, alone = [], np.zeros(n, np.uint8), np.zeros(len(heads), bool)
-    open_, sums = np.arange(len(heads)), np.zeros(len(heads), np.uint64)
-    for length in range(1, vocabulary.lengths[-1] + 1):
-        fits = left[open_] >= length
-        if not fits.all():
-            open_, sums = open_[fits], sums[fits]
-        if not len(open_):
-            break
-        sums += hash_term(data[heads[open_] + (length - 1)], length - 1)
-        if length in vocabulary.lengths:
-            hit, piece = vocabulary.index.find(mix(sums))
-            at = heads[open_[hit]]
-            found.append((length, at.astype(np.int32), vocabulary.ids[piece], count[at]))
-            count[at] += 1
-            alone[open_[hit]] |= width[open_[hit]] == length
+    for length, begins, ids in pieces_at(data, heads, left, vocabulary):
+        at = heads[begins]
+        found.append((length, at.astype(np.int32), ids, count[at]))
+        count[at] += 1
+        alone[begins] |= width[begins] == length
     bare = np.flatnonzero(np.repeat(~alone, width))
     found.append((1, bare, vocabulary.byte_ids[data[bare]], count[bare]))
     count[bare] += 1
