@@ -121,8 +121,8 @@ def score_texts(
     the learned rows have; train_tokens, the number of learned tokens; base_score,
     under word counts with one added to each; and score, under a self-attention
     model over subword pieces. A-Z count as a-z. Word, piece and piece-pair counts
-    cover all learned rows; the attention weights are fitted to the beginnings of
-    train_texts of them at most, drawn by a hash. Null and empty texts have an end
+    cover all learned rows; the attention weights are fitted to a passage each
+    of train_texts of them at most, both drawn by a hash. Null and empty texts have an end
     alone. Rows are scored one by one, so repeated rows get equal scores, and
     earlier columns with the new names are replaced.
     """
@@ -182,7 +182,10 @@ def score_texts(
         return before * CLASSES + classes
 
     model = AttentionModel.start(tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES))
-    sample = draw_rows(taught.select("_row", F.substring("pieces", 1, 2 * TRAIN_TOKENS).alias("pieces")), train_texts, "_row")
+    span = 2 * TRAIN_TOKENS
+    begin = F.pmod(F.xxhash64("_row"), F.ceil(F.length("pieces") / span)) * span + 1
+    passages = taught.select("_row", F.substring("pieces", begin.cast("int"), F.lit(span)).alias("pieces"))
+    sample = draw_rows(passages, train_texts, "_row")
     pieces, sizes = unpack(pa.array([bytes(r.pieces) for r in sample.collect()], pa.binary()))
     model.fit(*windows(group[pieces], sizes))
     inside = np.log((n_pieces + 1) / np.bincount(group, n_pieces + 1, CLASSES)[group])
