@@ -65,19 +65,15 @@ ORDERS_WITHOUT_LINES = "shop_orders without order_lines"
 def foreign_key_summary(child: DataFrame, column: str, parent: DataFrame, rule: str) -> DataFrame:
     """checked = non-NULL child references, violations = those without parent.
 
-    References are counted per distinct value first; a semi-join against the
-    parent's keys (which ignores repeated parent keys, so they need no
-    de-duplication) keeps the values that have a parent.
+    References are counted per distinct value first, then looked up among the
+    parent's distinct keys, so either table is read once.
     """
     refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    found = refs.join(parent.select(column), column, "left_semi")
-    both = refs.select(F.col("n").alias("checked"), F.lit(0).cast("long").alias("found")).unionByName(
-        found.select(F.lit(0).cast("long").alias("checked"), F.col("n").alias("found"))
-    )
-    return both.agg(
-        F.coalesce(F.sum("checked"), F.lit(0)).cast("long").alias("checked"),
-        F.coalesce(F.sum("found"), F.lit(0)).cast("long").alias("found"),
-    ).select(F.lit(rule).alias("rule"), "checked", (F.col("checked") - F.col("found")).alias("violations"))
+    parents = parent.select(column).distinct().withColumn("_has", F.lit(True))
+    return refs.join(parents, column, "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked"),
+        F.coalesce(F.sum(F.when(F.col("_has").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("violations"),
+    ).select(F.lit(rule).alias("rule"), "checked", "violations")
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,15 +126,16 @@ def check_non_negative_money(tables: dict[str, DataFrame]) -> DataFrame:
         for c in cols:
             aggs += [F.count(c).alias(f"{c}__checked"), F.count_if(F.col(c) < 0).alias(f"{c}__bad")]
         wide = tables[table].agg(*aggs)
-        for c in cols:
-            parts.append(
-                wide.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{c}__checked").cast("long").alias("checked"),
-                    F.col(f"{c}__bad").cast("long").alias("violations"),
-                )
+        rows = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col(f"{c}__checked").alias("checked"),
+                F.col(f"{c}__bad").alias("violations"),
             )
+            for c in cols
+        ]
+        parts.append(wide.select(F.inline(F.array(*rows))))
     return union_all(parts)
 
 
@@ -219,7 +216,17 @@ def check_campaign_date_window(
 
 def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """All row-level checks stacked as (check_name, subject, checked, violations)."""
-    pk = check_primary_keys(tables)
+    keys = check_primary_keys(tables).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(check).alias("check_name"), F.col("table_name").alias("subject"),
+                             "checked", F.col(count).alias("violations"))
+                    for check, count in (("null_key", "null_keys"), ("duplicate_key", "excess_rows"))
+                ]
+            )
+        )
+    )
     fk = check_foreign_keys(tables)
     money_ = check_non_negative_money(tables)
     orders, lines = tables["shop_orders"], tables["order_lines"]
@@ -232,10 +239,7 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     cols = ["check_name", "subject", "checked", "violations"]
     return union_all(
         [
-            pk.select(F.lit("null_key").alias("check_name"), F.col("table_name").alias("subject"),
-                      "checked", F.col("null_keys").alias("violations")),
-            pk.select(F.lit("duplicate_key").alias("check_name"), F.col("table_name").alias("subject"),
-                      "checked", F.col("excess_rows").alias("violations")),
+            keys,
             fk.select(F.lit("foreign_key").alias("check_name"), F.col("rule").alias("subject"),
                       "checked", "violations"),
             money_.select(F.lit("negative_money").alias("check_name"),

@@ -50,15 +50,15 @@ def run_check_campaign_date_window(spark: SparkSession, source: str) -> DataFram
 def run_data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     """Compute the summary, append it with the run date to the history table
     ``data_quality_history`` and return this run's rows read back."""
-    run_id = str(uuid.uuid4())
+    run_id, run_date = str(uuid.uuid4()), spark.sql("select current_date()").first()[0]
     summary = quality.data_quality_summary(ShopTables(spark, source).all()).withColumns(
-        {"run_id": F.lit(run_id), "run_date": F.current_date(), "run_ts": F.current_timestamp()}
+        {"run_id": F.lit(run_id), "run_date": F.lit(run_date), "run_ts": F.current_timestamp()}
     )
     path = output_path(spark, "data_quality_history")
     summary.write.mode("append").partitionBy("run_date").parquet(path)
     return (
         spark.read.parquet(path)
-        .where(F.col("run_id") == run_id)
+        .where((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id))
         .select("check_name", "subject", "checked", "violations")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cartwheel.operators import cleaning, marts
+from cartwheel.operators import cleaning, marts, quality
 from cartwheel.operators.segments import customer_segments, order_segments
 from cartwheel.plans import marts as pm
 from cartwheel.plans import quality as pq
@@ -139,3 +139,14 @@ def test_command_line_builds_marts(spark, sf0001, tmp_path, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert list(printed) == list(pm.MART_ORDER)
     assert int(printed["order_segments"]) == read_stored(spark, str(tmp_path / "cli" / "order_segments")).count()
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_data_checks_read_each_table_few_times(spark, sf0001):
+    tables = ShopTables(spark, sf0001).all()
+    assert scans(quality.check_non_negative_money(tables)) == 5
+    assert scans(quality.check_foreign_keys(tables)) == 18  # both tables of nine rules
+    assert scans(quality.data_quality_summary(tables)) <= 34
