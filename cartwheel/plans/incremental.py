@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.marts import FACT_COLUMNS, order_line_fact
-from cartwheel.operators.segments import customer_segments, order_segments
+from cartwheel.operators.segments import classify_customers, customer_segments, order_segments
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.versions import read_stored
 from cartwheel.streaming.tables import append_new, bucket_of, upsert
@@ -26,15 +26,8 @@ FACT_KEYS = ["order_id", "order_line_id", "product_id"]
 # Hash buckets of the stored customer segments: a batch rewrites only the
 # buckets holding changed customers.
 CUSTOMER_BUCKETS = 16
-SEGMENT_COLUMNS = (
-    "customer_id",
-    "first_order_date",
-    "order_count",
-    "last_order_date",
-    "days_since_last_order",
-    "segment",
-    "recency_bucket",
-)
+HISTORY_COLUMNS = ("customer_id", "first_order_date", "order_count", "last_order_date")
+SEGMENT_COLUMNS = (*HISTORY_COLUMNS, "days_since_last_order", "segment", "recency_bucket")
 
 
 def _known_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -112,13 +105,16 @@ def merge_customer_segments(
     as_of: str | dt.date = "2025-09-30",
 ) -> DataFrame:
     """Merge one batch of orders into the customer segments stored under
-    ``state``: one current row per customer, upserted by customer_id."""
+    ``state``: one current row per customer, upserted by customer_id.
+
+    Only the order history is stored. Segments and ages follow from it and
+    ``as_of`` on reading, so customers without new orders age too."""
     root = state.rstrip("/")
     orders_path, out_path = f"{root}/known_orders", f"{root}/customer_segments"
     new_orders = add_orders(orders_batch, orders_path)
     touched = new_orders.select("customer_id").distinct()
     history = _known_orders(spark, orders_path).join(touched, "customer_id", "left_semi")
-    rows = customer_segments(customers, history, as_of)
+    rows = customer_segments(customers, history, as_of).select(*HISTORY_COLUMNS)
     upsert(rows, out_path, ["customer_id"], bucket_of("customer_id", CUSTOMER_BUCKETS))
-    stored = read_stored(spark, out_path)
-    return stored.select(*SEGMENT_COLUMNS)
+    stored = classify_customers(read_stored(spark, out_path).select(*HISTORY_COLUMNS), as_of)
+    return stored.withColumn("days_since_last_order", F.col("days_since_last_order").cast("int")).select(*SEGMENT_COLUMNS)

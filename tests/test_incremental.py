@@ -39,6 +39,7 @@ def test_segment_merge_with_a_rerun(spark, sf0001):
     t = ShopTables(spark, sf0001)
     ob = batches(spark, sf0001, "shop_orders")
     for i in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 9]:
-        out = merge_customer_segments(spark, state, t.shop_customers, ob[i])
+        # customers without orders in the last batch must age with it all the same
+        out = merge_customer_segments(spark, state, t.shop_customers, ob[i], "2025-09-30" if i == 9 else "2024-12-31")
     want = customer_segments(t.shop_customers, clean_orders(t.shop_orders))
     assert rows_of_spark(out) == rows_of_spark(want)
