@@ -32,6 +32,7 @@ from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.versions import read_stored
 from cartwheel.streaming.tables import (
+    FILES_PER_TRIGGER,
     PART,
     append_new,
     in_partitions_of,
@@ -63,7 +64,7 @@ def clean_batch(orders: DataFrame) -> DataFrame:
     return orders.where(~incomplete_order_rule()).dropDuplicates(["order_id"])
 
 
-def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 90, files_per_trigger: int = 1) -> DataFrame:
+def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 90, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Order segments kept current from the order stream.
 
     A late or back-dated order changes its own label and the label of the
@@ -89,7 +90,7 @@ def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 9
 SESSION_COLUMNS = ("session_id", "customer_id", "session_date", "channel", "source", "medium", "campaign_id")
 
 
-def stream_session_dedupe(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_session_dedupe(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Each session_id appended once to the output, across restarts too."""
     root, ckpt = state_folder(spark, "session_dedupe", source)
     out_path = f"{root}/sessions"
@@ -101,7 +102,7 @@ def stream_session_dedupe(spark: SparkSession, source: str, files_per_trigger: i
     return read_stored(spark, out_path).select(*SESSION_COLUMNS)
 
 
-def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Distinct tagged sessions per day and campaign, late rows included.
 
     New sessions are kept once in a known-sessions table; the (day,
@@ -129,7 +130,7 @@ def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_t
     return read_stored(spark, out_path).select("date", "campaign_id", "sessions")
 
 
-def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Daily orders, buyers and header revenue from the order stream.
 
     Rows lacking a customer or an order date go to a quarantine table.
@@ -168,7 +169,7 @@ def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int
 SUMMARY_COLUMNS = ("date", "campaign_id", "campaign_name", "channel", *SUMMARY_MEASURES)
 
 
-def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The daily campaign summary maintained from three streams.
 
     Spend, session and order rows are tagged with their kind and unioned

@@ -31,11 +31,15 @@ from cartwheel.sources.tables import table_path
 from cartwheel.sources.versions import PART, read_stored, write_parts
 
 
-def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+#: New files that one micro-batch takes at most, so that a backlog needs few batches.
+FILES_PER_TRIGGER = 1_000
+
+
+def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A raw table read as a stream, files in arrival (modification) order.
 
     ``source/name.parquet`` may be one file or a folder of files (the glob
-    matches either); each micro-batch takes ``files_per_trigger`` new files.
+    matches either); each micro-batch takes up to ``files_per_trigger`` new files.
     """
     path = table_path(source, name)
     return (

@@ -43,26 +43,36 @@ def same(a, b):
 
 
 def test_stream_order_segments(spark, split_source, sf0001):
-    got = jobs.stream_order_segments(spark, split_source)
+    got = jobs.stream_order_segments(spark, split_source, files_per_trigger=1)
     want = order_segments(clean_orders(ShopTables(spark, sf0001).shop_orders))
     same(got, want)
-    same(jobs.stream_order_segments(spark, split_source), want)
+    same(jobs.stream_order_segments(spark, split_source, files_per_trigger=1), want)
+
+
+def test_a_backlog_in_one_batch_gives_the_same_table(spark, sf0001, tmp_path):
+    os.makedirs(tmp_path / "shop_orders.parquet")
+    table = pq.read_table(f"{sf0001}/shop_orders.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(half), tmp_path / "shop_orders.parquet/a.parquet")
+    pq.write_table(table.slice(0, half), tmp_path / "shop_orders.parquet/b.parquet")
+    want = order_segments(clean_orders(ShopTables(spark, sf0001).shop_orders))
+    same(jobs.stream_order_segments(spark, str(tmp_path)), want)
 
 
 def test_stream_session_dedupe(spark, split_source, sf0001):
-    got = jobs.stream_session_dedupe(spark, split_source)
+    got = jobs.stream_session_dedupe(spark, split_source, files_per_trigger=1)
     same(got, distinct_sessions(ShopTables(spark, sf0001).web_sessions))
 
 
 def test_stream_campaign_sessions_daily(spark, split_source, sf0001):
-    got = jobs.stream_campaign_sessions_daily(spark, split_source)
+    got = jobs.stream_campaign_sessions_daily(spark, split_source, files_per_trigger=1)
     same(got, sessions_daily(ShopTables(spark, sf0001).web_sessions))
 
 
 def test_stream_daily_sales(spark, split_source, sf0001):
     from pyspark.sql import functions as F
 
-    got = jobs.stream_daily_sales(spark, split_source)
+    got = jobs.stream_daily_sales(spark, split_source, files_per_trigger=1)
     o = clean_orders(ShopTables(spark, sf0001).shop_orders)
     want = o.groupBy(F.col("order_date").alias("date")).agg(
         F.count("*").alias("orders"),
@@ -75,8 +85,8 @@ def test_stream_daily_sales(spark, split_source, sf0001):
 def test_stream_campaign_daily_summary(spark, split_source, sf0001):
     t = ShopTables(spark, sf0001)
     want = campaign_daily_summary(t.campaign_spend, t.web_sessions, clean_orders(t.shop_orders), t.shop_campaigns)
-    same(jobs.stream_campaign_daily_summary(spark, split_source), want)
-    same(jobs.stream_campaign_daily_summary(spark, split_source), want)
+    same(jobs.stream_campaign_daily_summary(spark, split_source, files_per_trigger=1), want)
+    same(jobs.stream_campaign_daily_summary(spark, split_source, files_per_trigger=1), want)
 
 
 def test_stop_and_restart_neither_loses_nor_repeats(spark, sf0001):
@@ -104,9 +114,9 @@ def test_stop_and_restart_neither_loses_nor_repeats(spark, sf0001):
 
     t = ShopTables(spark, sf0001)
     deliver([0, 1])
-    jobs.stream_order_segments(spark, live)
-    jobs.stream_campaign_daily_summary(spark, live)
+    jobs.stream_order_segments(spark, live, files_per_trigger=1)
+    jobs.stream_campaign_daily_summary(spark, live, files_per_trigger=1)
     deliver([2, 3, 4])
-    same(jobs.stream_order_segments(spark, live), order_segments(clean_orders(t.shop_orders)))
+    same(jobs.stream_order_segments(spark, live, files_per_trigger=1), order_segments(clean_orders(t.shop_orders)))
     want = campaign_daily_summary(t.campaign_spend, t.web_sessions, clean_orders(t.shop_orders), t.shop_campaigns)
-    same(jobs.stream_campaign_daily_summary(spark, live), want)
+    same(jobs.stream_campaign_daily_summary(spark, live, files_per_trigger=1), want)
