@@ -1,24 +1,32 @@
-"""A small causal self-attention model over classes of subword pieces, in numpy."""
+"""A small causal self-attention model over subword pieces, in numpy."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import heapq
+from dataclasses import dataclass
 
 import numpy as np
 
 #: Tokens scored in one window, and as many before them that it can look back on besides its own.
 WINDOW = 16
-#: Windows worked on at once.
+#: Windows worked on at once, in scoring and in learning.
 BATCH = 128
+LEARN_BATCH = 256
+#: Numbers that stand for a token, and the length of a step in learning.
+WIDTH = 16
+RATE = 0.1
 #: Added to what a token looks at: nothing for itself and what came before, enough to hide what comes after.
 HIDDEN = np.where(np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW, 0, -1e4).astype(np.float32)
 
 
 def soft_weights(x: np.ndarray) -> np.ndarray:
-    """Positive weights that rise with x, (1 + x/64) ** 64 in place of exp(x), which costs more. Changes x."""
+    """Positive weights that rise with x, (1 + x/64) ** 64 in place of exp(x), which costs more. Changes x.
+
+    They stay large enough for products of them not to slow the processor as denormal numbers do.
+    """
     x *= np.float32(1 / 64)
     x += np.float32(1)
-    np.maximum(x, np.float32(0.1), out=x)
+    np.maximum(x, np.float32(0.5), out=x)
     for _ in range(6):
         np.multiply(x, x, out=x)
     return x
@@ -28,122 +36,192 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
 
 
+def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[first], np.add.reduceat(values.take(order, 0), first, 0) if len(first) else values[:0]
+
+
+@dataclass(frozen=True)
+class Choices:
+    """Two-way choices that lead from each class to each of its tokens, with short ways to frequent ones.
+
+    Token t takes the choices first[t] to first[t + 1] of `node`, each to its `side`, -1 or 1.
+    `odds` has each node's log-odds of side 1 by the tokens' counts.
+    """
+
+    first: np.ndarray
+    node: np.ndarray
+    side: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, classes: np.ndarray, counts: np.ndarray) -> Choices:
+        n = len(classes)
+        parent, side, odds = np.full(2 * n, -1), np.zeros(2 * n, np.float32), []
+        order = np.argsort(classes, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            heap = [(float(counts[t]), int(t)) for t in members]
+            heapq.heapify(heap)
+            while len(heap) > 1:
+                (few, a), (many, b) = heapq.heappop(heap), heapq.heappop(heap)
+                parent[[a, b]], side[[a, b]] = len(odds), (-1, 1)
+                heapq.heappush(heap, (few + many, n + len(odds)))
+                odds.append(np.log(many / few))
+        token, at, found = np.arange(n), np.arange(n), []
+        while len(token):
+            up = parent[at] >= 0
+            token, at = token[up], at[up]
+            found.append((token, parent[at], side[at]))
+            at = n + parent[at]
+        token, node, side = map(np.concatenate, zip(*found))
+        order = np.argsort(token, kind="stable")
+        return cls(np.append(0, np.cumsum(np.bincount(token, minlength=n))), node[order], side[order], np.array(odds, np.float32))
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The choices that lead to each of the tokens: its place among them, node and side."""
+        n = self.first[tokens + 1] - self.first[tokens]
+        at = np.repeat(self.first[tokens] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(tokens)), n), self.node[at], self.side[at]
+
+
 @dataclass
 class AttentionModel:
-    """Chances of the next token's class, given the tokens before it.
-
-    The log-odds are those of class pairs, counted over the whole corpus, plus
-    what one attention head adds. `parts` has the embedding of each class and of
-    each place in a window, the query, key and value maps, and the output map.
-    Class 0 stands before every text.
+    """Chances of the next token, given the tokens before it: of its class, then of the token within the class.
+
+    The log-odds of classes are those of class pairs, and the log-odds of tokens
+    within a class those of their counts, both over the whole corpus. To both
+    comes what one attention head makes of the tokens before. `weights` has a row
+    for each token, place in a window, line of the query, key and value maps,
+    class and two-way choice; `squares` says how far each row has been moved.
+    Token 0 stands before every text and is alone in class 0.
     """
 
     pairs: np.ndarray
-    parts: dict[str, np.ndarray] = field(default_factory=dict)
+    classes: np.ndarray
+    choices: Choices
+    weights: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def start(cls, pair_counts: np.ndarray, width: int = 16) -> AttentionModel:
-        n = len(pair_counts)
+    def start(cls, pair_counts: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> AttentionModel:
         chance = (pair_counts + 0.1) / (pair_counts + 0.1).sum(1, keepdims=True)
-        rng = np.random.default_rng(3)
-        sizes = {"embed": (n, width), "place": (2 * WINDOW, width), "query": (width, width), "key": (width, width), "value": (width, width)}
-        parts = {k: rng.normal(0, 0.5 if k == "embed" else 0.25, s).astype(np.float32) for k, s in sizes.items()}
-        return cls(np.log(chance).astype(np.float32), parts | {"out": np.zeros((width, n), np.float32)})
-
-    def forward(self, before: np.ndarray, own: np.ndarray) -> dict[str, np.ndarray]:
-        """Weights of the classes that may follow each token of the windows `own`, which come after the tokens `before`."""
-        p, width = self.parts, len(self.parts["query"])
-        seen = p["embed"][np.concatenate([before, own], 1)] + p["place"]
-        query, key, value = seen[:, WINDOW:] @ p["query"] * np.float32(width**-0.5), seen @ p["key"], seen @ p["value"]
-        looks = soft_weights(np.matmul(query, key.transpose(0, 2, 1)) + HIDDEN)
-        looks /= row_sums(looks)
-        mixed = np.matmul(looks, value)
-        follow = soft_weights(mixed @ p["out"] + self.pairs[own])
-        return {"seen": seen, "query": query, "key": key, "value": value, "looks": looks, "mixed": mixed, "follow": follow}
+        choices = Choices.of(classes, counts + 1)
+        moving = len(classes) + 2 * WINDOW + 3 * WIDTH
+        weights = np.zeros((moving + len(chance) + len(choices.odds), WIDTH), np.float32)
+        weights[:moving] = np.random.default_rng(3).normal(0, 0.25, (moving, WIDTH))
+        return cls(np.log(chance).astype(np.float32), classes, choices, weights, np.ones(len(weights), np.float32))
+
+    def parts(self) -> dict[str, slice]:
+        """Which rows of the weights are whose."""
+        sizes = {"embed": len(self.classes), "place": 2 * WINDOW, "query": WIDTH, "key": WIDTH, "value": WIDTH, "out": len(self.pairs), "node": len(self.choices.odds)}
+        ends = np.cumsum([*sizes.values()]).tolist()
+        return {k: slice(end - n, end) for (k, n), end in zip(sizes.items(), ends)}
 
     def log_probs(self, before: np.ndarray, own: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each token's follower.
+        """Natural log of the chance of each follower of the windows `own`, which come after the tokens `before`.
 
-        The same sums as in `forward`, with the maps of each class at each place
+        The same sums as in `learn_batch`, with the maps of each token and place
         worked out beforehand, and arrays that are filled again for each batch.
         """
-        p, width = self.parts, len(self.parts["query"])
-        seen = (p["embed"][:, None] + p["place"]).reshape(-1, width)
-        queries, both = seen @ p["query"] * np.float32(width**-0.5), np.hstack([seen @ p["key"], seen @ p["value"]])
-        shapes = {"query": (WINDOW, width), "both": (2 * WINDOW, 2 * width), "looks": (WINDOW, 2 * WINDOW), "mixed": (WINDOW, width)}
-        shapes |= {"follow": (WINDOW, self.pairs.shape[1]), "pairs": (WINDOW, self.pairs.shape[1])}
+        p = {k: self.weights[rows] for k, rows in self.parts().items()}
+        maps = np.hstack([p["key"], p["value"]])
+        scale = np.float32(WIDTH**-0.5)
+        last_maps = np.hstack([p["query"] * scale, np.eye(WIDTH, dtype=np.float32)])
+        both, both_place = p["embed"] @ maps, p["place"] @ maps
+        lasts, last_place = p["embed"] @ last_maps, p["place"][WINDOW:] @ last_maps
+        n = len(self.pairs)
+        shapes = {"last": (WINDOW, 2 * WIDTH), "both": (2 * WINDOW, 2 * WIDTH), "looks": (WINDOW, 2 * WINDOW), "mixed": (WINDOW, WIDTH), "follow": (WINDOW, n), "pairs": (WINDOW, n)}
         room = {k: np.empty((min(BATCH, len(own)), *shape), np.float32) for k, shape in shapes.items()}
-        out, places = np.empty(own.shape, np.float32), np.arange(2 * WINDOW)
+        out = np.empty(own.shape, np.float32)
         for i in range(0, len(own), BATCH):
             last, then = own[i : i + BATCH], after[i : i + BATCH]
             f = {k: v[: len(last)] for k, v in room.items()}
-            at = np.concatenate([before[i : i + BATCH], last], 1) * (2 * WINDOW) + places
-            np.take(queries, at[:, WINDOW:], 0, out=f["query"], mode="clip")
-            np.take(both, at, 0, out=f["both"], mode="clip")
-            np.take(self.pairs, last, 0, out=f["pairs"], mode="clip")
-            np.matmul(f["query"], f["both"][..., :width].transpose(0, 2, 1), out=f["looks"])
+            np.take(lasts, last, 0, out=f["last"], mode="clip")
+            np.take(both, np.concatenate([before[i : i + BATCH], last], 1), 0, out=f["both"], mode="clip")
+            np.take(self.pairs, self.classes[last], 0, out=f["pairs"], mode="clip")
+            f["last"] += last_place
+            f["both"] += both_place
+            np.matmul(f["last"][..., :WIDTH], f["both"][..., :WIDTH].transpose(0, 2, 1), out=f["looks"])
             f["looks"] += HIDDEN
-            np.matmul(soft_weights(f["looks"]), f["both"][..., width:], out=f["mixed"])
+            np.matmul(soft_weights(f["looks"]), f["both"][..., WIDTH:], out=f["mixed"])
             f["mixed"] /= row_sums(f["looks"])
-            np.matmul(f["mixed"].reshape(-1, width), p["out"], out=f["follow"].reshape(-1, len(self.pairs)))
+            f["mixed"] += f["last"][..., WIDTH:]
+            mixed = f["mixed"].reshape(-1, WIDTH)
+            np.matmul(mixed, p["out"].T, out=f["follow"].reshape(-1, n))
             f["follow"] += f["pairs"]
             follow = soft_weights(f["follow"])
-            right = np.take_along_axis(follow, then[..., None], 2)[..., 0]
-            out[i : i + BATCH] = np.log(np.maximum(right, 1e-30) / row_sums(follow)[..., 0])
+            right = np.take_along_axis(follow, self.classes[then][..., None], 2)[..., 0]
+            at, node, side = self.choices.ways(then.ravel())
+            odds = side * (np.einsum("ij,ij->i", mixed.take(at, 0), p["node"].take(node, 0)) + self.choices.odds[node])
+            within = np.bincount(at, np.log1p(np.exp(-np.maximum(odds, -80))), then.size).reshape(then.shape)
+            out[i : i + BATCH] = np.log(np.maximum(right, 1e-30) / row_sums(follow)[..., 0]) - within
         return out
 
-    def slopes(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-        """How the mean log-probability of the real followers changes with each part."""
-        f, p, width = self.forward(before, own), self.parts, len(self.parts["query"])
-        flat = lambda x: x.reshape(-1, x.shape[-1])
-        error = -f["follow"] / f["follow"].sum(-1, keepdims=True)
-        np.put_along_axis(error, after[..., None], np.take_along_axis(error, after[..., None], 2) + 1, 2)
-        error *= (real / max(1, real.sum()))[..., None].astype(np.float32)
-        mixed = (flat(error) @ p["out"].T).reshape(f["mixed"].shape)
-        looks = np.matmul(mixed, f["value"].transpose(0, 2, 1))
-        looks = f["looks"] * (looks - (looks * f["looks"]).sum(-1, keepdims=True)) * np.float32(width**-0.5)
-        value, query = np.matmul(f["looks"].transpose(0, 2, 1), mixed), np.matmul(looks, f["key"])
-        key = np.matmul(looks.transpose(0, 2, 1), f["query"]) * np.float32(width**0.5)
-        seen = (flat(key) @ p["key"].T + flat(value) @ p["value"].T).reshape(f["seen"].shape)
-        seen[:, WINDOW:] += (flat(query) @ p["query"].T).reshape(query.shape)
-        embed = np.zeros_like(p["embed"])
-        np.add.at(embed, np.concatenate([before, own], 1), seen)
-        late = f["seen"][:, WINDOW:]
+    def slopes(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """How the log-probability of the real followers changes with the rows of each part: (rows, slopes)."""
+        p = {k: self.weights[rows] for k, rows in self.parts().items()}
+        flat, scale = lambda x: x.reshape(-1, x.shape[-1]), np.float32(WIDTH**-0.5)
+        tokens = np.concatenate([before, own], 1)
+        seen = p["embed"].take(tokens, 0) + p["place"]
+        late = flat(seen[:, WINDOW:])
+        query, key, value = (late @ p["query"] * scale).reshape(*own.shape, WIDTH), (flat(seen) @ p["key"]).reshape(seen.shape), (flat(seen) @ p["value"]).reshape(seen.shape)
+        looks = soft_weights(np.matmul(query, key.transpose(0, 2, 1)) + HIDDEN)
+        looks /= row_sums(looks)
+        mixed = flat(np.matmul(looks, value)) + late
+
+        error = soft_weights(mixed @ p["out"].T + self.pairs[self.classes[own.ravel()]])
+        error *= real.reshape(-1, 1) / -row_sums(error)
+        error[np.arange(own.size), self.classes[after.ravel()]] += real.ravel()
+        at, node, side = self.choices.ways(np.where(real, after, 0).ravel())
+        context, chosen = mixed.take(at, 0), p["node"].take(node, 0)
+        odds = side * (np.einsum("ij,ij->i", context, chosen) + self.choices.odds[node])
+        miss = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
+        to_mixed = error @ p["out"]
+        at, slope = add_up(at, miss * chosen)
+        to_mixed[at] += slope
+
+        by_window = to_mixed.reshape(query.shape)
+        to_looks = np.matmul(by_window, value.transpose(0, 2, 1))
+        to_looks = looks * (to_looks - row_sums(to_looks * looks))
+        to_value, to_query = flat(np.matmul(looks.transpose(0, 2, 1), by_window)), flat(np.matmul(to_looks, key)) * scale
+        to_key = flat(np.matmul(to_looks.transpose(0, 2, 1), query))
+        to_seen = (to_key @ p["key"].T + to_value @ p["value"].T).reshape(seen.shape)
+        to_seen[:, WINDOW:] += (to_query @ p["query"].T + to_mixed).reshape(query.shape)
         return {
-            "embed": embed,
-            "place": seen.sum(0),
-            "query": flat(late).T @ flat(query),
-            "key": flat(f["seen"]).T @ flat(key),
-            "value": flat(f["seen"]).T @ flat(value),
-            "out": flat(f["mixed"]).T @ flat(error),
+            "embed": add_up(tokens.ravel(), flat(to_seen)),
+            "place": (np.arange(2 * WINDOW), to_seen.sum(0)),
+            "query": (np.arange(WIDTH), late.T @ to_query),
+            "key": (np.arange(WIDTH), flat(seen).T @ to_key),
+            "value": (np.arange(WIDTH), flat(seen).T @ to_value),
+            "out": (np.arange(len(self.pairs)), error.T @ mixed),
+            "node": add_up(node, miss * context),
         }
 
-    def fit(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray, *, rounds: int = 300, size: int = 128, rate: float = 0.01) -> None:
-        """Gradient ascent on random batches of windows."""
-        if not len(own):
-            return
-        rng = np.random.default_rng(5)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.parts.items()} for _ in range(2))
-        for i in range(1, rounds + 1):
-            pick = rng.integers(0, len(own), size)
-            for k, g in self.slopes(before[pick], own[pick], after[pick], real[pick]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                step = mean[k] / (1 - 0.9**i) / (np.sqrt(square[k] / (1 - 0.99**i)) + 1e-8)
-                self.parts[k] += np.float32(rate * (1 - i / (rounds + 1))) * step
-
-
-def windows(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def learn(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> None:
+        """Gradient ascent over all the windows once, in a random order. Rows that have moved much take smaller steps."""
+        order, parts = np.random.default_rng(5).permutation(len(own)), self.parts()
+        for i in range(0, len(own), LEARN_BATCH):
+            pick = order[i : i + LEARN_BATCH]
+            for k, (rows, slope) in self.slopes(before[pick], own[pick], after[pick], real[pick]).items():
+                rows = rows + parts[k].start
+                self.squares[rows] += (slope * slope).mean(1)
+                self.weights[rows] += np.float32(RATE) * slope / np.sqrt(self.squares[rows])[:, None]
+
+
+def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Texts' tokens end to end, as windows (before, own, after) that have each token once in `after`.
 
     `own` are the tokens before those of `after`; the last array tells tokens from the filling at a text's end.
     """
     blocks = -(-sizes // WINDOW)
     first = np.append(0, np.cumsum(blocks))
-    place = np.repeat(first[:-1] * WINDOW - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(len(classes))
-    after = np.zeros(first[-1] * WINDOW, classes.dtype)
+    place = np.repeat(first[:-1] * WINDOW - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(len(tokens))
+    after = np.zeros(first[-1] * WINDOW, tokens.dtype)
     real = np.zeros(len(after), bool)
-    after[place], real[place] = classes, True
+    after[place], real[place] = tokens, True
     own = np.zeros_like(after)
     own[1:] = after[:-1]
     own[first[:-1][blocks > 0] * WINDOW] = 0

@@ -20,7 +20,7 @@ COMMON_WORDS = 400_000
 #: Texts that the attention weights are fitted on at most, and the tokens taken from each.
 TRAIN_TEXTS = 2_000
 TRAIN_TOKENS = 400
-#: Classes of pieces: the start of a text, the most frequent pieces, and groups of the others.
+#: Classes of pieces, of which the model first tells one: the start of a text, the most frequent pieces, and groups of the others.
 CLASSES = 64
 GROUPS = 16
 LOOKUP_BYTES = 4 << 20
@@ -120,7 +120,7 @@ def score_texts(
     Adds n_tokens and n_known, a text's words with one end and how many of them
     the learned rows have; train_tokens, the number of learned tokens; base_score,
     under word counts with one added to each; and score, under a self-attention
-    model over subword pieces. A-Z count as a-z. Word, piece and piece-pair counts
+    model over subword pieces. A-Z count as a-z. Word, piece and class-pair counts
     cover all learned rows; the attention weights are fitted to a passage each
     of train_texts of them at most, both drawn by a hash. Null and empty texts have an end
     alone. Rows are scored one by one, so repeated rows get equal scores, and
@@ -181,25 +181,25 @@ def score_texts(
         before[np.append(0, np.cumsum(sizes)[:-1])[sizes > 0]] = 0
         return before * CLASSES + classes
 
-    model = AttentionModel.start(tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES))
+    pair_counts = tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES)
+    model = AttentionModel.start(pair_counts, np.append(0, group), np.append(0, n_pieces))
     span = 2 * TRAIN_TOKENS
     begin = F.pmod(F.xxhash64("_row"), F.ceil(F.length("pieces") / span)) * span + 1
     passages = taught.select("_row", F.substring("pieces", begin.cast("int"), F.lit(span)).alias("pieces"))
     sample = draw_rows(passages, train_texts, "_row")
     pieces, sizes = unpack(pa.array([bytes(r.pieces) for r in sample.collect()], pa.binary()))
-    model.fit(*windows(group[pieces], sizes))
-    inside = np.log((n_pieces + 1) / np.bincount(group, n_pieces + 1, CLASSES)[group])
-    learned_model = spark.sparkContext.broadcast((model, group, inside))
+    model.learn(*windows(pieces + 1, sizes))
+    learned_model = spark.sparkContext.broadcast(model)
 
     schema = StructType([*(docs.schema[c] for c in carry), *fields[:3], StructField("_row", LongType()), StructField("score", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, group, inside = learned_model.value
+        model = learned_model.value
         for batch in batches:
             for part in slices(batch, "pieces"):
                 pieces, sizes = unpack(part.column("pieces"))
-                before, own, after, real = windows(group[pieces], sizes)
-                each = model.log_probs(before, own, after)[real] + inside[pieces]
+                before, own, after, real = windows(pieces + 1, sizes)
+                each = model.log_probs(before, own, after)[real]
                 total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes)) / np.log(10)
                 columns = [part.column(f.name) for f in schema[:-1]]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(total)], schema.names)
