@@ -36,12 +36,16 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
 
 
+def add_runs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of sorted ones, and the sum of the values of each."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[first], np.add.reduceat(values, first, 0) if len(first) else values[:0]
+
+
 def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the values of each."""
+    """The same for rows in any order."""
     order = np.argsort(rows)
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.add.reduceat(values.take(order, 0), first, 0) if len(first) else values[:0]
+    return add_runs(rows[order], values.take(order, 0))
 
 
 @dataclass(frozen=True)
@@ -123,7 +127,7 @@ class AttentionModel:
     def log_probs(self, before: np.ndarray, own: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural log of the chance of each follower of the windows `own`, which come after the tokens `before`.
 
-        The same sums as in `learn_batch`, with the maps of each token and place
+        The same sums as in `slopes`, with the maps of each token and place
         worked out beforehand, and arrays that are filled again for each batch.
         """
         p = {k: self.weights[rows] for k, rows in self.parts().items()}
@@ -180,7 +184,7 @@ class AttentionModel:
         odds = side * (np.einsum("ij,ij->i", context, chosen) + self.choices.odds[node])
         miss = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
         to_mixed = error @ p["out"]
-        at, slope = add_up(at, miss * chosen)
+        at, slope = add_runs(at, miss * chosen)
         to_mixed[at] += slope
 
         by_window = to_mixed.reshape(query.shape)

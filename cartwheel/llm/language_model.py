@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,16 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 
 from cartwheel.llm.attention import AttentionModel, windows
 from cartwheel.llm.pieces import Chunks, Vocabulary, longest_pieces
-from cartwheel.llm.texts import IS_SPACE, LOWER, HashIndex, Texts, draw_rows, slices, texts_of, with_text_columns
+from cartwheel.llm.texts import IS_SPACE, LOWER, HashIndex, Texts, slices, texts_of, with_text_columns
 from cartwheel.sources.sinks import checkpoint_root
 
 #: Words whose counts are sent to every executor at most; those of the rest are joined.
 COMMON_WORDS = 400_000
-#: Texts that the attention weights are fitted on at most, and the tokens taken from each.
-TRAIN_TEXTS = 2_000
-TRAIN_TOKENS = 400
+#: Shares of the learned rows that the attention weights are fitted to in turn.
+ROUNDS = 4
+#: Fewer learned pieces than these are gone over again, so many times at most.
+ENOUGH_PIECES = 2_000_000
+MOST_REPEATS = 20
 #: Classes of pieces, of which the model first tells one: the start of a text, the most frequent pieces, and groups of the others.
 CLASSES = 64
 GROUPS = 16
@@ -105,6 +108,40 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint16).astype(np.int64), np.array([len(x) // 2 for x in raw], np.int64)
 
 
+def learn_all(taught: DataFrame, model: AttentionModel, n_pieces: int) -> None:
+    """Fits the model to every piece of the rows (_row, pieces).
+
+    In each round, every task goes over its part of one share of the rows,
+    starting from the same model. A row of the model then moves by the mean of
+    its moves in the tasks that have moved it.
+    """
+    spark, repeats = taught.sparkSession, min(MOST_REPEATS, -(-ENOUGH_PIECES // max(1, n_pieces)))
+    moves = [f"move_{i}" for i in range(model.weights.shape[1])] + ["square"]
+    schema = StructType([StructField("row", LongType()), *(StructField(c, DoubleType()) for c in moves)])
+    for i in range(ROUNDS):
+        shared = spark.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start = shared.value
+            own = replace(start, weights=start.weights.copy(), squares=start.squares.copy())
+            for batch in batches:
+                for part in slices(batch, "pieces"):
+                    pieces, sizes = unpack(part.column(0))
+                    texts = windows(pieces + 1, sizes)
+                    for _ in range(repeats):
+                        own.learn(*texts)
+            rows = np.flatnonzero(own.squares != start.squares)
+            moved = np.column_stack([own.weights[rows] - start.weights[rows], own.squares[rows] - start.squares[rows]]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, np.ascontiguousarray(moved.T))], schema.names)
+
+        share = taught.filter(F.col("_row") % ROUNDS == i).select("pieces")
+        found = share.mapInArrow(run, schema).groupBy("row").agg(*(F.avg(c).alias(c) for c in moves)).toArrow()
+        rows = found["row"].to_numpy()
+        model.weights[rows] += np.column_stack([found[c].to_numpy() for c in moves[:-1]]).astype(np.float32)
+        model.squares[rows] += found["square"].to_numpy().astype(np.float32)
+        shared.unpersist()
+
+
 def score_texts(
     docs: DataFrame,
     learned: Column,
@@ -113,16 +150,14 @@ def score_texts(
     carry: Sequence[str] = ("doc_id",),
     text: str = "text",
     common: int = COMMON_WORDS,
-    train_texts: int = TRAIN_TEXTS,
 ) -> DataFrame:
     """Log10-probabilities of every whole text, from what the `learned` rows hold.
 
     Adds n_tokens and n_known, a text's words with one end and how many of them
     the learned rows have; train_tokens, the number of learned tokens; base_score,
     under word counts with one added to each; and score, under a self-attention
-    model over subword pieces. A-Z count as a-z. Word, piece and class-pair counts
-    cover all learned rows; the attention weights are fitted to a passage each
-    of train_texts of them at most, both drawn by a hash. Null and empty texts have an end
+    model over subword pieces. A-Z count as a-z. All counts cover all learned rows,
+    and the attention weights are fitted to all of them. Null and empty texts have an end
     alone. Rows are scored one by one, so repeated rows get equal scores, and
     earlier columns with the new names are replaced.
     """
@@ -183,12 +218,7 @@ def score_texts(
 
     pair_counts = tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES)
     model = AttentionModel.start(pair_counts, np.append(0, group), np.append(0, n_pieces))
-    span = 2 * TRAIN_TOKENS
-    begin = F.pmod(F.xxhash64("_row"), F.ceil(F.length("pieces") / span)) * span + 1
-    passages = taught.select("_row", F.substring("pieces", begin.cast("int"), F.lit(span)).alias("pieces"))
-    sample = draw_rows(passages, train_texts, "_row")
-    pieces, sizes = unpack(pa.array([bytes(r.pieces) for r in sample.collect()], pa.binary()))
-    model.learn(*windows(pieces + 1, sizes))
+    learn_all(taught, model, int(n_pieces.sum()))
     learned_model = spark.sparkContext.broadcast(model)
 
     schema = StructType([*(docs.schema[c] for c in carry), *fields[:3], StructField("_row", LongType()), StructField("score", DoubleType())])

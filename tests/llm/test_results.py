@@ -214,12 +214,14 @@ def test_word_model_and_attention_model(docs, texts):
         assert got[i].score < 0
 
 
-def test_context_tells_less_frequent_words_apart(spark):
+@pytest.mark.parametrize("texts", [1000, 1])
+def test_context_tells_less_frequent_words_apart(spark, texts):
     # Made up for the test: each word has a partner that always follows it, and all of them end alike and are less frequent than the filling.
     pieces = [p.decode() for p in Vocabulary.load(default_model_file()).pieces if re.fullmatch(rb" [a-z]{4,}", p)]
     words, filling = [p for p in pieces if p[-1] == "e"][:80], "".join([p for p in pieces if p[-1] != "e"][:60] * 2)
     pairs, rng = list(zip(words[::2], words[1::2])), random.Random(4)
     learned = [filling + "".join(a + b for a, b in rng.choices(pairs, k=40)) for _ in range(1000)]
+    learned = ["".join(learned[i::texts]) for i in range(texts)]
     right = "".join(a + b for a, b in pairs)
     wrong = "".join(a + b for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]))
     rows = spark.createDataFrame(list(enumerate([right, wrong, *learned])), "doc_id long, text string")
