@@ -30,8 +30,10 @@ BLOCKS = (
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure figcaption "
     "nav header footer aside form fieldset details address hr"
 ).split()
-#: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg head title textarea select button iframe object".split()
+#: Elements whose content is never text of the page. Those of the first kind hold no other elements, so only their end tag or
+#: the page's end ends them; without an end tag, those of the second kind end where a block does or begins.
+RAW = "script style title textarea iframe".split()
+HIDDEN = "noscript template svg select button object".split()
 #: A paragraph ends where one of these begins.
 CLOSES_P = frozenset(BLOCKS) - {"html", "body", "td", "th", "tr"}
 KIND = {tag: i for i, tag in enumerate(BLOCKS)}
@@ -53,9 +55,11 @@ AGAINST = frozenset(
     "cookie consent popup modal related share social promo sponsor sponsored subscribe newsletter signup login search widget breadcrumb".split()
 )
 
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}(?<=/)>|<({'|'.join(RAW)})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<({'|'.join(HIDDEN)})\b{ATTRIBUTES}>(?:.*?</\2\s*>|.*?(?=</?(?:{'|'.join(BLOCKS)})\b|\Z))"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?][^>]*>|([^<]+|<)",
     re.I | re.S,
 )
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -98,7 +102,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 node.stops += text.count(".") + text.count(",")
                 blocks.append((stack[-1], text))
 
-    for hidden, closing, name, attributes, text in TOKEN.findall(page):
+    for _, _, closing, name, attributes, text in TOKEN.findall(page):
         if text:
             piece.append(text)
             if in_link:

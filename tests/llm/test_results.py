@@ -246,6 +246,20 @@ def test_page_texts_in_known_and_other_layouts(spark, sf001):
             assert main_texts([html], model) == ["\n\n".join(t for k, t in blocks if label[k])]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<html><head><title>T</title><meta name=a><body><p>Text</p></body></html>", ["Text"]),
+        ("<head><style>p {}</style><p>Text</p>", ["Text"]),
+        ('<p>a<svg width="1"/>b</p><p>c</p><svg><path d="1"/></svg>', ["ab", "c"]),
+        ("<div><button>Go<p>Text</p></div>", ["Text"]),
+        ("<p>Text</p><script>if (a) '<p>b</p>'", ["Text"]),
+    ],
+)
+def test_hidden_elements_end_where_they_should(page, texts):
+    assert [t for _, t in parse(page)[1]] == texts
+
+
 def test_digest_of_kept_lines(spark, sf0001):
     r = queries.documents_without_shared_lines(spark, sf0001).where("n_dropped = 0").first()
     text = queries.read(spark, sf0001, "documents").where(F.col("doc_id") == r.doc_id).first().text
