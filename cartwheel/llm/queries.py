@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import find_contamination
+from cartwheel.llm.embeddings import near_duplicate_vectors
+from cartwheel.llm.fill_middle import fill_in_middle, restore_texts
 from cartwheel.llm.html_text import extract_text, train_page_model
 from cartwheel.llm.language_model import score_texts
 from cartwheel.llm.licences import find_licences
@@ -89,3 +91,16 @@ def document_log_probabilities(spark: SparkSession, source: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's near-duplicates with the same label: how many, their group, and whether it represents the group."""
+    return near_duplicate_vectors(read(spark, source, "embeddings"))
+
+
+def documents_with_middle_last(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of the documents rearranged for filling gaps, and of the texts restored from them."""
+    moved = fill_in_middle(read(spark, source, "documents"))
+    parts = ["doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"]
+    both = restore_texts(moved, carry=moved.columns)
+    return both.select(*parts, F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
