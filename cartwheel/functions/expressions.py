@@ -27,6 +27,11 @@ def blank_to_null(c: str | Column) -> Column:
     return F.nullif(col(c), F.lit(""))
 
 
+def outer_trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def channel_from_name(name: str | Column) -> Column:
     """The text inside a bracket pair that ends a campaign name, else NULL.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import blank_to_null, title_words
+from cartwheel.functions.expressions import blank_to_null, outer_trimmed, title_words
 
 SESSION_COLUMNS = (
     "session_id",
@@ -95,9 +95,7 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
 
 def squeeze_blanks(c: str | Column) -> Column:
     """Trim white space at both ends and turn inner runs into one space."""
-    c = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return blank_to_null(F.regexp_replace(trimmed, r"(?U)\s+", " "))
+    return blank_to_null(F.regexp_replace(outer_trimmed(c), r"(?U)\s+", " "))
 
 
 def normalize_city(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import growth, line_revenue, money, month_start, ratio
+from cartwheel.functions.expressions import days_between, growth, line_revenue, money, month_start, outer_trimmed, ratio
 from cartwheel.operators.cleaning import distinct_sessions, session_bucket
 from cartwheel.operators.segments import (
     ORDER_SEGMENTS,
@@ -265,6 +265,35 @@ def repeat_purchase_timing(orders: DataFrame, exclude: DataFrame | None = None)
     )
 
 
+def reorder_curve(orders: DataFrame, as_of="2025-09-30", exclude: DataFrame | None = None) -> DataFrame:
+    """Share of customers who have ordered again by each day after an order.
+
+    A product-limit estimate: every order starts a wait, which ends with the
+    customer's next order or is still open at ``as_of``. Open waits count among
+    those at risk for as long as they last, so customers who haven't returned yet
+    don't distort the curve, as they do the plain median of gaps. ``exclude`` works
+    as in :func:`repeat_purchase_timing`. The curve has one row for each length
+    that a wait has, so its windows run over a few thousand rows at most.
+    """
+    orders = orders.where(F.col("order_date") <= as_date(as_of))
+    if exclude is not None:
+        orders = orders.join(exclude.select("order_id"), "order_id", "left_anti")
+    last = orders.groupBy("customer_id").agg(F.max("order_date").alias("last"))
+    waits = stack_by_key(
+        [
+            order_gaps(orders).select(F.col("gap").alias("day"), F.col("n").alias("returns")),
+            last.groupBy(days_between(as_date(as_of), "last").alias("day")).agg(F.count(F.lit(1)).alias("still_open")),
+        ],
+        ["day"],
+        {"returns": "long", "still_open": "long"},
+    )
+    so_far = Window.partitionBy().orderBy("day")
+    later = so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    curve = waits.withColumn("at_risk", F.sum(F.col("returns") + F.col("still_open")).over(later))
+    stay = F.product(1 - F.col("returns") / F.col("at_risk")).over(so_far)
+    return curve.select("day", "at_risk", "returns", "still_open", (1 - stay).alias("returned_share"))
+
+
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Monthly revenue, profit, orders, buyers and AOV over all history."""
     per_order = fact.groupBy(month_start("date").alias("month"), "customer_id", "order_id").agg(
@@ -648,7 +677,7 @@ def category_cross_sell(fact: DataFrame) -> DataFrame:
     Purchases are first reduced to each customer's first day per category, so
     a customer's pairs are bounded by the number of categories.
     """
-    category = F.lower(F.trim("category"))
+    category = F.lower(outer_trimmed("category"))
     first = (
         fact.select("customer_id", category.alias("category"), "date")
         .where(F.col("category") != "")

@@ -19,7 +19,7 @@ from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.marts import FACT_COLUMNS, order_line_fact
 from cartwheel.operators.segments import classify_customers, customer_segments, order_segments
 from cartwheel.sources.schemas import SCHEMAS
-from cartwheel.sources.versions import read_stored
+from cartwheel.sources.published import read_stored
 from cartwheel.streaming.tables import append_new, bucket_of, upsert
 
 FACT_KEYS = ["order_id", "order_line_id", "product_id"]

@@ -2,22 +2,30 @@
 
 Each ``run_*`` takes a SparkSession and the directory holding the raw
 tables, replaces its mart table and returns the table read back.
-:func:`build_reporting_marts` refreshes all six from one snapshot, writing
-the order segments first and reading them back for the two marts that use
-them.
+:func:`build_reporting_marts` refreshes all six from one snapshot, and
+:func:`refresh_clean_warehouse` does so from cleaned tables and checks the
+marts before it publishes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import marts
 from cartwheel.operators.cleaning import clean_orders
+from cartwheel.operators.reports import zero_money
 from cartwheel.operators.segments import customer_segments, order_segments
-from cartwheel.sources.sinks import checkpoint_root, output_path, write_named, write_table
+from cartwheel.plans.quality import clean_raw_tables
+from cartwheel.sources.published import publish_together, read_stored
+from cartwheel.sources.schemas import TOTAL
+from cartwheel.sources.sinks import checkpoint_root, output_path, write_named
 from cartwheel.sources.tables import ShopTables
 
 AS_OF = "2025-09-30"
@@ -56,13 +64,15 @@ def campaign_performance_daily_of(t: ShopTables, segments: DataFrame | None = No
     )
 
 
-def run_order_segments(spark: SparkSession, source: str) -> DataFrame:
-    return write_named(segments_of(ShopTables(spark, source)), "order_segments", sort=marts.date_order_sort())
+def run_order_segments(spark: SparkSession, source: str, engage_days: int = 90) -> DataFrame:
+    return write_named(segments_of(ShopTables(spark, source), engage_days), "order_segments", sort=marts.date_order_sort())
 
 
-def run_customer_segments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def run_customer_segments(
+    spark: SparkSession, source: str, as_of=AS_OF, hot_days: int = 60, engage_days: int = 180
+) -> DataFrame:
     t = ShopTables(spark, source)
-    out = customer_segments(t.shop_customers, clean_orders(t.shop_orders), as_of)
+    out = customer_segments(t.shop_customers, clean_orders(t.shop_orders), as_of, hot_days, engage_days)
     return write_named(out, "customer_segments")
 
 
@@ -99,60 +109,120 @@ def run_campaign_performance_daily(spark: SparkSession, source: str) -> DataFram
     )
 
 
-MART_ORDER = (
-    "order_segments",
-    "customer_segments",
-    "campaign_orders",
-    "order_line_fact",
-    "campaign_daily_summary",
-    "campaign_performance_daily",
-)
+MART_KEYS = {
+    "order_segments": ["order_id"],
+    "customer_segments": ["customer_id"],
+    "campaign_orders": ["order_id"],
+    "order_line_fact": ["order_id", "order_line_id", "product_id"],
+    "campaign_daily_summary": ["date", "campaign_id"],
+    "campaign_performance_daily": ["date", "campaign_id"],
+}
+MART_ORDER = tuple(MART_KEYS)
+MART_REVENUE = {
+    "campaign_orders": "revenue",
+    "order_line_fact": "line_revenue",
+    "campaign_daily_summary": "revenue",
+    "campaign_performance_daily": "revenue",
+}
+
+
+@dataclass(frozen=True)
+class SegmentDays:
+    """Days that bound the segments: of orders, then the hot and the engaged ones of customers."""
+
+    order_engage: int = 90
+    customer_hot: int = 60
+    customer_engage: int = 180
+
+
+def write_marts(
+    tables: Mapping[str, DataFrame], orders: DataFrame, output: str, as_of: str | dt.date, days: SegmentDays
+) -> tuple[str, dict[str, DataFrame]]:
+    """Writes a new build of the six marts beside the published one, in dependency order.
+
+    ``orders`` are clean. The order segments are written first and read back by the
+    line fact and the performance mart, so both see the segments of this build.
+    """
+    spark, build, written = orders.sparkSession, uuid.uuid4().hex, {}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        folder = f"{output.rstrip('/')}/{name}/build={build}"
+        rows.write.parquet(folder)
+        written[name] = spark.read.parquet(folder)
+        return written[name]
+
+    spend, sessions, lines, campaigns = (tables[t] for t in ("campaign_spend", "web_sessions", "order_lines", "shop_campaigns"))
+    seg = write("order_segments", order_segments(orders, days.order_engage).orderBy(*marts.date_order_sort()))
+    write("customer_segments", customer_segments(tables["shop_customers"], orders, as_of, days.customer_hot, days.customer_engage))
+    write("campaign_orders", marts.campaign_orders(orders))
+    fact = marts.order_line_fact(lines, orders, seg, tables["shop_products"])
+    write("order_line_fact", fact.orderBy(*marts.date_order_sort()))
+    write("campaign_daily_summary", marts.campaign_daily_summary(spend, sessions, orders, campaigns))
+    performance = marts.campaign_performance_daily(spend, sessions, orders, lines, seg, campaigns)
+    write("campaign_performance_daily", performance.orderBy(*marts.performance_sort()))
+    return build, written
+
+
+def summarize_marts(written: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and revenue of each mart; segments have no revenue."""
+    none = F.lit(None).cast(TOTAL)
+    sums = [
+        rows.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            (zero_money(F.sum(MART_REVENUE[name])) if name in MART_REVENUE else none).alias("revenue"),
+        ).select(F.lit(name).alias("mart"), "row_count", "revenue")
+        for name, rows in written.items()
+    ]
+    return reduce(DataFrame.unionByName, sums)
 
 
 def build_reporting_marts(
-    spark: SparkSession, source: str, output: str, as_of: str | dt.date = AS_OF
+    spark: SparkSession, source: str, output: str, as_of: str | dt.date = AS_OF, days: SegmentDays = SegmentDays()
 ) -> DataFrame:
-    """Full refresh of all six marts under ``output``, in dependency order.
+    """Full refresh of all six marts under ``output``, published together.
 
-    The order segments are written first and read back by the line fact and
-    the performance mart, so both see the segments of this run. Each mart is
-    replaced in full by an overwrite; a rerun after a stop rebuilds every
-    mart from the same inputs, so no mart mixes old and new rows.
-    Returns (mart, row_count) per mart, counted on the written tables.
+    A run that stops leaves the published marts as they were, and a rerun builds
+    all of them anew from the same inputs, so old and new rows never mix. Read them
+    with ``read_stored``. Returns (mart, row_count), counted on the written tables.
     """
     t = ShopTables(spark, source)
-    orders = cleaned_orders(t)
+    build, written = write_marts(t.all(), cleaned_orders(t), output, as_of, days)
+    publish_together(spark, output, build, written)
+    return summarize_marts(written).drop("revenue")
+
+
+def check_mart_keys(written: Mapping[str, DataFrame]) -> None:
+    """Fails if a mart has two rows with the same key."""
+    repeated = [n for n, rows in written.items() if not rows.groupBy(*MART_KEYS[n]).count().where("count > 1").isEmpty()]
+    if repeated:
+        raise ValueError(f"not published, as keys repeat in {', '.join(repeated)}")
+
+
+def refresh_clean_warehouse(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: str | dt.date = AS_OF,
+    days: SegmentDays = SegmentDays(),
+    aliases: DataFrame | None = None,
+) -> DataFrame:
+    """Nightly run: cleans the raw tables, builds the six marts from them, checks them and publishes them together.
+
+    Cleaned tables and quarantined orders go to ``output/clean``, the marts to
+    ``output/marts``. If a mart's key isn't unique, the run fails and the marts
+    published before stay. Returns (mart, row_count, revenue) of the new ones.
+    """
     root = output.rstrip("/")
-    written: dict[str, DataFrame] = {}
-    written["order_segments"] = write_table(
-        order_segments(orders), f"{root}/order_segments", sort=marts.date_order_sort()
-    )
-    seg = written["order_segments"]
-    builds = {
-        "customer_segments": lambda: customer_segments(t.shop_customers, orders, as_of),
-        "campaign_orders": lambda: marts.campaign_orders(orders),
-        "order_line_fact": lambda: marts.order_line_fact(t.order_lines, orders, seg, t.shop_products),
-        "campaign_daily_summary": lambda: marts.campaign_daily_summary(
-            t.campaign_spend, t.web_sessions, orders, t.shop_campaigns
-        ),
-        "campaign_performance_daily": lambda: marts.campaign_performance_daily(
-            t.campaign_spend, t.web_sessions, orders, t.order_lines, seg, t.shop_campaigns
-        ),
-    }
-    for name in MART_ORDER[1:]:
-        sort = {
-            "order_line_fact": marts.date_order_sort(),
-            "campaign_performance_daily": marts.performance_sort(),
-        }.get(name)
-        written[name] = write_table(builds[name](), f"{root}/{name}", sort=sort)
-    counts = [
-        written[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("mart"), "row_count")
-        for n in MART_ORDER
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    clean_raw_tables(spark, source, f"{root}/clean", aliases)
+    cleaned = {name: read_stored(spark, f"{root}/clean/{name}") for name in ("shop_orders", "web_sessions", "order_lines")}
+    build, written = write_marts(ShopTables(spark, source).all() | cleaned, cleaned["shop_orders"], f"{root}/marts", as_of, days)
+    check_mart_keys(written)
+    publish_together(spark, f"{root}/marts", build, written)
+    return summarize_marts(written)
+
+
+def run_refresh_clean_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    return refresh_clean_warehouse(spark, source, output_path(spark, "warehouse"))
 
 
 def run_build_reporting_marts(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, quality
+from cartwheel.operators.aliases import place_aliases
 from cartwheel.operators.spend import reconcile_unassigned_spend
 from cartwheel.sources.schemas import PRIMARY_KEYS, RAW_TABLES
 from cartwheel.sources.sinks import output_path, write_named, write_table
@@ -78,6 +79,11 @@ def run_normalize_locations(spark: SparkSession, source: str, aliases: DataFrame
     return write_named(out, "order_places")
 
 
+def run_place_aliases(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the aliases as a table that ``run_normalize_locations`` takes."""
+    return write_named(place_aliases(cleaning.normalize_locations(ShopTables(spark, source).shop_orders)), "place_aliases")
+
+
 def run_bucket_untagged_sessions(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.bucket_untagged_sessions(ShopTables(spark, source).web_sessions)
 
@@ -211,17 +217,18 @@ def run_load_raw_tables(spark: SparkSession, source: str) -> DataFrame:
     return load_raw_tables(spark, source, output_path(spark, "raw"))
 
 
-def load_csv_extracts(spark: SparkSession, csv_root: str, output: str) -> DataFrame:
+def load_csv_extracts(spark: SparkSession, csv_root: str, output: str, multi_line: bool = True) -> DataFrame:
     """Load the eight raw tables from CSV extracts under ``csv_root`` (one
     folder or file per table, named after it) into typed Parquet tables
     under ``output``, replacing them. Returns (table_name, rows_loaded)
-    counted on the written tables."""
+    counted on the written tables. Where no field holds a line break, set
+    ``multi_line`` to False, and many tasks share the reading of a large file."""
     from cartwheel.sources.csv_load import read_csv_table
 
     root = output.rstrip("/")
     counts = []
     for name in RAW_TABLES:
-        loaded = write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", name), f"{root}/{name}")
+        loaded = write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", name, multi_line), f"{root}/{name}")
         counts.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(name).alias("table_name"), "rows_loaded"))
     out = counts[0]
     for c in counts[1:]:

@@ -7,19 +7,26 @@ parameters are the reporting date 2025-09-30 and the marts' thresholds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import marketing as mk
+from cartwheel.operators import products as pd
 from cartwheel.operators import reports as rp
 from cartwheel.operators.cleaning import clean_orders
+from cartwheel.operators.journeys import channel_removal_effects, conversion_paths
 from cartwheel.operators.marts import campaign_orders, order_line_fact
+from cartwheel.operators.refunds import refunded_orders, unmatched_refunds
 from cartwheel.operators.segments import customer_segments, order_segments
+from cartwheel.operators.shifts import sales_shift_alerts
 from cartwheel.plans.marts import (
     AS_OF,
     cleaned_orders,
     campaign_daily_summary_of,
     campaign_performance_daily_of,
 )
+from cartwheel.sources.sinks import write_named
 from cartwheel.sources.tables import ShopTables
 
 
@@ -175,10 +182,12 @@ def run_attribution_vs_order_tag(spark: SparkSession, source: str) -> DataFrame:
     return mk.attribution_vs_order_tag(clean_orders(t.shop_orders), _attributed(t))
 
 
-def run_winback_schedule(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def run_winback_schedule(
+    spark: SparkSession, source: str, as_of=AS_OF, offsets: Sequence[int] = (60, 90, 120, 150), engage_days: int = 180
+) -> DataFrame:
     t = ShopTables(spark, source)
-    segs = customer_segments(t.shop_customers, clean_orders(t.shop_orders), as_of)
-    return mk.winback_schedule(segs, as_of)
+    segs = customer_segments(t.shop_customers, clean_orders(t.shop_orders), as_of, engage_days=engage_days)
+    return mk.winback_schedule(segs, as_of, offsets)
 
 
 def run_new_customer_definitions(spark: SparkSession, source: str) -> DataFrame:
@@ -212,3 +221,49 @@ def run_state_profit_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataF
 def run_product_ytd(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     t = ShopTables(spark, source)
     return rp.product_ytd(_ytd_fact(t, as_of), t.shop_products, as_of)
+
+
+def run_refunded_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Writes refunds without a clean order to the table ``unmatched_refunds``."""
+    t = ShopTables(spark, source)
+    orders = cleaned_orders(t)
+    write_named(unmatched_refunds(t.order_refunds, orders), "unmatched_refunds")
+    return refunded_orders(t.order_refunds, orders)
+
+
+def run_reorder_curve(spark: SparkSession, source: str, as_of=AS_OF, exclude: DataFrame | None = None) -> DataFrame:
+    """``exclude`` holds the order_ids to leave out, such as refunded orders."""
+    return rp.reorder_curve(clean_orders(ShopTables(spark, source).shop_orders), as_of, exclude)
+
+
+def run_campaign_spend_pacing(spark: SparkSession, source: str, as_of=AS_OF, band: str = "0.1") -> DataFrame:
+    t = ShopTables(spark, source)
+    return mk.campaign_spend_pacing(t.shop_campaigns, t.campaign_budgets, t.campaign_spend, as_of, band)
+
+
+def run_conversion_paths(spark: SparkSession, source: str, window_days: int = 30) -> DataFrame:
+    t = ShopTables(spark, source)
+    return conversion_paths(cleaned_orders(t), t.web_sessions, window_days)
+
+
+def run_channel_removal_effects(spark: SparkSession, source: str, window_days: int = 30) -> DataFrame:
+    t = ShopTables(spark, source)
+    return channel_removal_effects(cleaned_orders(t), t.web_sessions, window_days)
+
+
+def run_product_affinity_pairs(spark: SparkSession, source: str) -> DataFrame:
+    return pd.product_affinity_pairs(_fact(ShopTables(spark, source)))
+
+
+def run_product_demand_forecast(spark: SparkSession, source: str, cutoff="2025-06-30") -> DataFrame:
+    return pd.product_demand_forecast(_fact(ShopTables(spark, source)), cutoff)
+
+
+def run_markdown_effect(spark: SparkSession, source: str, calendar: DataFrame | None = None) -> DataFrame:
+    """``calendar`` holds the markdowns (product_id, start_date); a stand-in takes its place when there is none."""
+    t = ShopTables(spark, source)
+    return pd.markdown_effect(_fact(t), t.shop_products, calendar if calendar is not None else pd.markdown_calendar(t.shop_products))
+
+
+def run_sales_shift_alerts(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    return sales_shift_alerts(_fact(ShopTables(spark, source)), as_of)

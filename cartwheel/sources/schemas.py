@@ -112,3 +112,15 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+
+# Tables that reports read beside the eight raw ones; the loads and checks leave them alone.
+SCHEMAS |= {
+    "campaign_budgets": _schema(("campaign_id", ID), ("daily_budget", MONEY)),
+    "order_refunds": _schema(
+        ("refund_id", ID),
+        ("order_id", ID),
+        ("refund_date", T.DateType()),
+        ("kind", T.StringType()),
+        ("amount", MONEY),
+    ),
+}

@@ -4,7 +4,7 @@ Output tables live under one root directory. It is read from the session:
 ``spark.cartwheel.tablesDir`` when set, otherwise a ``cartwheel`` folder in the
 session's warehouse directory (``spark.sql.warehouse.dir``), which a cluster
 points at shared storage. Every table is replaced as a whole: readers see the
-old one until the new one is complete (see :mod:`cartwheel.sources.versions`).
+old one until the new one is complete (see :mod:`cartwheel.sources.published`).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartwheel.sources.versions import VERSION, new_version, publish, published
+from cartwheel.sources.published import new_folder, publish
 
 TABLES_DIR_CONF = "spark.cartwheel.tablesDir"
 
@@ -57,14 +57,13 @@ def write_table(
 
     ``sort`` orders the whole table. Read it later with ``read_stored``.
     """
-    spark, version, before = df.sparkSession, new_version(), published(df.sparkSession, path)
+    spark, folder = df.sparkSession, new_folder(path)
     out = df.orderBy(*sort) if sort else df
     writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    folder = f"{path.rstrip('/')}/{VERSION}={version}"
     writer.parquet(folder)
-    publish(spark, path, {"whole": version}, before)
+    publish(spark, path, folder)
     return spark.read.parquet(folder)
 
 

@@ -29,7 +29,7 @@ class ShopTables:
     source: str
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
+        if name in SCHEMAS:
             self.__dict__[name] = read_table(self.spark, self.source, name)
             return self.__dict__[name]
         raise AttributeError(name)

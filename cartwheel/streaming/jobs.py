@@ -30,12 +30,13 @@ from cartwheel.operators.segments import order_segments
 from cartwheel.sources.sinks import checkpoint_root, tables_root
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import read_table
-from cartwheel.sources.versions import read_stored
+from cartwheel.sources.published import open_catalog, read_stored
 from cartwheel.streaming.tables import (
     FILES_PER_TRIGGER,
     PART,
     append_new,
     in_partitions_of,
+    month_of,
     stream_table,
     upsert,
 )
@@ -45,8 +46,8 @@ ORDER_KEYS = ("order_id", "customer_id", "order_date")
 
 def state_folder(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(tables folder, checkpoint folder) of one job over one input location."""
-    # progress and outputs are paired: a new tables root never resumes an old checkpoint
-    tag = hashlib.sha1(f"{source.rstrip('/')}|{tables_root(spark)}".encode()).hexdigest()[:12]
+    # progress and outputs are paired: a new tables root or catalog never resumes an old checkpoint
+    tag = hashlib.sha1(f"{source.rstrip('/')}|{tables_root(spark)}|{open_catalog(spark)}".encode()).hexdigest()[:12]
     return f"{tables_root(spark)}/streams/{job}/{tag}", f"{checkpoint_root(spark)}/streams/{job}/{tag}"
 
 
@@ -117,7 +118,7 @@ def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_t
         tagged = tagged.dropDuplicates(["session_id"])
         append_new(tagged, known_path, ["session_id"], "session_date")
         touched = tagged.select(F.col("session_date").alias("date"), "campaign_id").distinct()
-        months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
+        months = touched.select(month_of("date").alias(PART)).distinct()
         known = read_stored(spark, known_path).where(in_partitions_of(months))
         counts = (
             known.groupBy(F.col("session_date").alias("date"), "campaign_id")
@@ -146,7 +147,7 @@ def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int
         new = clean_batch(df).select("order_id", "customer_id", "order_date", "revenue")
         append_new(new, known_path, ["order_id"], "order_date")
         touched = new.select(F.col("order_date").alias("date")).distinct()
-        months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
+        months = touched.select(month_of("date").alias(PART)).distinct()
         known = read_stored(spark, known_path).where(in_partitions_of(months))
         per_customer = known.groupBy(F.col("order_date").alias("date"), "customer_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("r")
@@ -226,7 +227,7 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
         touched = df.where((F.col("kind") != "sessions") | F.col("campaign_id").isNotNull()).select(
             F.col("_date").alias("date"), "campaign_id"
         ).distinct()
-        months = touched.select(F.trunc("date", "month").alias(PART)).distinct()
+        months = touched.select(month_of("date").alias(PART)).distinct()
 
         def known(kind: str, date_col: str) -> DataFrame:
             k = read_stored(spark, paths[kind])

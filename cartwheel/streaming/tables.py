@@ -11,8 +11,8 @@ rows):
    tables, not incremented, and upserted into the output table by
    replacing only the month partitions that hold changed rows.
 
-Each step becomes visible at once when it is complete, so a stop in the middle
-of one leaves the tables as they were.
+An append that stops half-way is completed by the next run, which finds the rows
+that have arrived. An upsert changes nothing until its new files are complete.
 
 Both steps give the same tables when run twice, so the checkpoint's
 at-least-once batch replay yields exactly-once results.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import table_path
-from cartwheel.sources.versions import PART, read_stored, write_parts
+from cartwheel.sources.published import PART, append_parts, create_parts, new_folder, read_stored, switch_parts
 
 
 #: New files that one micro-batch takes at most, so that a backlog needs few batches.
@@ -49,9 +49,13 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger:
     )
 
 
+#: Partition of rows without a date.
+UNDATED = "1900-01-01"
+
+
 def month_of(date_col: str) -> Column:
     """Partition of a row: the month of a date that never changes for its key."""
-    return F.trunc(F.col(date_col), "month")
+    return F.coalesce(F.trunc(F.col(date_col), "month"), F.lit(UNDATED).cast("date"))
 
 
 def bucket_of(key: str, buckets: int = 64) -> Column:
@@ -59,19 +63,20 @@ def bucket_of(key: str, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def parts_of(rows: DataFrame) -> list:
+    """The partitions that rows are in: at most the calendar's months or the bucket count."""
+    return [r[0] for r in rows.select(PART).distinct().collect()]
+
+
 def in_partitions_of(rows: DataFrame) -> Column:
     """A filter that keeps only the partitions ``rows`` touch.
 
-    Partition values are months or hash buckets, so a batch touches at most
-    the calendar's months or the bucket count: a short list that comes to
-    the driver and returns as a literal ``IN`` on the partition column.
-    Spark prunes a stored table's scan to those folders at planning time,
-    which a join on the partition column does not guarantee (dynamic
-    pruning needs a selective filter on the other side). NULL partitions
-    never match, as in an equi-join.
+    The short list of partitions comes to the driver and returns as a literal
+    ``IN`` on the partition column. Spark prunes a stored table's scan to those
+    folders at planning time, which a join on the partition column does not
+    guarantee (dynamic pruning needs a selective filter on the other side).
     """
-    values = [r[0] for r in rows.select(PART).distinct().collect() if r[0] is not None]
-    return F.col(PART).isin(values)
+    return F.col(PART).isin(parts_of(rows))
 
 
 def with_part(df: DataFrame, part: str | Column) -> DataFrame:
@@ -101,16 +106,15 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Colu
     partitions present in the batch.
     """
     spark = rows.sparkSession
-    rows = with_part(rows, part)
-    known = read_stored(spark, path)
-    if known is None:
-        write_parts(rebalanced(rows), path, replace=False)
-        return
     # the rows feed both the partition list and the write; keep them
-    rows = rows.persist()
-    known = known.where(in_partitions_of(rows)).select(PART, *keys)
-    new = rows.join(known, [PART, *keys], "left_anti")
-    write_parts(rebalanced(new), path, replace=False)
+    rows = with_part(rows, part).persist()
+    parts, known = parts_of(rows), read_stored(spark, path)
+    if known is None:
+        create_parts(rows, path)
+        new = rows
+    else:
+        new = rows.join(known.where(F.col(PART).isin(parts)).select(PART, *keys), [PART, *keys], "left_anti")
+    append_parts(rebalanced(new), path, parts)
     rows.unpersist()
 
 
@@ -122,28 +126,28 @@ def upsert(
     ``part`` gives each row its partition as in :func:`append_new`. Only
     rows that are new or differ in ``compare`` columns (all non-key columns
     by default) count as changes; the partitions holding a change are
-    written anew, and the new ones are published together. Rows of other
+    written anew, and each then takes its old one's place at once. Rows of other
     keys in them are never at risk.
     """
-    spark = rows.sparkSession
-    rows = with_part(rows, part)
+    spark, folder = rows.sparkSession, new_folder(path)
+    # the rows feed both the partition filter and the comparison; keep them
+    rows = with_part(rows, part).persist()
     stored = read_stored(spark, path)
     if stored is None:
-        write_parts(rebalanced(rows), path, replace=True)
-        return
-    # the rows feed both the partition filter and the comparison; keep them
-    rows = rows.persist()
+        create_parts(rows, path)
+        stored = read_stored(spark, path)
     value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
     # a key never changes partition, so only the batch's partitions are read
     old = stored.where(in_partitions_of(rows)).select(*keys, *value_cols, F.col(PART).alias("_old_part"))
     j = rows.join(old, null_safe_on(rows, old, keys) & (rows[PART] == old["_old_part"]), "left")
     same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in value_cols], F.lit(True))
-    changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"])
-    changed = changed.persist()
-    # a NULL partition matches no list, but its stored rows must be carried over too
-    undated = F.lit(not changed.where(F.col(PART).isNull()).isEmpty())
-    rewritten = stored.where(in_partitions_of(changed) | (F.col(PART).isNull() & undated))
-    kept = rewritten.join(changed.select(*keys), null_safe_on(rewritten, changed, keys), "left_anti")
-    write_parts(rebalanced(kept.select(*rows.columns).unionByName(changed)), path, replace=True)
+    changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"]).persist()
+    parts = parts_of(changed)
+    if parts:
+        rewritten = stored.where(F.col(PART).isin(parts)).select(*rows.columns)
+        kept = rewritten.join(changed.select(*keys), null_safe_on(rewritten, changed, keys), "left_anti")
+        rebalanced(kept.unionByName(changed)).write.partitionBy(PART).parquet(folder)
     changed.unpersist()
     rows.unpersist()
+    if parts:
+        switch_parts(spark, path, folder, parts)

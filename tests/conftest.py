@@ -16,7 +16,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from cartwheel.sources.schemas import RAW_TABLES
+from cartwheel.sources.schemas import SCHEMAS
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "cartwheel"
 
@@ -57,7 +57,7 @@ def sf0001() -> str:
 
 def duck(source: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}/{name}.parquet')")
     return con
 

@@ -11,7 +11,7 @@ from cartwheel.plans import marts as pm
 from cartwheel.plans import quality as pq
 from cartwheel.sources.schemas import RAW_TABLES, SCHEMAS
 from cartwheel.sources.sinks import output_path
-from cartwheel.sources.versions import read_stored
+from cartwheel.sources.published import read_stored
 from cartwheel.sources.tables import ShopTables, read_table
 from tests.conftest import rows_of_spark
 

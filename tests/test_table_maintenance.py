@@ -9,9 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.sources import versions
 from cartwheel.sources.sinks import write_table
-from cartwheel.sources.versions import read_stored
+from cartwheel.sources.published import publish_together, read_stored
+from cartwheel.streaming import tables
 from cartwheel.streaming.tables import PART, append_new, in_partitions_of, upsert, with_part
 
 SCHEMA = "k long, d date, v long"
@@ -48,7 +48,7 @@ def test_upsert_and_append_match_recomputation(spark):
     base = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=k * 7), k) for k in range(60)]
     upsert(spark.createDataFrame(base, SCHEMA), path, ["k"], "d")
     # a changed row, an unchanged row, a new row in a new month and a row
-    # without a date (its partition is NULL, so it is always new)
+    # without a date (it has a partition of its own)
     batch = [
         (3, base[3][1], 100),
         (4, base[4][1], 4),
@@ -84,7 +84,8 @@ def test_a_stop_before_publishing_changes_nothing_and_a_rerun_completes(spark, m
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(versions, "publish", stop)
+        m.setattr(tables, "switch_parts", stop)
+        m.setattr(tables, "append_parts", stop)
         for write in (lambda: upsert(batch, path, ["k"], "d"), lambda: append_new(batch, path, ["k"], "d")):
             with pytest.raises(KeyboardInterrupt):
                 write()
@@ -93,7 +94,16 @@ def test_a_stop_before_publishing_changes_nothing_and_a_rerun_completes(spark, m
     upsert(batch, path, ["k"], "d")
     want = {r[0]: r for r in base} | {3: (3, base[3][1], 100), 50: (50, dt.date(2024, 1, 9), 50)}
     assert stored_rows(spark, path) == sorted(want.values())
-    assert earlier.count() == 20  # a frame read before the change still has its files
+    assert earlier.count() == 21  # a frame made before the change can still be read
+
+
+def test_an_append_that_stopped_half_way_is_completed(spark):
+    path = tempfile.mkdtemp(prefix="append-") + "/t"
+    rows = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=k * 7), k) for k in range(40)]
+    append_new(spark.createDataFrame(rows[:7], SCHEMA), path, ["k"], "d")
+    for _ in range(2):
+        append_new(spark.createDataFrame(rows, SCHEMA), path, ["k"], "d")
+        assert stored_rows(spark, path) == rows
 
 
 def test_replacing_a_table_keeps_the_old_one_until_the_new_one_is_complete(spark):
@@ -106,10 +116,15 @@ def test_replacing_a_table_keeps_the_old_one_until_the_new_one_is_complete(spark
     assert read_stored(spark, path).count() == 3 and old.count() == 10
 
 
-def test_a_second_writer_is_refused(spark):
-    path = tempfile.mkdtemp(prefix="replace-") + "/t"
-    write_table(spark.range(1), path)
-    before = versions.published(spark, path)
-    write_table(spark.range(2), path)
-    with pytest.raises(RuntimeError, match="another writer"):
-        versions.publish(spark, path, {"whole": "v0"}, before)
+def test_tables_are_published_together(spark):
+    path = tempfile.mkdtemp(prefix="set-") + "/set"
+    for build, n in (("first", 3), ("second", 5)):
+        made = {t: spark.range(n).withColumn("t", F.lit(t)) for t in ("a", "b")}
+        for t, rows in made.items():
+            rows.write.parquet(f"{path}/{t}/build={build}")
+        if build == "second":
+            assert {read_stored(spark, f"{path}/{t}").count() for t in made} == {3}
+        publish_together(spark, path, build, made)
+        assert {read_stored(spark, f"{path}/{t}").count() for t in made} == {n}
+    filters = scan_filters(read_stored(spark, f"{path}/a"))
+    assert filters and all("second" in f for f in filters), filters
