@@ -62,8 +62,8 @@ CHAT = ChatTemplate()
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> DataFrame:
     """One row per conversation: conv_id, n_turns, valid, segments and formatted.
 
-    `turns` has conv_id, turn, role and text. Segments are (text, loss) in order;
-    formatted is their text end to end. `valid` says whether the roles take a path
+    `turns` has conv_id, turn, role and text. The template's machine reads them one
+    by one and emits segments (text, loss); formatted is their text end to end. `valid` says whether the roles take a path
     of the template to one of its final states; other conversations are formatted
     just the same. Null texts and roles count as empty. Rows with equal turn
     numbers are ordered by role and text, repeated rows stay, and rows without a
@@ -73,11 +73,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> Dat
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("turns"))
 
-    def step(state: Column, turn: Column) -> Column:
+    def follow(state: Column, role: Column) -> Column:
         after = F.lit(FAILED)
         for origin, roles in template.steps.items():
-            for role, target in roles.items():
-                after = F.when((state == origin) & (turn.role == role), F.lit(target)).otherwise(after)
+            for name, target in roles.items():
+                after = F.when((state == origin) & (role == name), F.lit(target)).otherwise(after)
         return after
 
     def segment(text: Column, loss: Column) -> Column:
@@ -88,12 +88,17 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> Dat
         learned = turn.role.isin(*template.learned)
         return F.array(segment(opened, F.lit(False)), segment(template.escape(turn.text), learned), segment(F.lit(template.end), F.lit(False)))
 
-    return grouped.select(
+    def step(machine: Column, turn: Column) -> Column:
+        return F.struct(follow(machine.state, turn.role).alias("state"), F.concat(machine.segments, write(turn)).alias("segments"))
+
+    start = F.struct(F.lit(template.start).alias("state"), F.expr("cast(array() as array<struct<text:string,loss:boolean>>)").alias("segments"))
+    return grouped.withColumn("machine", F.aggregate("turns", start, step)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.aggregate("turns", F.lit(template.start), step).isin(*template.final).alias("valid"),
-        F.flatten(F.transform("turns", write)).alias("segments"),
-    ).withColumn("formatted", F.array_join(F.transform("segments", lambda x: x.text), ""))
+        F.col("machine.state").isin(*template.final).alias("valid"),
+        F.col("machine.segments").alias("segments"),
+        F.array_join("machine.segments.text", "").alias("formatted"),
+    )
 
 
 def read_turns(formatted: Column, template: ChatTemplate = CHAT) -> Column:
@@ -113,13 +118,14 @@ def digest_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> Dat
     """Digests of the turns and of the learned text, as read back from formatted conversations.
 
     turns_sha256 covers role, line break, text and line break of each turn;
-    loss_sha256 and loss_chars cover the text under the loss mask.
+    loss_sha256 and loss_chars cover the text under the loss mask; valid is as in
+    `format_conversations`.
     """
     learned = F.array_join(F.transform(F.filter("segments", lambda x: x.loss), lambda x: template.unescape(x.text)), "")
     read = F.transform("turns", lambda x: F.concat(x.role, F.lit("\n"), x.text, F.lit("\n")))
     formatted = format_conversations(turns, template).withColumn("turns", read_turns(F.col("formatted"), template))
     back = formatted.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(read, "").alias("turns"), learned.alias("learned"), F.length("formatted").cast("long").alias("formatted_chars")
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(read, "").alias("turns"), learned.alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"), "valid"
     )
     return back.select(
         "conv_id",
@@ -128,4 +134,5 @@ def digest_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> Dat
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
+        "valid",
     )

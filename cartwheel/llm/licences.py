@@ -19,7 +19,7 @@ class Phrase(NamedTuple):
 
 
 class Licence(NamedTuple):
-    """A licence's typical sentence, and the phrase that must stand in a text for it to count."""
+    """A passage of a licence, and the phrase that must stand in a text for it to count."""
 
     label: str
     sentence: str
@@ -28,15 +28,34 @@ class Licence(NamedTuple):
 
 PHRASES = (Phrase("mit license", "mit"), Phrase("apache license", "apache"), Phrase("general public license", "gpl"))
 
+#: Passages by which licences are known: those that files quote, and others from their texts.
 LICENCES = (
     Licence("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
+    Licence("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "substantial portions of the software"),
+    Licence("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability", "warranty of any kind express or implied"),
     Licence("mit", "released under the mit license", "mit license"),
     Licence("apache", "licensed under the apache license version 2 0", "apache license"),
+    Licence("apache", "you may not use this file except in compliance with the license", "except in compliance with the license"),
+    Licence("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license", "contributor hereby grants to you"),
+    Licence("apache", "distributed on an as is basis without warranties or conditions of any kind either express or implied", "without warranties or conditions of any kind"),
     Licence("gpl", "licensed under the gnu general public license version 3", "general public license"),
+    Licence("gpl", "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty", "in the hope that it will be useful"),
+    Licence("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    Licence("gpl", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed", "verbatim copies of this license document"),
     Licence("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    Licence("agpl", "under the terms of the gnu affero general public license", "affero general public license"),
     Licence("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    Licence("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", "redistributions of source code must retain"),
+    Licence("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "may be used to endorse or promote products"),
     Licence("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     Licence("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
+    Licence("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    Licence("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Licence("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary", "compile sell or distribute this software"),
+    Licence("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "altered source versions"),
+    Licence("boost", "boost software license version 1 0", "boost software license"),
+    Licence("artistic", "under the terms of the artistic license 2 0", "artistic license"),
+    Licence("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights", "waived all copyright and related or neighboring rights"),
     Licence("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     Licence("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Licence("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
@@ -105,12 +124,12 @@ def find_licences(
         for w, i in places:
             postings.setdefault(w, []).append((k, i, rarity[w] / weight))
 
+    entry = "array<struct<licence:int,place:int,weight:double>>"
+    index = F.create_map(*(F.lit(x) if i % 2 == 0 else x for w, entries in postings.items() for i, x in enumerate((w, F.array(*(F.struct(*map(F.lit, e)) for e in entries)).cast(entry)))))
+
     def votes(word: Column, i: Column) -> Column:
-        out = F.lit(None)
-        for w, entries in postings.items():
-            cast = [F.struct(F.lit(k).alias("licence"), (i - p).alias("start"), F.lit(x).alias("weight")) for k, p, x in entries]
-            out = F.when(word == w, F.array(*cast)).otherwise(out)
-        return out
+        cast = F.transform(index[word], lambda e: F.struct(e.licence.alias("licence"), (i - e.place).alias("start"), e.weight.alias("weight")))
+        return F.when(word.isin(*postings), cast)  # a set tells most words apart before the index is looked up
 
     def count(state: Column, vote: Column) -> Column:
         same = (state.licence == vote.licence) & (state.start == vote.start)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -19,6 +19,8 @@ from cartwheel.sources.sinks import checkpoint_root
 #: Lines in a shard of the index, and the size up to which the whole index is sent to every executor.
 SHARD_LINES = 200_000
 MAX_INDEX_BYTES = 64 << 20
+#: Shared lines that look up one shard in one task, where the index is larger.
+PROBED_LINES = 1_000_000
 _SEED = 0x9E3779B97F4A7C15
 NO_ID = np.iinfo(np.int64).min
 
@@ -112,18 +114,24 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
 
 
 def line_holders(docs: DataFrame, min_chars: int) -> DataFrame:
-    """A row (h1, h2, doc_id) for each row of docs and each different long line in it."""
-    schema = StructType([StructField(c, LongType()) for c in ("h1", "h2", "doc_id")])
+    """A row (h1, h2, doc_id, text_hash) for each row of docs and each different long line in it."""
+    schema = StructType([StructField(c, LongType()) for c in ("h1", "h2", "doc_id", "text_hash")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 keys = [np.unique(line_keys(t or b"", min_chars)[2], axis=0) for t in as_bytes(part.column("text"))]
                 both = np.concatenate(keys).view(np.int64)
-                owner = part.column("doc_id").take(pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys])))
-                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), owner], ["h1", "h2", "doc_id"])
+                owner = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+                owners = [part.column(c).take(owner) for c in ("doc_id", "text_hash")]
+                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), *owners], schema.names)
 
-    return docs.select("text", F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(run, schema)
+    return docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash")).mapInArrow(run, schema)
+
+
+def text_hash() -> Column:
+    """Tells rows with the same doc_id apart, or without one."""
+    return F.xxhash64("text")
 
 
 def build_index(lines: DataFrame, shards: int) -> DataFrame:
@@ -139,6 +147,27 @@ def build_index(lines: DataFrame, shards: int) -> DataFrame:
     return lines.groupBy("shard").applyInPandas(build, schema)
 
 
+def find_lost_lines(holders: DataFrame, lines: DataFrame, shards: int) -> DataFrame:
+    """Those of the holders' lines that the index takes from them, found in tasks that have one shard each.
+
+    A shard that very many rows look up, as they do for a very frequent line, goes to several tasks.
+    """
+    shard = F.pmod("h1", F.lit(shards)).alias("shard")
+    parts = lines.groupBy(shard).agg((1 + F.floor(F.sum("n_docs") / PROBED_LINES)).alias("parts"))
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    index = build_index(lines, shards).join(parts, "shard").select("shard", numbers, "content")
+    dealt = holders.select("*", shard).join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), "parts"))
+    names = ["h1", "h2", "doc_id", "text_hash"]
+
+    def probe(asked: pa.Table, index: pa.Table) -> pa.Table:
+        h1, h2 = (asked[c].to_numpy().view(np.uint64) for c in ("h1", "h2"))
+        known, keeper = Shard.from_bytes(index["content"][0].as_py()).keepers(mix(h1) ^ h2, h2)
+        return asked.select(names).filter(pa.array(known & (keeper != asked["doc_id"].fill_null(NO_ID).to_numpy())))
+
+    both = dealt.groupBy("shard", "part").cogroup(index.groupBy("shard", "part"))
+    return both.applyInArrow(lambda asked, index: probe(asked, index) if len(asked) else asked.select(names), ", ".join(f"{c} long" for c in names))
+
+
 def drop_shared_lines(
     docs: DataFrame,
     *,
@@ -156,8 +185,9 @@ def drop_shared_lines(
     their own even if their doc_id is null or repeated; where no holder has an
     id, all keep the line. Earlier columns n_lines, n_dropped and gone are left out.
 
-    Executors probe the index in memory while they read the documents. Should it
-    be larger than max_index_bytes, a join with it finds each document's lines.
+    Documents probe the index for their lines. Up to max_index_bytes, executors hold
+    all of it while they read the documents. A larger one stays a table of shards,
+    and the hashes of the lines go to the shards.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -166,13 +196,14 @@ def drop_shared_lines(
     lines = holders.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
     lines = lines.filter(F.col("n_docs") >= min_docs).checkpoint()
     n = lines.count()
+    shards = max(1, -(-n // shard_lines))
     schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     if n * 32 > max_index_bytes:
-        lost = holders.join(lines, ["h1", "h2"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        lost = lost.groupBy(F.col("doc_id").alias("loser")).agg(F.collect_set(F.struct("h1", "h2")).alias("gone"))
-        joined = docs.join(lost, F.col("doc_id").cast("long").eqNullSafe(F.col("loser")), "left").drop("loser")
+        lost = find_lost_lines(holders, lines, shards).groupBy(F.col("doc_id").alias("_loser"), F.col("text_hash").alias("_hash"))
+        lost = lost.agg(F.collect_set(F.struct("h1", "h2")).alias("gone"))
+        same = F.col("doc_id").cast("long").eqNullSafe(F.col("_loser")) & (text_hash() == F.col("_hash"))
+        joined = docs.join(lost, same, "left").drop("_loser", "_hash")
         return joined.mapInArrow(_rewriter(_listed, min_chars), schema)
-    shards = max(1, -(-n // shard_lines))
     index = spark.sparkContext.broadcast({r.shard: bytes(r.content) for r in build_index(lines, shards).collect()})
 
     def probe(part: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:

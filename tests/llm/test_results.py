@@ -13,8 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cartwheel.llm import queries
-from cartwheel.llm.chat import format_conversations, read_turns
+from cartwheel.llm import line_dedup, queries
+from cartwheel.llm.chat import digest_conversations, format_conversations, read_turns
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.html_text import LAYOUTS, fit_pages, main_texts, parse, relayout, teach
@@ -60,13 +60,14 @@ def test_repetition_counts(docs, texts):
 
 
 @pytest.mark.parametrize("most", [1 << 20, 0])
-def test_shared_lines_are_dropped_but_for_the_last_holder(docs, texts, most):
+def test_shared_lines_are_dropped_but_for_the_last_holder(docs, texts, most, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PROBED_LINES", 100)
     holders, keys = defaultdict(set), {}
     for i, text in enumerate(texts):
         keys[i] = [x.encode().strip().lower().decode() for x in text.split("\n")]
         for k in keys[i]:
             holders[k].add(i)
-    for r in drop_shared_lines(docs, max_index_bytes=most).collect():
+    for r in drop_shared_lines(docs, max_index_bytes=most, shard_lines=7).collect():
         out = [len(k) >= 40 and len(holders[k]) >= 5 and max(holders[k]) != r.doc_id for k in keys[r.doc_id]]
         assert r.text == "\n".join(x for x, gone in zip(texts[r.doc_id].split("\n"), out) if not gone)
         assert (r.n_lines, r.n_dropped) == (len(out), sum(out))
@@ -163,6 +164,34 @@ def test_licences(spark):
     assert got[4].n_base == 0 and got[4].first_word is None and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_other_parts_of_licences_are_found(spark):
+    quoted = {
+        "mit": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY",
+        "apache": "Each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
+        "gpl": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty",
+        "bsd": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "": "The program is useful, and the contributors hope that the warranty of the software will be distributed to the public without any terms.",
+    }
+    rows = [(i, f"some words before. {text} And some after.") for i, text in enumerate(quoted.values())]
+    got = {r.doc_id: r.labels for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(rows))] == list(quoted)
+
+
+def test_places_of_phrases_equal_brute_force(spark):
+    rng = random.Random(6)
+    words = ["MIT", "license", "Apache", "general", "public", "é", "x"]
+    rows = [(i, rng.choice([" ", "-", "\n"]).join(rng.choices(words, k=rng.randint(0, 25)))) for i in range(300)]
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        said = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", rows[r.doc_id][1].lower())
+        at = [(i, label) for i in range(len(said)) for p, label in phrases.items() if said[i : i + len(p.split())] == p.split()]
+        places = [i for i, _ in at]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(said), len(at), min(places, default=None), max(places, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in at}))
+
+
 def test_conversations_are_read_back(spark):
     # Made up for the test: texts that look like the template's marks.
     rng = random.Random(3)
@@ -183,6 +212,22 @@ def test_turn_order(spark):
     assert {r.conv_id for r in got.collect() if r.valid} == {1, 2}
 
 
+def test_digests_cover_the_turns_and_the_learned_text(spark):
+    # Made up for the test.
+    said = {1: [("user", "<|a|>"), ("assistant", "b\\"), ("user", "c"), ("assistant", "<|>é")], 2: [("assistant", "first"), ("system", "x")], 3: [("user", "")]}
+    rows = [(c, i, *turn) for c, turns in said.items() for i, turn in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digests = digest_conversations(turns)
+    for r in digests.collect():
+        learned = "".join(t for role, t in said[r.conv_id] if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(said[r.conv_id]), sha("".join(f"{a}\n{b}\n" for a, b in said[r.conv_id])))
+        assert (r.loss_chars, r.loss_sha256, r.valid) == (len(learned), sha(learned), r.conv_id != 2)
+    assert "answered" in digests._jdf.queryExecution().optimizedPlan().toString()
+    for r in format_conversations(turns).collect():
+        assert [s.loss for s in r.segments] == [k == 1 and role == "assistant" for role, _ in said[r.conv_id] for k in range(3)]
+
+
 def test_splits_follow_their_chances():
     vocabulary, n = Vocabulary.load(default_model_file()), 20_000
     sampler = Sampler(pa.array(["hello"] * n), mix(np.arange(n, dtype=np.uint64)), vocabulary, 2)
