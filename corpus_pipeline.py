@@ -1,11 +1,15 @@
 """From raw documents to tokenised training texts, in five stages.
 
-Each stage reads what the one before it has written, so a stopped run can go on
-from the last complete stage's table.
+Each stage reads what the one before it has written. A run that is given a folder
+keeps the stages' tables there, and the next run with this folder goes on after the
+last complete one.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +57,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source: str) -> DataFrame:
-    """Applies the stages to the documents of a source folder, each written to the shared checkpoint folder and read again."""
+def finished(spark: SparkSession, mark: str) -> str | None:
+    """The folder of a complete stage's table, or None."""
+    try:
+        return spark.read.schema("folder string").parquet(mark).first()[0]
+    except (AnalysisException, TypeError):  # no mark yet, or one without a row
+        return None
+
+
+def run(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Applies the stages to the documents of a source folder, each written and read again.
+
+    Without a folder to go on in, the tables go to a new one in the shared checkpoint folder.
+    """
     docs = read(spark, source, "documents")
-    folder = f"{checkpoint_root(spark)}/corpus-{spark.sql('select uuid()').first()[0]}"
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, source).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+        written = finished(spark, f"{folder}/{i}-complete")
+        if not written:
+            written = f"{folder}/{i}-{uuid.uuid4().hex}"
+            stage(spark, docs, source).write.parquet(written)
+            spark.createDataFrame([(written,)], "folder string").write.mode("append").parquet(f"{folder}/{i}-complete")
+        docs = spark.read.parquet(written)
     return docs
