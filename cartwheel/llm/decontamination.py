@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from cartwheel.llm.texts import IS_ALNUM, LOWER, Texts, mix, powers, slices, texts_of
+from cartwheel.sources.sinks import checkpoint_root
 
 #: Shortest tile, in words. Shorter items are looked for as a whole.
 MIN_TILE = 5
 MIN_COVERAGE = 0.7
 #: Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 2_000_000
+#: Pairs of equal seeds that are held at once.
+PAIRS = 1 << 21
 _STEP = powers(0xD1342543DE82EF95, MIN_TILE)
 _FILTER_BITS = 22
 
@@ -72,40 +75,58 @@ class Items:
         mask[seeds >> np.uint64(64 - _FILTER_BITS)] = True
         return cls(ids, first, words, seeds[order], at[order], mask)
 
-    def seed_pairs(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the texts' words and of the items' words where equal seeds begin."""
-        size = np.diff(self.first)
-        here, there = [], []
+    def item_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first, places, "right") - 1
+
+    def matches(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longest runs of seeds that texts and items share: where they begin in both, and how many seeds they have.
+
+        Pairs of equal seeds are made a share at a time and at once merged into runs,
+        so that a text that repeats itself doesn't fill the memory with them.
+        """
+        size, found = np.diff(self.first), []
         for length in [x for x in range(1, MIN_TILE) if (size == x).any()] + [MIN_TILE]:
             seeds, at = seeds_of(words, rows, length)
             maybe = self.filter[seeds >> np.uint64(64 - _FILTER_BITS)]
             seeds, at = seeds[maybe], at[maybe]
-            low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
-            n = high - low
-            here.append(np.repeat(at, n))
-            there.append(self.at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        return np.concatenate(here), np.concatenate(there)
-
-
-def tile(here: np.ndarray, there: np.ndarray, least: int) -> int:
-    """Words of an item that tiles cover, given the places where equal seeds of `least` words begin.
-
-    Seeds that follow each other on both sides make up one match. The longest
-    match is marked first; what is left of the others is cut to the places that
-    are still free on both sides, and counts if it's long enough.
+            low = np.searchsorted(self.seeds, seeds, "left")
+            n = np.searchsorted(self.seeds, seeds, "right") - low
+            low, at, n = low[n > 0], at[n > 0], n[n > 0]
+            ends, i = np.cumsum(n), 0
+            while i < len(at):
+                j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + PAIRS, "right")))
+                k = n[i:j]
+                there = self.at[np.repeat(low[i:j] - np.cumsum(k) + k, k) + np.arange(k.sum())]
+                found.append(self.merge(rows, np.repeat(at[i:j], k), there, np.ones(len(there), np.int64)))
+                i = j
+        return self.merge(rows, *map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
+
+    def merge(self, rows: np.ndarray, here: np.ndarray, there: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Joins runs of seeds that follow each other on both sides, within a text and an item."""
+        order = np.lexsort((here, here - there))
+        here, there, size = here[order], there[order], size[order]
+        apart = (np.diff(here - there) != 0) | (here[1:] != here[:-1] + size[:-1])
+        apart |= (np.diff(rows[here]) != 0) | (np.diff(self.item_at(there)) != 0)
+        first = np.append(0, np.flatnonzero(apart) + 1)
+        return here[first], there[first], np.add.reduceat(size, first)
+
+
+def tile(here: np.ndarray, there: np.ndarray, seeds: np.ndarray, least: int, size: int) -> int:
+    """Words of an item of `size` words that tiles cover, given where runs of seeds of `least` words begin, and their numbers.
+
+    The longest match is marked first; what is left of the others is cut to the
+    places that are still free on both sides, and counts if it's long enough.
     """
-    order = np.lexsort((here, here - there))
-    here, there = here[order], there[order]
-    cut = np.flatnonzero((np.diff(here - there) != 0) | (np.diff(here) != 1)) + 1
-    begin, end = np.concatenate([[0], cut]), np.concatenate([cut, [len(here)]])
     by_length: dict[int, list[tuple[int, int]]] = {}
-    for a, b in zip(begin, end):
-        by_length.setdefault(int(b - a) + least - 1, []).append((int(here[a]), int(there[a])))
+    for x, y, n in zip(here.tolist(), there.tolist(), seeds.tolist()):
+        by_length.setdefault(n + least - 1, []).append((x, y))
     used_here: set[int] = set()
     used_there: set[int] = set()
     length = max(by_length)
     while length >= least:
         for x, y in sorted(by_length.pop(length, ())):
+            if len(used_there) == size:
+                return size
             free = [i for i in range(length) if x + i not in used_here and y + i not in used_there]
             if len(free) == length:
                 used_here.update(range(x, x + length))
@@ -147,32 +168,39 @@ def find_contamination(
     Coverage is the share of an item's words that lie in tiles of five words or
     more shared with the text; items of fewer words must occur as a whole. Items
     with min_coverage or more are listed in order of item_id, each row once.
-    Texts are read once for each block of the benchmark. Null texts and items,
+    Texts are read once for each block of the benchmark; executors hold one block at
+    a time, and what each block finds is written before the next is sent. Null texts and items,
     and those without a word, match nothing. An earlier column `leaks` is replaced.
     """
     spark = docs.sparkSession
     leak = StructType([StructField("item_id", LongType()), StructField("coverage", DoubleType())])
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(ArrayType(leak)))
+    earlier = None
     for block in item_blocks(spark, benchmark, block_words):
-        out = out.mapInArrow(_search(spark.sparkContext.broadcast(block), min_coverage), out.schema)
+        if earlier:
+            checkpoint_root(spark)
+            out = out.checkpoint()
+            earlier.destroy()
+        earlier = spark.sparkContext.broadcast(block)
+        out = out.mapInArrow(_search(earlier, min_coverage), out.schema)
     return out
 
 
 def _search(shared, min_coverage: float):
     def leaks(words: np.ndarray, rows: np.ndarray, n: int) -> list[list[dict]]:
         items, found = shared.value, [[] for _ in range(n)]
-        here, there = items.seed_pairs(words, rows)
-        item = np.searchsorted(items.first, there, "right") - 1
+        here, there, seeds = items.matches(words, rows)
+        item = items.item_at(there)
         order = np.lexsort((item, rows[here]))
-        here, there, item = here[order], there[order], item[order]
+        here, there, seeds, item = here[order], there[order], seeds[order], item[order]
         cut = np.flatnonzero((np.diff(rows[here]) != 0) | (np.diff(item) != 0)) + 1
         for a, b in zip([0, *cut], [*cut, len(here)]) if len(here) else ():
             k = int(item[a])
             size = int(items.first[k + 1] - items.first[k])
             least = min(MIN_TILE, size)
-            if len(np.unique(there[a:b])) * least < min_coverage * size:  # they can't cover enough words
+            if seeds[a:b].sum() + (b - a) * (least - 1) < min_coverage * size:  # they can't cover enough words
                 continue
-            coverage = tile(here[a:b], there[a:b], least) / size
+            coverage = tile(here[a:b], there[a:b], seeds[a:b], least, size) / size
             if coverage >= min_coverage:
                 found[rows[here[a]]].append({"item_id": items.ids[k], "coverage": coverage})
         return found

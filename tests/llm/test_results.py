@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cartwheel.llm import line_dedup, queries
+from cartwheel.llm import decontamination, line_dedup, queries
 from cartwheel.llm.chat import digest_conversations, format_conversations, read_turns
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.decontamination import find_contamination
@@ -151,6 +153,49 @@ def test_benchmark_items_are_found_in_any_order(spark):
         assert got == {1: [(7, 1.0)], 2: [(7, 1.0)], 3: [], 4: [], 5: []}
 
 
+def brute_coverage(text: list[str], item: list[str], least: int = 5) -> float:
+    """Greedy string tiling by its definition: the longest free match again and again, the first of several."""
+    least, marked_text, marked_item = min(least, len(item)), set(), set()
+    while True:
+        best = (0, 0, 0)
+        for x in range(len(text)):
+            for y in range(len(item)):
+                n = 0
+                while x + n < len(text) and y + n < len(item) and text[x + n] == item[y + n] and x + n not in marked_text and y + n not in marked_item:
+                    n += 1
+                best = max(best, (n, -x, -y))
+        n, x, y = best
+        if n < least:
+            return len(marked_item) / len(item)
+        marked_text.update(range(-x, n - x))
+        marked_item.update(range(-y, n - y))
+
+
+@pytest.mark.parametrize("pairs", [1 << 21, 3])
+def test_coverage_equals_brute_force_tiling(spark, monkeypatch, pairs):
+    monkeypatch.setattr(decontamination, "PAIRS", pairs)
+    rng = random.Random(9)
+    items = [rng.choices("abcdef", k=rng.choice([1, 3, 5, 9, 20])) for _ in range(12)] + [["a"] * 12]
+    texts = [rng.choices("abcdef", k=60) + rng.choice(items) + rng.choice(items)[2:] for _ in range(40)] + [["a"] * 50, ["a"] * 8]
+    found = {}
+    search = decontamination._search(SimpleNamespace(value=decontamination.Items.of(list(range(len(items))), [" ".join(i) for i in items])), 0.3)
+    table = pa.table({"text": [" ".join(t) for t in texts], "leaks": pa.array([[]] * len(texts), pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64()})))})
+    for batch in search(table.to_batches()):
+        found |= {(i, leak["item_id"]): leak["coverage"] for i, leaks in enumerate(batch["leaks"].to_pylist()) for leak in leaks}
+    want = {(i, k): c for i, t in enumerate(texts) for k, item in enumerate(items) if (c := brute_coverage(t, item)) >= 0.3}
+    assert found == want
+
+
+def test_a_text_of_one_word_needs_little_memory():
+    items = decontamination.Items.of([1], ["the " * 100])
+    words, rows = decontamination.words_of(pa.array(["the " * 400_000]))
+    tracemalloc.start()
+    here, there, seeds = items.matches(words, rows)
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+    assert decontamination.tile(here, there, seeds, 5, 100) == 100
+
+
 def test_licences(spark):
     rows = [
         (1, "x MIT\nLicense; the Apache License. mit-license"),
