@@ -16,6 +16,7 @@ from cartwheel.functions.expressions import outer_trimmed
 from cartwheel.operators.cleaning import dedupe_sessions
 from cartwheel.operators.reports import zero_money
 from cartwheel.operators.segments import order_days
+from cartwheel.sources.sinks import checkpoint_root
 
 START, ORDER, NOTHING = "start", "order", "nothing"
 #: Stands before a channel's name among the steps, to tell it from these three.
@@ -117,6 +118,7 @@ def channel_removal_effects(orders: DataFrame, sessions: DataFrame, window_days:
     the end has one row for each pair of channels.
     """
     # The steps and the number of orders both read the journeys, and must see the same ones.
+    checkpoint_root(orders.sparkSession)
     days = journey_days(orders, sessions, window_days).checkpoint()
     steps = journey_steps(days)
     effects = steps.groupBy().applyInPandas(removal_effects, "channel string, removal_effect double")

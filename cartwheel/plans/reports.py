@@ -241,6 +241,11 @@ def run_campaign_spend_pacing(spark: SparkSession, source: str, as_of=AS_OF, ban
     return mk.campaign_spend_pacing(t.shop_campaigns, t.campaign_budgets, t.campaign_spend, as_of, band)
 
 
+def run_acquisition_payback(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    t = ShopTables(spark, source)
+    return mk.acquisition_payback(t.campaign_spend, cleaned_orders(t), as_of)
+
+
 def run_conversion_paths(spark: SparkSession, source: str, window_days: int = 30) -> DataFrame:
     t = ShopTables(spark, source)
     return conversion_paths(cleaned_orders(t), t.web_sessions, window_days)
