@@ -15,8 +15,10 @@ from cartwheel.operators import marketing as mk
 from cartwheel.operators import products as pd
 from cartwheel.operators import reports as rp
 from cartwheel.operators.cleaning import clean_orders
+from cartwheel.operators.dashboard import check_subset_totals, sales_cube
 from cartwheel.operators.journeys import channel_removal_effects, conversion_paths
 from cartwheel.operators.marts import campaign_orders, order_line_fact
+from cartwheel.operators.recommendations import product_recommendations
 from cartwheel.operators.refunds import refunded_orders, unmatched_refunds
 from cartwheel.operators.segments import customer_segments, order_segments
 from cartwheel.operators.shifts import sales_shift_alerts
@@ -26,7 +28,8 @@ from cartwheel.plans.marts import (
     campaign_daily_summary_of,
     campaign_performance_daily_of,
 )
-from cartwheel.sources.sinks import write_named
+from cartwheel.sources.published import new_folder, publish
+from cartwheel.sources.sinks import output_path, write_named
 from cartwheel.sources.tables import ShopTables
 
 
@@ -272,3 +275,27 @@ def run_markdown_effect(spark: SparkSession, source: str, calendar: DataFrame |
 
 def run_sales_shift_alerts(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return sales_shift_alerts(_fact(ShopTables(spark, source)), as_of)
+
+
+def run_product_recommendations(spark: SparkSession, source: str, cutoff="2025-06-30", k: int = 10) -> DataFrame:
+    t = ShopTables(spark, source)
+    return product_recommendations(_fact(t), t.shop_products, cutoff, k)
+
+
+def dashboard_extract(spark: SparkSession, source: str, output: str, engage_days: int = 90) -> DataFrame:
+    """Nightly extract for the dashboard: replaces the table at ``output`` if the subtotals agree.
+
+    If they don't, the run fails and the table published before stays.
+    """
+    t = ShopTables(spark, source)
+    orders = cleaned_orders(t)
+    folder = new_folder(output)
+    sales_cube(order_line_fact(t.order_lines, orders, order_segments(orders, engage_days), t.shop_products)).write.parquet(folder)
+    written = spark.read.parquet(folder)
+    check_subset_totals(written)
+    publish(spark, output, folder)
+    return written
+
+
+def run_dashboard_extract(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard_extract(spark, source, output_path(spark, "dashboard_extract"))
