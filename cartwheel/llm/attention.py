@@ -7,16 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Tokens scored in one window, and as many before them that it can look back on besides its own.
+#: Tokens scored in one window; each looks back on those before it in its window and on the whole window before.
 WINDOW = 16
-#: Windows worked on at once, in scoring and in learning.
-BATCH = 128
-LEARN_BATCH = 256
+#: Windows in a row whose keys and values are worked out once, and such runs worked on at once.
+RUN = 16
+BATCH = 16
 #: Numbers that stand for a token, and the length of a step in learning.
 WIDTH = 16
 RATE = 0.1
 #: Added to what a token looks at: nothing for itself and what came before, enough to hide what comes after.
-HIDDEN = np.where(np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW, 0, -1e4).astype(np.float32)
+FAR = np.float32(-1e4)
+HIDDEN = np.where(np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW, 0, FAR).astype(np.float32)
 
 
 def soft_weights(x: np.ndarray) -> np.ndarray:
@@ -43,11 +44,24 @@ def add_runs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for rows in any order."""
-    order = np.argsort(rows)
+    """The same for rows in any order, all below 65,536, which sort faster as short numbers."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
     return add_runs(rows[order], values.take(order, 0))
 
 
+def with_last(x: np.ndarray) -> np.ndarray:
+    """Runs of windows (run, 1 + RUN, WINDOW, n) as a view that has each window after the one before it."""
+    runs, n, size, width = x.shape
+    return np.lib.stride_tricks.as_strided(x, (runs, n - 1, 2 * size, width), x.strides)
+
+
+def fold(x: np.ndarray, out: np.ndarray) -> None:
+    """Adds up what such a view's two halves hold for the same tokens."""
+    out[:, 1:] = x[:, :, WINDOW:]
+    out[:, 0] = 0
+    out[:, :-1] += x[:, :, :WINDOW]
+
+
 @dataclass(frozen=True)
 class Choices:
     """Two-way choices that lead from each class to each of its tokens, with short ways to frequent ones.
@@ -98,8 +112,8 @@ class AttentionModel:
     The log-odds of classes are those of class pairs, and the log-odds of tokens
     within a class those of their counts, both over the whole corpus. To both
     comes what one attention head makes of the tokens before. `weights` has a row
-    for each token, place in a window, line of the query, key and value maps,
-    class and two-way choice; `squares` says how far each row has been moved.
+    for each token, line of the query, key and value maps, class and two-way
+    choice, and some for how much each place in a window looks at each other; `squares` says how far each row has been moved.
     Token 0 stands before every text and is alone in class 0.
     """
 
@@ -113,124 +127,135 @@ class AttentionModel:
     def start(cls, pair_counts: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> AttentionModel:
         chance = (pair_counts + 0.1) / (pair_counts + 0.1).sum(1, keepdims=True)
         choices = Choices.of(classes, counts + 1)
-        moving = len(classes) + 2 * WINDOW + 3 * WIDTH
-        weights = np.zeros((moving + len(chance) + len(choices.odds), WIDTH), np.float32)
+        moving, places = len(classes) + 3 * WIDTH, 2 * WINDOW * WINDOW // WIDTH
+        weights = np.zeros((moving + places + len(chance) + len(choices.odds), WIDTH), np.float32)
         weights[:moving] = np.random.default_rng(3).normal(0, 0.25, (moving, WIDTH))
         return cls(np.log(chance).astype(np.float32), classes, choices, weights, np.ones(len(weights), np.float32))
 
     def parts(self) -> dict[str, slice]:
         """Which rows of the weights are whose."""
-        sizes = {"embed": len(self.classes), "place": 2 * WINDOW, "query": WIDTH, "key": WIDTH, "value": WIDTH, "out": len(self.pairs), "node": len(self.choices.odds)}
+        sizes = {"embed": len(self.classes), "query": WIDTH, "key": WIDTH, "value": WIDTH, "place": 2 * WINDOW * WINDOW // WIDTH, "out": len(self.pairs), "node": len(self.choices.odds)}
         ends = np.cumsum([*sizes.values()]).tolist()
         return {k: slice(end - n, end) for (k, n), end in zip(sizes.items(), ends)}
 
-    def log_probs(self, before: np.ndarray, own: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each follower of the windows `own`, which come after the tokens `before`.
-
-        The same sums as in `slopes`, with the maps of each token and place
-        worked out beforehand, and arrays that are filled again for each batch.
-        """
+    def maps(self) -> np.ndarray:
+        """The query, key and value maps side by side."""
+        p = self.parts()
+        return np.hstack([self.weights[p["query"]] * np.float32(WIDTH**-0.5), self.weights[p["key"]], self.weights[p["value"]]])
+
+    def attend(self, mapped: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much each token looks at each of those before it, and the mix of their values."""
+        query, key, value = (mapped[..., i * WIDTH : (i + 1) * WIDTH] for i in range(3))
+        looks = np.matmul(query[:, 1:], with_last(key).transpose(0, 1, 3, 2))
+        looks += self.weights[self.parts()["place"]].reshape(WINDOW, 2 * WINDOW) + HIDDEN
+        looks[first, :, :WINDOW] = FAR
+        looks /= row_sums(soft_weights(looks))
+        return looks, np.matmul(looks, with_last(value))
+
+    def log_probs(self, texts: Windows) -> np.ndarray:
+        """Natural log of the chance of each token of `texts.after`."""
         p = {k: self.weights[rows] for k, rows in self.parts().items()}
-        maps = np.hstack([p["key"], p["value"]])
-        scale = np.float32(WIDTH**-0.5)
-        last_maps = np.hstack([p["query"] * scale, np.eye(WIDTH, dtype=np.float32)])
-        both, both_place = p["embed"] @ maps, p["place"] @ maps
-        lasts, last_place = p["embed"] @ last_maps, p["place"][WINDOW:] @ last_maps
-        n = len(self.pairs)
-        shapes = {"last": (WINDOW, 2 * WIDTH), "both": (2 * WINDOW, 2 * WIDTH), "looks": (WINDOW, 2 * WINDOW), "mixed": (WINDOW, WIDTH), "follow": (WINDOW, n), "pairs": (WINDOW, n)}
-        room = {k: np.empty((min(BATCH, len(own)), *shape), np.float32) for k, shape in shapes.items()}
-        out = np.empty(own.shape, np.float32)
-        for i in range(0, len(own), BATCH):
-            last, then = own[i : i + BATCH], after[i : i + BATCH]
-            f = {k: v[: len(last)] for k, v in room.items()}
-            np.take(lasts, last, 0, out=f["last"], mode="clip")
-            np.take(both, np.concatenate([before[i : i + BATCH], last], 1), 0, out=f["both"], mode="clip")
-            np.take(self.pairs, self.classes[last], 0, out=f["pairs"], mode="clip")
-            f["last"] += last_place
-            f["both"] += both_place
-            np.matmul(f["last"][..., :WIDTH], f["both"][..., :WIDTH].transpose(0, 2, 1), out=f["looks"])
-            f["looks"] += HIDDEN
-            np.matmul(soft_weights(f["looks"]), f["both"][..., WIDTH:], out=f["mixed"])
-            f["mixed"] /= row_sums(f["looks"])
-            f["mixed"] += f["last"][..., WIDTH:]
-            mixed = f["mixed"].reshape(-1, WIDTH)
-            np.matmul(mixed, p["out"].T, out=f["follow"].reshape(-1, n))
-            f["follow"] += f["pairs"]
-            follow = soft_weights(f["follow"])
-            right = np.take_along_axis(follow, self.classes[then][..., None], 2)[..., 0]
-            at, node, side = self.choices.ways(then.ravel())
+        mapped, out = p["embed"] @ self.maps(), np.empty(texts.after.shape, np.float32)
+        for i in range(0, len(out), BATCH):
+            tokens, then = texts.own[i : i + BATCH], texts.after[i : i + BATCH].ravel()
+            late = tokens[:, 1:].ravel()
+            mixed = self.attend(mapped.take(tokens, 0), texts.first[i : i + BATCH])[1].reshape(-1, WIDTH)
+            mixed += p["embed"].take(late, 0)
+            follow = mixed @ p["out"].T
+            follow += self.pairs.take(self.classes.take(late), 0)
+            soft_weights(follow)
+            right = follow[np.arange(len(then)), self.classes.take(then)]
+            at, node, side = self.choices.ways(then)
             odds = side * (np.einsum("ij,ij->i", mixed.take(at, 0), p["node"].take(node, 0)) + self.choices.odds[node])
-            within = np.bincount(at, np.log1p(np.exp(-np.maximum(odds, -80))), then.size).reshape(then.shape)
-            out[i : i + BATCH] = np.log(np.maximum(right, 1e-30) / row_sums(follow)[..., 0]) - within
+            within = np.bincount(at, np.log1p(np.exp(-np.maximum(odds, -80))), len(then))
+            out[i : i + BATCH] = (np.log(np.maximum(right, 1e-30) / row_sums(follow)[:, 0]) - within).reshape(-1, RUN, WINDOW)
         return out
 
-    def slopes(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """How the log-probability of the real followers changes with the rows of each part: (rows, slopes)."""
+    def slopes(self, texts: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """How the log-probability of the real tokens changes with the rows of each part: (rows, slopes)."""
         p = {k: self.weights[rows] for k, rows in self.parts().items()}
-        flat, scale = lambda x: x.reshape(-1, x.shape[-1]), np.float32(WIDTH**-0.5)
-        tokens = np.concatenate([before, own], 1)
-        seen = p["embed"].take(tokens, 0) + p["place"]
-        late = flat(seen[:, WINDOW:])
-        query, key, value = (late @ p["query"] * scale).reshape(*own.shape, WIDTH), (flat(seen) @ p["key"]).reshape(seen.shape), (flat(seen) @ p["value"]).reshape(seen.shape)
-        looks = soft_weights(np.matmul(query, key.transpose(0, 2, 1)) + HIDDEN)
-        looks /= row_sums(looks)
-        mixed = flat(np.matmul(looks, value)) + late
-
-        error = soft_weights(mixed @ p["out"].T + self.pairs[self.classes[own.ravel()]])
-        error *= real.reshape(-1, 1) / -row_sums(error)
-        error[np.arange(own.size), self.classes[after.ravel()]] += real.ravel()
-        at, node, side = self.choices.ways(np.where(real, after, 0).ravel())
+        flat = lambda x: x.reshape(-1, x.shape[-1])
+        tokens, then, real = texts.own, texts.after.ravel(), texts.real.ravel()
+        seen, maps = p["embed"].take(tokens, 0), self.maps()
+        mapped = (flat(seen) @ maps).reshape(*tokens.shape, 3 * WIDTH)
+        query, key, value = (mapped[..., i * WIDTH : (i + 1) * WIDTH] for i in range(3))
+        looks, values = self.attend(mapped, texts.first)
+        mixed = flat(values + seen[:, 1:])
+
+        error = mixed @ p["out"].T
+        error += self.pairs.take(self.classes.take(tokens[:, 1:].ravel()), 0)
+        soft_weights(error)
+        error *= real[:, None] / -row_sums(error)
+        error[np.arange(len(then)), self.classes.take(then)] += real
+        at, node, side = self.choices.ways(np.where(real, then, 0))
         context, chosen = mixed.take(at, 0), p["node"].take(node, 0)
         odds = side * (np.einsum("ij,ij->i", context, chosen) + self.choices.odds[node])
         miss = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
         to_mixed = error @ p["out"]
-        at, slope = add_runs(at, miss * chosen)
+        chosen *= miss
+        context *= miss
+        at, slope = add_runs(at, chosen)
         to_mixed[at] += slope
 
-        by_window = to_mixed.reshape(query.shape)
-        to_looks = np.matmul(by_window, value.transpose(0, 2, 1))
-        to_looks = looks * (to_looks - row_sums(to_looks * looks))
-        to_value, to_query = flat(np.matmul(looks.transpose(0, 2, 1), by_window)), flat(np.matmul(to_looks, key)) * scale
-        to_key = flat(np.matmul(to_looks.transpose(0, 2, 1), query))
-        to_seen = (to_key @ p["key"].T + to_value @ p["value"].T).reshape(seen.shape)
-        to_seen[:, WINDOW:] += (to_query @ p["query"].T + to_mixed).reshape(query.shape)
+        by_window = to_mixed.reshape(values.shape)
+        to_looks = np.matmul(by_window, with_last(value).transpose(0, 1, 3, 2))
+        to_looks -= row_sums(by_window * values)
+        to_looks *= looks
+        to_mapped = np.empty_like(mapped)
+        to_mapped[:, 0, :, :WIDTH] = 0
+        to_mapped[:, 1:, :, :WIDTH] = np.matmul(to_looks, with_last(key))
+        fold(np.matmul(to_looks.transpose(0, 1, 3, 2), query[:, 1:]), to_mapped[..., WIDTH : 2 * WIDTH])
+        fold(np.matmul(looks.transpose(0, 1, 3, 2), by_window), to_mapped[..., 2 * WIDTH :])
+        to_seen = (flat(to_mapped) @ maps.T).reshape(seen.shape)
+        to_seen[:, 1:] += by_window
+        to_maps, lines = flat(seen).T @ flat(to_mapped), np.arange(WIDTH)
         return {
             "embed": add_up(tokens.ravel(), flat(to_seen)),
-            "place": (np.arange(2 * WINDOW), to_seen.sum(0)),
-            "query": (np.arange(WIDTH), late.T @ to_query),
-            "key": (np.arange(WIDTH), flat(seen).T @ to_key),
-            "value": (np.arange(WIDTH), flat(seen).T @ to_value),
+            "query": (lines, to_maps[:, :WIDTH] * np.float32(WIDTH**-0.5)),
+            "key": (lines, to_maps[:, WIDTH : 2 * WIDTH]),
+            "value": (lines, to_maps[:, 2 * WIDTH :]),
+            "place": (np.arange(len(p["place"])), to_looks.sum((0, 1)).reshape(-1, WIDTH)),
             "out": (np.arange(len(self.pairs)), error.T @ mixed),
-            "node": add_up(node, miss * context),
+            "node": add_up(node, context),
         }
 
-    def learn(self, before: np.ndarray, own: np.ndarray, after: np.ndarray, real: np.ndarray) -> None:
-        """Gradient ascent over all the windows once, in a random order. Rows that have moved much take smaller steps."""
-        order, parts = np.random.default_rng(5).permutation(len(own)), self.parts()
-        for i in range(0, len(own), LEARN_BATCH):
-            pick = order[i : i + LEARN_BATCH]
-            for k, (rows, slope) in self.slopes(before[pick], own[pick], after[pick], real[pick]).items():
+    def learn(self, texts: Windows) -> None:
+        """Gradient ascent over all the windows once, in a random order of runs. Rows that have moved much take smaller steps."""
+        order, parts = np.random.default_rng(5).permutation(len(texts.own)), self.parts()
+        for i in range(0, len(order), BATCH):
+            for k, (rows, slope) in self.slopes(texts.pick(order[i : i + BATCH])).items():
                 rows = rows + parts[k].start
                 self.squares[rows] += (slope * slope).mean(1)
                 self.weights[rows] += np.float32(RATE) * slope / np.sqrt(self.squares[rows])[:, None]
 
 
-def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Texts' tokens end to end, as windows (before, own, after) that have each token once in `after`.
+@dataclass(frozen=True)
+class Windows:
+    """Texts' tokens as runs of windows that have each token once in `after`: (run, window, token).
 
-    `own` are the tokens before those of `after`; the last array tells tokens from the filling at a text's end.
+    `own` are the tokens before those of `after`, with one more window at the start
+    of each run: the last of the run before. `first` marks windows that begin a
+    text, and `real` tells tokens from the filling at a text's end.
     """
-    blocks = -(-sizes // WINDOW)
-    first = np.append(0, np.cumsum(blocks))
-    place = np.repeat(first[:-1] * WINDOW - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(len(tokens))
-    after = np.zeros(first[-1] * WINDOW, tokens.dtype)
-    real = np.zeros(len(after), bool)
-    after[place], real[place] = tokens, True
-    own = np.zeros_like(after)
-    own[1:] = after[:-1]
-    own[first[:-1][blocks > 0] * WINDOW] = 0
-    own, after, real = (x.reshape(-1, WINDOW) for x in (own, after, real))
-    before = np.zeros_like(own)
-    before[1:] = own[:-1]
-    before[first[:-1][blocks > 0]] = 0
-    return before, own, after, real
+
+    own: np.ndarray
+    after: np.ndarray
+    real: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, sizes: np.ndarray) -> Windows:
+        blocks = -(-sizes // WINDOW)
+        start = np.append(0, np.cumsum(blocks))
+        runs = -(-start[-1] // RUN)
+        place = np.repeat(start[:-1] * WINDOW - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(len(tokens))
+        after = np.zeros(runs * RUN * WINDOW, tokens.dtype)
+        real, first = np.zeros(len(after), bool), np.zeros(runs * RUN, bool)
+        after[place], real[place], first[start[:-1][blocks > 0]] = tokens, True, True
+        own = np.append(np.zeros(WINDOW + 1, after.dtype), after)[:-1].reshape(-1, WINDOW)
+        own[1:][first, 0] = 0
+        own = own[np.arange(runs)[:, None] * RUN + np.arange(RUN + 1)]
+        return cls(own, after.reshape(-1, RUN, WINDOW), real.reshape(-1, RUN, WINDOW), first.reshape(-1, RUN))
+
+    def pick(self, runs: np.ndarray) -> Windows:
+        return Windows(self.own[runs], self.after[runs], self.real[runs], self.first[runs])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from cartwheel.llm.attention import AttentionModel, windows
+from cartwheel.llm.attention import AttentionModel, Windows
 from cartwheel.llm.pieces import Chunks, Vocabulary, longest_pieces
 from cartwheel.llm.texts import IS_SPACE, LOWER, HashIndex, Texts, slices, texts_of, with_text_columns
 from cartwheel.sources.sinks import checkpoint_root
@@ -20,9 +20,6 @@ from cartwheel.sources.sinks import checkpoint_root
 COMMON_WORDS = 400_000
 #: Shares of the learned rows that the attention weights are fitted to in turn.
 ROUNDS = 4
-#: Fewer learned pieces than these are gone over again, so many times at most.
-ENOUGH_PIECES = 2_000_000
-MOST_REPEATS = 20
 #: Classes of pieces, of which the model first tells one: the start of a text, the most frequent pieces, and groups of the others.
 CLASSES = 64
 GROUPS = 16
@@ -108,14 +105,16 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), np.uint16).astype(np.int64), np.array([len(x) // 2 for x in raw], np.int64)
 
 
-def learn_all(taught: DataFrame, model: AttentionModel, n_pieces: int) -> None:
+def learn_all(taught: DataFrame, model: AttentionModel, passes: int) -> None:
     """Fits the model to every piece of the rows (_row, pieces).
 
-    In each round, every task goes over its part of one share of the rows,
-    starting from the same model. A row of the model then moves by the mean of
-    its moves in the tasks that have moved it.
+    In each round, every task goes `passes` times over its part of one share of
+    the rows, starting from the same model. A row of the model then moves by the
+    mean of its moves in the tasks that have moved it. Scores therefore
+    depend on how the rows are dealt over tasks, the less the more rows each has:
+    between 2 and 8 tasks they differ by a tenth for 1,000 documents, and by 3% for 10,000.
     """
-    spark, repeats = taught.sparkSession, min(MOST_REPEATS, -(-ENOUGH_PIECES // max(1, n_pieces)))
+    spark = taught.sparkSession
     moves = [f"move_{i}" for i in range(model.weights.shape[1])] + ["square"]
     schema = StructType([StructField("row", LongType()), *(StructField(c, DoubleType()) for c in moves)])
     for i in range(ROUNDS):
@@ -127,9 +126,9 @@ def learn_all(taught: DataFrame, model: AttentionModel, n_pieces: int) -> None:
             for batch in batches:
                 for part in slices(batch, "pieces"):
                     pieces, sizes = unpack(part.column(0))
-                    texts = windows(pieces + 1, sizes)
-                    for _ in range(repeats):
-                        own.learn(*texts)
+                    texts = Windows.of(pieces + 1, sizes)
+                    for _ in range(passes):
+                        own.learn(texts)
             rows = np.flatnonzero(own.squares != start.squares)
             moved = np.column_stack([own.weights[rows] - start.weights[rows], own.squares[rows] - start.squares[rows]]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, np.ascontiguousarray(moved.T))], schema.names)
@@ -150,6 +149,7 @@ def score_texts(
     carry: Sequence[str] = ("doc_id",),
     text: str = "text",
     common: int = COMMON_WORDS,
+    passes: int = 1,
 ) -> DataFrame:
     """Log10-probabilities of every whole text, from what the `learned` rows hold.
 
@@ -157,7 +157,8 @@ def score_texts(
     the learned rows have; train_tokens, the number of learned tokens; base_score,
     under word counts with one added to each; and score, under a self-attention
     model over subword pieces. A-Z count as a-z. All counts cover all learned rows,
-    and the attention weights are fitted to all of them. Null and empty texts have an end
+    and the attention weights are fitted to all of them, `passes` times over: more of
+    them help where there are few rows to learn from. Null and empty texts have an end
     alone. Rows are scored one by one, so repeated rows get equal scores, and
     earlier columns with the new names are replaced.
     """
@@ -218,7 +219,7 @@ def score_texts(
 
     pair_counts = tally(taught, CLASSES * CLASSES, pairs).reshape(CLASSES, CLASSES)
     model = AttentionModel.start(pair_counts, np.append(0, group), np.append(0, n_pieces))
-    learn_all(taught, model, int(n_pieces.sum()))
+    learn_all(taught, model, passes)
     learned_model = spark.sparkContext.broadcast(model)
 
     schema = StructType([*(docs.schema[c] for c in carry), *fields[:3], StructField("_row", LongType()), StructField("score", DoubleType())])
@@ -228,8 +229,8 @@ def score_texts(
         for batch in batches:
             for part in slices(batch, "pieces"):
                 pieces, sizes = unpack(part.column("pieces"))
-                before, own, after, real = windows(pieces + 1, sizes)
-                each = model.log_probs(before, own, after)[real]
+                texts = Windows.of(pieces + 1, sizes)
+                each = model.log_probs(texts)[texts.real]
                 total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes)) / np.log(10)
                 columns = [part.column(f.name) for f in schema[:-1]]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(total)], schema.names)

@@ -315,7 +315,7 @@ def test_context_tells_less_frequent_words_apart(spark, texts):
     right = "".join(a + b for a, b in pairs)
     wrong = "".join(a + b for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]))
     rows = spark.createDataFrame(list(enumerate([right, wrong, *learned])), "doc_id long, text string")
-    score = {r.doc_id: r.score for r in score_texts(rows, F.col("doc_id") > 1, default_model_file()).filter("doc_id < 2").collect()}
+    score = {r.doc_id: r.score for r in score_texts(rows, F.col("doc_id") > 1, default_model_file(), passes=20).filter("doc_id < 2").collect()}
     assert score[0] > score[1] + 0.3 * len(pairs)
 
 
