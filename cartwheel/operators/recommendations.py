@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.products import product_affinity_pairs
 from cartwheel.operators.segments import as_date
+from cartwheel.operators.spreading import spread_by
 
 #: Companions of each product that speak for themselves to its buyers.
 COMPANIONS = 20
@@ -36,6 +37,9 @@ def product_recommendations(fact: DataFrame, products: DataFrame, cutoff="2025-0
     customer's own products give it. A customer with n products needs only the n + k
     most popular ones and the companions as candidates: k of these are always new, and
     no other product scores higher. Only products of the catalogue are recommended.
+
+    Candidates are many times as many as purchases. They are made, added up and ranked
+    where their customer's purchases are, and only lists of products are sent around.
     """
     history = fact.where(F.col("date") <= as_date(cutoff)).select("customer_id", "product_id").distinct()
     buyers = history.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
@@ -43,16 +47,20 @@ def product_recommendations(fact: DataFrame, products: DataFrame, cutoff="2025-0
     popular = buyers.join(products.select("product_id").distinct(), "product_id").select(
         "product_id", "buyers", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")).alias("place")
     )
-    customers = history.groupBy("customer_id").agg(F.count(F.lit(1)).alias("bought"))
-    total = customers.agg(F.count(F.lit(1))).scalar()
-
-    leading = customers.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("bought") + k).cast("int"))).alias("place"))
-    votes = history.join(companions(history, buyers), "product_id").groupBy("customer_id", "other").agg(F.sum("excess").alias("excess"))
-    voted = votes.join(customers, "customer_id").select("customer_id", F.col("other").alias("product_id"), (F.col("excess") / F.col("bought")).alias("excess"))
-    offered = leading.join(popular, "place").select("customer_id", "product_id", F.lit(0.0).alias("excess")).unionAll(voted)
-    new = offered.groupBy("customer_id", "product_id").agg(F.sum("excess").alias("excess")).join(history, ["customer_id", "product_id"], "left_anti")
+    total = history.select("customer_id").distinct().agg(F.count(F.lit(1))).scalar()
+
+    own = spread_by(history, "customer_id", fact.count()).withColumn("bought", F.count(F.lit(1)).over(Window.partitionBy("customer_id")))
+    customers = own.select("customer_id", "bought").distinct()
+    places = customers.select("customer_id", "bought", F.explode(F.sequence(F.lit(1), (F.col("bought") + k).cast("int"))).alias("place"))
+    leading = places.join(F.broadcast(popular), "place").select("customer_id", "product_id", "bought", F.lit(0.0).alias("excess"), F.lit(False).alias("had"))
+    voted = own.join(F.broadcast(companions(history, buyers)), "product_id").select("customer_id", "other", "bought", "excess", F.lit(False))
+    had = own.select("customer_id", "product_id", "bought", F.lit(0.0), F.lit(True))
+    offered = leading.unionAll(voted).unionAll(had).groupBy("customer_id", "product_id").agg(
+        (F.sum("excess") / F.max("bought")).alias("excess"), F.bool_or("had").alias("had")
+    )
     # Rounded, so that the order in which excesses were added up can't decide between equals.
     score = F.round(F.col("buyers") / total + F.col("excess"), 12)
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = new.join(popular, "product_id").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    new = offered.where(~F.col("had")).join(F.broadcast(popular), "product_id")
+    ranked = new.withColumn("score", score).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("customer_id", "rank", "product_id")

@@ -86,3 +86,21 @@ def test_recommendations_hit_as_often_as_the_best_sellers(spark, sf001):
     baseline = sum((c, p) in bought for c, own in had.items() for p in [p for p in best if p not in own][:10])
     hits = sum(pair in bought for pair in zip(got.customer_id, got.product_id))
     assert hits >= 0.9 * baseline, (hits, baseline)
+
+
+def shuffles_above(df, step: str) -> list[str]:
+    """Shuffles that a step's rows go through afterwards."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-*(0123456789)")) for line in lines]
+    at = next((i for i, line in enumerate(lines) if line.lstrip(" :+-*(0123456789)").startswith(step)), len(lines) - 1)
+    found, depth = [], depths[at]
+    for i in range(at - 1, -1, -1):
+        if depths[i] < depth:
+            depth = depths[i]
+            found += [lines[i]] if "Exchange hashpartitioning" in lines[i] else []
+    return found
+
+
+def test_candidates_are_not_shuffled(spark):
+    fact = spark.createDataFrame([(1, 2, dt.date(2025, 1, 1))], "customer_id long, product_id long, date date")
+    assert not shuffles_above(product_recommendations(fact, fact.select("product_id")), "Union")
