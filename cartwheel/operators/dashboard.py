@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import blank_to_null, outer_trimmed
 from cartwheel.operators.cleaning import normalize_code
 from cartwheel.operators.reports import zero_money
+from cartwheel.operators.spreading import spread_by
 
 DIMENSIONS = ("month", "category", "state", "segment")
+#: Columns of the order-line fact that the subtotals need.
+CUBE_COLUMNS = ("order_id", "customer_id", "date", "category", "state", "segment", "units", "line_revenue", "line_gross_profit")
 
 
 def sales_cube(fact: DataFrame) -> DataFrame:
@@ -40,13 +43,24 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     cells = parts.withColumn("first", first.cast("int")).groupBy("customer_id", *DIMENSIONS).agg(
         *(F.sum(name).alias(name) for name in sums), F.count(F.lit(1)).alias("in_category"), F.sum("first").alias("in_all")
     )
-    return cells.cube(*DIMENSIONS).agg(
+    # A customer's rows for all subsets are made and added up in one task; only sums leave it.
+    subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))).alias("subset")
+    shown = {d: F.col("subset").bitwiseAND(1 << i) != 0 for i, d in enumerate(DIMENSIONS)}
+    each = spread_by(cells, "customer_id", fact.count()).select("*", subset).select(
+        "customer_id",
+        "subset",
+        *(F.when(shown[d], F.col(d)).alias(d) for d in DIMENSIONS),
+        *sums,
+        F.when(shown["category"], F.col("in_category")).otherwise(F.col("in_all")).alias("orders"),
+    )
+    of_customer = each.groupBy("customer_id", "subset", *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in (*sums, "orders")))
+    return of_customer.groupBy("subset", *DIMENSIONS).agg(
         zero_money(F.sum("revenue")).alias("revenue"),
         zero_money(F.sum("gross_profit")).alias("gross_profit"),
         F.sum("units").cast("long").alias("units"),
-        F.when(F.grouping("category") == 0, F.sum("in_category")).otherwise(F.sum("in_all")).alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("customers"),
+    ).drop("subset")
 
 
 def check_subset_totals(cube: DataFrame) -> None:

@@ -101,6 +101,11 @@ def shuffles_above(df, step: str) -> list[str]:
     return found
 
 
+def test_customers_rows_for_all_subsets_are_not_shuffled(spark):
+    above = shuffles_above(sales_cube(spark.createDataFrame([], FACT)), "Generate")
+    assert len(above) == 1 and "customer_id" not in above[0]
+
+
 def test_candidates_are_not_shuffled(spark):
     fact = spark.createDataFrame([(1, 2, dt.date(2025, 1, 1))], "customer_id long, product_id long, date date")
     assert not shuffles_above(product_recommendations(fact, fact.select("product_id")), "Union")
