@@ -11,7 +11,7 @@ from cartwheel.operators import reports as rp
 from cartwheel.operators.cleaning import normalize_city
 from cartwheel.operators.models import daily_revenue_forecast
 from cartwheel.plans import reports as pr
-from cartwheel.sources.csv_load import read_csv_table
+from cartwheel.sources.csv_load import read_csv_table, write_csv_table
 
 FACT = "date date, order_id long, product_id long, category string, state string, customer_id long, line_revenue decimal(12,2), line_gross_profit decimal(12,2)"
 
@@ -94,3 +94,11 @@ def test_city_names_stay_the_same_on_a_second_pass(spark):
 def test_csv_columns_go_by_position(spark, tmp_path):
     (tmp_path / "spend.csv").write_text("day,chan,amount\n2025-01-02,email,3.50\n")
     assert [tuple(r) for r in read_csv_table(spark, str(tmp_path / "spend.csv"), "channel_spend").collect()] == [(day("2025-01-02"), "email", Decimal("3.50"))]
+
+
+def test_csv_extracts_come_as_many_files(spark, tmp_path):
+    rows = [(day("2025-01-02"), f"a,\n{i}", Decimal(i)) for i in range(25)]
+    df = spark.createDataFrame(rows, "date date, channel string, spend decimal(12,2)").coalesce(1)
+    write_csv_table(df, str(tmp_path / "spend"), rows_per_file=10)
+    assert len(list((tmp_path / "spend").glob("*.csv"))) == 3
+    assert sorted(tuple(r) for r in read_csv_table(spark, str(tmp_path / "spend"), "channel_spend").collect()) == sorted(rows)
