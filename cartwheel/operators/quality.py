@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import line_revenue, money
 from cartwheel.operators.cleaning import clean_orders, distinct_orders, incomplete_order_rule
+from cartwheel.operators.spreading import PLAIN_ROWS_PER_TASK, spread_by
 from cartwheel.sources.schemas import PRIMARY_KEYS
 
 
@@ -66,10 +67,12 @@ def foreign_key_summary(child: DataFrame, column: str, parent: DataFrame, rule:
     """checked = non-NULL child references, violations = those without parent.
 
     References are counted per distinct value first, then looked up among the
-    parent's distinct keys, so either table is read once.
+    parent's distinct keys, so either table is read once. Those may be as many as
+    the parent's rows, and are spread over as many tasks as that takes.
     """
     refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.select(column).distinct().withColumn("_has", F.lit(True))
+    keys = spread_by(parent.select(column), column, parent.count(), PLAIN_ROWS_PER_TASK)
+    parents = keys.distinct().withColumn("_has", F.lit(True))
     return refs.join(parents, column, "left").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked"),
         F.coalesce(F.sum(F.when(F.col("_has").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("violations"),
