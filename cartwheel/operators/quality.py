@@ -27,7 +27,8 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 def primary_key_summary(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """checked, null_keys, duplicate_keys and excess_rows for one table."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", any_null)
+    spread = spread_by(df.select(*keys), keys, df.count(), PLAIN_ROWS_PER_TASK)
+    groups = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", any_null)
     dup = (~F.col("has_null")) & (F.col("n") > 1)
     return groups.agg(
         F.sum("n").alias("checked"),

@@ -19,3 +19,10 @@ def test_parent_keys_are_spread_by_their_number(spark, monkeypatch):
     found = quality.foreign_key_summary(spark.range(290, 310).toDF("session_id"), "session_id", sessions, "rule")
     assert 30 in tasks_by(found, "session_id")
     assert tuple(found.first()) == ("rule", 20, 10)
+
+
+def test_primary_keys_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PLAIN_ROWS_PER_TASK", 10)
+    found = quality.primary_key_summary(spark.range(300).selectExpr("id % 299 AS session_id"), "web_sessions", ("session_id",))
+    assert tasks_by(found, "session_id") == {30}
+    assert tuple(found.first()) == ("web_sessions", 300, 0, 1, 1)
