@@ -16,6 +16,7 @@ from cartwheel.functions.expressions import outer_trimmed
 from cartwheel.operators.cleaning import dedupe_sessions
 from cartwheel.operators.reports import zero_money
 from cartwheel.operators.segments import order_days
+from cartwheel.operators.spreading import PLAIN_ROWS_PER_TASK, spread_by
 from cartwheel.sources.sinks import checkpoint_root
 
 START, ORDER, NOTHING = "start", "order", "nothing"
@@ -39,7 +40,9 @@ def journey_days(orders: DataFrame, sessions: DataFrame, window_days: int = 30)
     if not 7 <= window_days <= 30:
         raise ValueError("window_days must be between 7 and 30")
     channel = F.lower(outer_trimmed("channel"))
-    visits = dedupe_sessions(sessions.where(F.col("customer_id").isNotNull())).select(
+    n_sessions = sessions.count()
+    known = spread_by(sessions.where(F.col("customer_id").isNotNull()), ["customer_id", "session_date"], n_sessions, PLAIN_ROWS_PER_TASK)
+    visits = dedupe_sessions(known).select(
         "customer_id", F.col("session_date").alias("day"), "session_id", channel.alias("channel")
     )
     visits = visits.where(F.col("channel") != "").groupBy("customer_id", "day").agg(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from cartwheel.operators import quality
+from cartwheel.operators import journeys, quality
+from cartwheel.sources.schemas import SCHEMAS
 
 
 def tasks_by(df, *keys: str) -> set[int]:
@@ -26,3 +28,13 @@ def test_primary_keys_are_spread_by_their_number(spark, monkeypatch):
     found = quality.primary_key_summary(spark.range(300).selectExpr("id % 299 AS session_id"), "web_sessions", ("session_id",))
     assert tasks_by(found, "session_id") == {30}
     assert tuple(found.first()) == ("web_sessions", 300, 0, 1, 1)
+
+
+def test_sessions_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "PLAIN_ROWS_PER_TASK", 10)
+    day = dt.date(2025, 1, 1)
+    sessions = spark.createDataFrame([(i, i % 50, day, "email", None, None, None) for i in range(300)], SCHEMAS["web_sessions"])
+    orders = spark.createDataFrame([(1, 7, day)], "order_id long, customer_id long, order_date date")
+    days = journeys.journey_days(orders, sessions)
+    assert tasks_by(days, "customer_id", "session_date") == {30}
+    assert days.where("won").count() == 1 and days.count() == 50
