@@ -50,7 +50,7 @@ def journey_days(orders: DataFrame, sessions: DataFrame, window_days: int = 30)
     )
     next_order = F.struct(F.col("order_date"), F.col("first_order_id").alias("order_id"))
     ordered = order_days(orders).select("customer_id", F.col("order_date").alias("day"), next_order.alias("next"))
-    days = visits.unionByName(ordered, allowMissingColumns=True)
+    days = spread_by(visits.unionByName(ordered, allowMissingColumns=True), "customer_id", n_sessions, PLAIN_ROWS_PER_TASK)
     backwards = (
         Window.partitionBy("customer_id")
         .orderBy(F.desc("day"), F.col("next").isNull())

@@ -36,5 +36,5 @@ def test_sessions_are_spread_by_their_number(spark, monkeypatch):
     sessions = spark.createDataFrame([(i, i % 50, day, "email", None, None, None) for i in range(300)], SCHEMAS["web_sessions"])
     orders = spark.createDataFrame([(1, 7, day)], "order_id long, customer_id long, order_date date")
     days = journeys.journey_days(orders, sessions)
-    assert tasks_by(days, "customer_id", "session_date") == {30}
+    assert tasks_by(days, "customer_id", "session_date") == tasks_by(days, "customer_id") - {8} == {30}
     assert days.where("won").count() == 1 and days.count() == 50
