@@ -61,8 +61,8 @@ def run_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], check
     q.awaitTermination()
 
 
-def clean_batch(orders: DataFrame) -> DataFrame:
-    return orders.where(~incomplete_order_rule()).dropDuplicates(["order_id"])
+def complete_orders(orders: DataFrame) -> DataFrame:
+    return orders.where(~incomplete_order_rule())
 
 
 def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 90, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_order_segments(spark: SparkSession, source: str, engage_days: int = 9
     known_path, out_path = f"{root}/known_orders", f"{root}/segments"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = clean_batch(df).select(*ORDER_KEYS)
+        new = complete_orders(df).select(*ORDER_KEYS)
         append_new(new, known_path, ["order_id"], "order_date")
         touched = new.select("customer_id").distinct()
         known = read_stored(spark, known_path).select(*ORDER_KEYS)
@@ -97,7 +97,7 @@ def stream_session_dedupe(spark: SparkSession, source: str, files_per_trigger: i
     out_path = f"{root}/sessions"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new(df.dropDuplicates(["session_id"]), out_path, ["session_id"], "session_date")
+        append_new(df, out_path, ["session_id"], "session_date")
 
     run_stream(stream_table(spark, source, "web_sessions", files_per_trigger), batch, ckpt)
     return read_stored(spark, out_path).select(*SESSION_COLUMNS)
@@ -115,7 +115,6 @@ def stream_campaign_sessions_daily(spark: SparkSession, source: str, files_per_t
 
     def batch(df: DataFrame, batch_id: int) -> None:
         tagged = df.where(F.col("campaign_id").isNotNull()).select("session_id", "session_date", "campaign_id")
-        tagged = tagged.dropDuplicates(["session_id"])
         append_new(tagged, known_path, ["session_id"], "session_date")
         touched = tagged.select(F.col("session_date").alias("date"), "campaign_id").distinct()
         months = touched.select(month_of("date").alias(PART)).distinct()
@@ -144,7 +143,7 @@ def stream_daily_sales(spark: SparkSession, source: str, files_per_trigger: int
     def batch(df: DataFrame, batch_id: int) -> None:
         bad = df.where(incomplete_order_rule()).withColumn("batch_id", F.lit(batch_id))
         bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(bad_path)
-        new = clean_batch(df).select("order_id", "customer_id", "order_date", "revenue")
+        new = complete_orders(df).select("order_id", "customer_id", "order_date", "revenue")
         append_new(new, known_path, ["order_id"], "order_date")
         touched = new.select(F.col("order_date").alias("date")).distinct()
         months = touched.select(month_of("date").alias(PART)).distinct()
@@ -219,11 +218,9 @@ def stream_campaign_daily_summary(spark: SparkSession, source: str, files_per_tr
             return df.where(F.col("kind") == kind).select(*kinds[kind][0])
 
         # campaign_spend is unique on (date, channel, campaign_id) and repeats are copies
-        append_new(rows("spend").dropDuplicates(["date", "channel", "campaign_id"]), paths["spend"],
-                   ["date", "channel", "campaign_id"], "date")
-        append_new(rows("sessions").where(F.col("campaign_id").isNotNull()).dropDuplicates(["session_id"]),
-                   paths["sessions"], ["session_id"], "session_date")
-        append_new(rows("orders").dropDuplicates(["order_id"]), paths["orders"], ["order_id"], "order_date")
+        append_new(rows("spend"), paths["spend"], ["date", "channel", "campaign_id"], "date")
+        append_new(rows("sessions").where(F.col("campaign_id").isNotNull()), paths["sessions"], ["session_id"], "session_date")
+        append_new(rows("orders"), paths["orders"], ["order_id"], "order_date")
         touched = df.where((F.col("kind") != "sessions") | F.col("campaign_id").isNotNull()).select(
             F.col("_date").alias("date"), "campaign_id"
         ).distinct()

@@ -20,12 +20,15 @@ at-least-once batch replay yields exactly-once results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.spreading import PLAIN_ROWS_PER_TASK, spread_by
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import table_path
 from cartwheel.sources.published import PART, append_parts, create_parts, new_folder, read_stored, switch_parts
@@ -38,17 +41,20 @@ FILES_PER_TRIGGER = 1_000
 def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A raw table read as a stream, files in arrival (modification) order.
 
-    ``source/name.parquet`` may be one file or a folder of files (the glob
-    matches either); each micro-batch takes up to ``files_per_trigger`` new files.
+    ``source/name.parquet`` may be one file or a folder of files; each micro-batch
+    takes up to ``files_per_trigger`` new files.
     """
     path = table_path(source, name)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path.rstrip("/") + "{,/*}")
+        # As a pattern, a path may be a single file. It must not match a folder's files too, or they are read twice.
+        .parquet(path.rstrip("/") + "{,}")
     )
 
 
+#: Rows of a partition that are written to one file, about.
+ROWS_PER_FILE = 500_000
 #: Partition of rows without a date.
 UNDATED = "1900-01-01"
 
@@ -83,39 +89,36 @@ def with_part(df: DataFrame, part: str | Column) -> DataFrame:
     return df.withColumn(PART, month_of(part) if isinstance(part, str) else part)
 
 
-def rebalanced(df: DataFrame) -> DataFrame:
-    """Group rows by partition before a partitioned write.
+def sizes_of(rows: DataFrame) -> dict:
+    """How many rows each partition has: at most the calendar's months or the bucket count."""
+    return dict(map(tuple, rows.groupBy(PART).count().collect()))
 
-    The rebalance hint lets adaptive execution put each partition's rows in
-    few tasks (so a small partition gets one file, not one per task) while
-    splitting a large partition into files of the advisory size.
-    """
-    return df.hint("rebalance", PART)
 
+def gathered(rows: DataFrame, keys: Sequence[str], sizes: Mapping) -> DataFrame:
+    """The rows as they are to be written: each partition in few tasks, and equal keys in one.
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+    Large partitions are cut into slices by key, told by the new column ``_slice``. Rows are
+    therefore shuffled once, both for grouping by partition, slice and keys and for the write.
+    """
+    slices = math.ceil(max(sizes.values(), default=1) / ROWS_PER_FILE)
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+    return spread_by(dealt, [PART, "_slice"], sum(sizes.values()), PLAIN_ROWS_PER_TASK)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], part: str | Column) -> None:
-    """Append the rows whose key is not yet in the table at ``path``.
+    """Append the rows whose key is not yet in the table at ``path``, one for each key.
 
-    ``rows`` must be unique on ``keys``; ``part`` (a date column, partitioned
-    by month, or an expression) must be the same for all rows of a key, so
-    the anti-join also matches on the partition and reads only the stored
-    partitions present in the batch.
+    ``part`` (a date column, partitioned by month, or an expression) must be the
+    same for all rows of a key, so only the stored partitions present in the batch
+    are read. The rows are read twice, first to count them, so they should be cheap to read.
     """
-    spark = rows.sparkSession
-    # the rows feed both the partition list and the write; keep them
-    rows = with_part(rows, part).persist()
-    parts, known = parts_of(rows), read_stored(spark, path)
+    spark, rows = rows.sparkSession, with_part(rows, part)
+    sizes, known = sizes_of(rows), read_stored(spark, path)
     if known is None:
         create_parts(rows, path)
-        new = rows
     else:
-        new = rows.join(known.where(F.col(PART).isin(parts)).select(PART, *keys), [PART, *keys], "left_anti")
-    append_parts(rebalanced(new), path, parts)
-    rows.unpersist()
+        rows = rows.join(known.where(F.col(PART).isin(list(sizes))).select(PART, *keys), [PART, *keys], "left_anti")
+    append_parts(gathered(rows, keys, sizes).dropDuplicates([PART, "_slice", *keys]), path, list(sizes))
 
 
 def upsert(
@@ -128,26 +131,39 @@ def upsert(
     by default) count as changes; the partitions holding a change are
     written anew, and each then takes its old one's place at once. Rows of other
     keys in them are never at risk.
+
+    Old and new rows meet by grouping, not by a join, so none of them are
+    sent to Spark's driver, and each is shuffled once.
     """
     spark, folder = rows.sparkSession, new_folder(path)
-    # the rows feed both the partition filter and the comparison; keep them
+    # the rows are counted first and then written; keep them
     rows = with_part(rows, part).persist()
-    stored = read_stored(spark, path)
+    sizes, stored = sizes_of(rows), read_stored(spark, path)
     if stored is None:
         create_parts(rows, path)
-        stored = read_stored(spark, path)
-    value_cols = [c for c in rows.columns if c not in keys and c != PART] if compare is None else list(compare)
-    # a key never changes partition, so only the batch's partitions are read
-    old = stored.where(in_partitions_of(rows)).select(*keys, *value_cols, F.col(PART).alias("_old_part"))
-    j = rows.join(old, null_safe_on(rows, old, keys) & (rows[PART] == old["_old_part"]), "left")
-    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(old[c]) for c in value_cols], F.lit(True))
-    changed = j.where(F.col("_old_part").isNull() | ~same).select(rows["*"]).persist()
-    parts = parts_of(changed)
-    if parts:
-        rewritten = stored.where(F.col(PART).isin(parts)).select(*rows.columns)
-        kept = rewritten.join(changed.select(*keys), null_safe_on(rewritten, changed, keys), "left_anti")
-        rebalanced(kept.unionByName(changed)).write.partitionBy(PART).parquet(folder)
-    changed.unpersist()
-    rows.unpersist()
+        merged, parts = gathered(rows, keys, sizes).drop("_slice"), list(sizes)
+    else:
+        values = [c for c in rows.columns if c not in keys and c != PART]
+        # a key never changes partition, so only the batch's partitions are read
+        old = stored.where(F.col(PART).isin(list(sizes)))
+        both = rows.select(PART, *keys, F.struct(F.lit(True).alias("_new"), *values).alias("_row")).unionByName(
+            old.select(PART, *keys, F.struct(F.lit(False).alias("_new"), *values).alias("_row"))
+        )
+        before, now = (F.any_value(F.when(F.col("_row._new") == new, F.col("_row")), True) for new in (False, True))
+        pairs = (
+            gathered(both, keys, Counter(sizes) + Counter(sizes_of(old)))
+            .groupBy(PART, "_slice", *keys)
+            .agg(before.alias("_before"), now.alias("_now"))
+            .persist()
+        )
+        compared = values if compare is None else compare
+        same = reduce(lambda a, b: a & b, [F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")) for c in compared], F.lit(True))
+        parts = parts_of(pairs.where(F.col("_now").isNotNull() & (F.col("_before").isNull() | ~same)))
+        row = F.coalesce("_now", "_before")
+        merged = pairs.where(F.col(PART).isin(parts)).select(PART, *keys, *(row[c].alias(c) for c in values))
     if parts:
+        merged.select(*rows.columns).write.partitionBy(PART).parquet(folder)
         switch_parts(spark, path, folder, parts)
+    if stored is not None:
+        pairs.unpersist()
+    rows.unpersist()

@@ -8,12 +8,15 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import clean_orders, distinct_sessions
 from cartwheel.operators.marts import campaign_daily_summary, sessions_daily
 from cartwheel.operators.segments import order_segments
 from cartwheel.sources.tables import ShopTables
 from cartwheel.streaming import jobs
+from cartwheel.streaming.jobs import run_stream
+from cartwheel.streaming.tables import stream_table
 from tests.conftest import rows_of_spark
 
 STREAMED = ("shop_orders", "web_sessions", "campaign_spend")
@@ -120,3 +123,16 @@ def test_stop_and_restart_neither_loses_nor_repeats(spark, sf0001):
     same(jobs.stream_order_segments(spark, live, files_per_trigger=1), order_segments(clean_orders(t.shop_orders)))
     want = campaign_daily_summary(t.campaign_spend, t.web_sessions, clean_orders(t.shop_orders), t.shop_campaigns)
     same(jobs.stream_campaign_daily_summary(spark, live, files_per_trigger=1), want)
+
+
+def test_a_stream_reads_each_file_once(spark, tmp_path):
+    rows = spark.range(40).select(F.col("id").alias("session_id"), F.lit("2024-01-05").cast("date").alias("session_date"))
+    rows.repartition(4).write.parquet(f"{tmp_path}/folder/web_sessions.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/made")
+    (tmp_path / "file").mkdir()
+    (tmp_path / "file/web_sessions.parquet").write_bytes(next((tmp_path / "made").glob("part-*.parquet")).read_bytes())
+    for kind in ("folder", "file"):
+        read = []
+        stream = stream_table(spark, f"{tmp_path}/{kind}", "web_sessions")
+        run_stream(stream, lambda df, batch_id: read.append(df.count()), f"{tmp_path}/progress/{kind}")
+        assert sum(read) == 40
