@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.cleaning import clean_orders
+from cartwheel.operators.cleaning import incomplete_order_rule
 from cartwheel.operators.marts import FACT_COLUMNS, order_line_fact
 from cartwheel.operators.segments import classify_customers, customer_segments, order_segments
 from cartwheel.sources.schemas import SCHEMAS
@@ -30,13 +30,9 @@ HISTORY_COLUMNS = ("customer_id", "first_order_date", "order_count", "last_order
 SEGMENT_COLUMNS = (*HISTORY_COLUMNS, "days_since_last_order", "segment", "recency_bucket")
 
 
-def _known_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path).drop("part_month")
-
-
 def add_orders(orders_batch: DataFrame, path: str) -> DataFrame:
-    """Add the batch's clean orders to the known orders; return them."""
-    new = clean_orders(orders_batch)
+    """Add the batch's complete orders to the known orders, each once; return them as they came."""
+    new = orders_batch.where(~incomplete_order_rule())
     append_new(new, path, ["order_id"], "order_date")
     return new
 
@@ -61,6 +57,7 @@ def merge_order_line_fact(
     """
     root = state.rstrip("/")
     orders_path, lines_path, fact_path = f"{root}/known_orders", f"{root}/known_lines", f"{root}/fact"
+    stored = read_stored(spark, fact_path)
     new_orders = add_orders(orders_batch, orders_path)
     (
         lines_batch.select(*SCHEMAS["order_lines"].names)
@@ -70,7 +67,7 @@ def merge_order_line_fact(
         .partitionBy("batch_id")
         .parquet(lines_path)
     )
-    known = _known_orders(spark, orders_path)
+    known = read_stored(spark, orders_path).drop("part_month")
     # semi- and anti-joins below ignore repeated keys, so no id list is de-duplicated
     line_ids = lines_batch.select("order_id")
     touched_ids = new_orders.select("order_id").union(line_ids)
@@ -81,7 +78,6 @@ def merge_order_line_fact(
     # whole history, and feed the header join and the line filter
     history = known.join(customers, "customer_id", "left_semi").persist()
     seg = order_segments(history).persist()
-    stored = read_stored(spark, fact_path)
     if stored is None:
         affected = seg.select("order_id")
     else:
@@ -111,10 +107,12 @@ def merge_customer_segments(
     ``as_of`` on reading, so customers without new orders age too."""
     root = state.rstrip("/")
     orders_path, out_path = f"{root}/known_orders", f"{root}/customer_segments"
-    new_orders = add_orders(orders_batch, orders_path)
-    touched = new_orders.select("customer_id").distinct()
-    history = _known_orders(spark, orders_path).join(touched, "customer_id", "left_semi")
-    rows = customer_segments(customers, history, as_of).select(*HISTORY_COLUMNS)
-    upsert(rows, out_path, ["customer_id"], bucket_of("customer_id", CUSTOMER_BUCKETS))
+    if read_stored(spark, out_path) is None or not orders_batch.isEmpty():
+        new_orders = add_orders(orders_batch, orders_path)
+        # Lists of customers are shuffled, not broadcast: each batch would send them through Spark's driver.
+        touched = new_orders.select("customer_id").distinct().hint("merge")
+        history = read_stored(spark, orders_path).select("customer_id", "order_date").join(touched, "customer_id", "left_semi")
+        rows = customer_segments(customers.hint("merge"), history, as_of).select(*HISTORY_COLUMNS)
+        upsert(rows, out_path, ["customer_id"], bucket_of("customer_id", CUSTOMER_BUCKETS))
     stored = classify_customers(read_stored(spark, out_path).select(*HISTORY_COLUMNS), as_of)
     return stored.withColumn("days_since_last_order", F.col("days_since_last_order").cast("int")).select(*SEGMENT_COLUMNS)

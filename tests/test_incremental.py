@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.marts import order_line_fact
 from cartwheel.operators.segments import customer_segments, order_segments
+from cartwheel.plans import incremental
 from cartwheel.plans.incremental import merge_customer_segments, merge_order_line_fact
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import ShopTables, table_path
@@ -43,3 +44,17 @@ def test_segment_merge_with_a_rerun(spark, sf0001):
         out = merge_customer_segments(spark, state, t.shop_customers, ob[i], "2025-09-30" if i == 9 else "2024-12-31")
     want = customer_segments(t.shop_customers, clean_orders(t.shop_orders))
     assert rows_of_spark(out) == rows_of_spark(want)
+
+
+def test_a_batch_without_rows_recomputes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    t = ShopTables(spark, sf0001)
+    orders = t.shop_orders.limit(50)
+    segments = merge_customer_segments(spark, f"{tmp_path}/segments", t.shop_customers, orders)
+    want = rows_of_spark(segments)
+
+    def fail(*args):
+        raise AssertionError("rows were merged")
+
+    monkeypatch.setattr(incremental, "upsert", fail)
+    segments = merge_customer_segments(spark, f"{tmp_path}/segments", t.shop_customers, orders.limit(0))
+    assert rows_of_spark(segments) == want
