@@ -22,6 +22,8 @@ from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.published import read_stored
 from cartwheel.streaming.tables import append_new, bucket_of, upsert
 
+#: Columns of an order that the fact needs.
+HEADER_COLUMNS = ("order_id", "customer_id", "order_date", "city", "state", "country")
 FACT_KEYS = ["order_id", "order_line_id", "product_id"]
 # Hash buckets of the stored customer segments: a batch rewrites only the
 # buckets holding changed customers.
@@ -58,6 +60,8 @@ def merge_order_line_fact(
     root = state.rstrip("/")
     orders_path, lines_path, fact_path = f"{root}/known_orders", f"{root}/known_lines", f"{root}/fact"
     stored = read_stored(spark, fact_path)
+    if stored is not None and orders_batch.isEmpty() and lines_batch.isEmpty():
+        return stored.select(*FACT_COLUMNS)
     new_orders = add_orders(orders_batch, orders_path)
     (
         lines_batch.select(*SCHEMAS["order_lines"].names)
@@ -67,7 +71,7 @@ def merge_order_line_fact(
         .partitionBy("batch_id")
         .parquet(lines_path)
     )
-    known = read_stored(spark, orders_path).drop("part_month")
+    known = read_stored(spark, orders_path).select(*HEADER_COLUMNS)
     # semi- and anti-joins below ignore repeated keys, so no id list is de-duplicated
     line_ids = lines_batch.select("order_id")
     touched_ids = new_orders.select("order_id").union(line_ids)

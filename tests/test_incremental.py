@@ -48,13 +48,15 @@ def test_segment_merge_with_a_rerun(spark, sf0001):
 
 def test_a_batch_without_rows_recomputes_nothing(spark, sf0001, tmp_path, monkeypatch):
     t = ShopTables(spark, sf0001)
-    orders = t.shop_orders.limit(50)
+    orders, lines = t.shop_orders.limit(50), t.order_lines.limit(50)
     segments = merge_customer_segments(spark, f"{tmp_path}/segments", t.shop_customers, orders)
-    want = rows_of_spark(segments)
+    fact = merge_order_line_fact(spark, f"{tmp_path}/fact", orders, lines, t.shop_products, 0)
+    want = rows_of_spark(segments), rows_of_spark(fact)
 
     def fail(*args):
         raise AssertionError("rows were merged")
 
     monkeypatch.setattr(incremental, "upsert", fail)
     segments = merge_customer_segments(spark, f"{tmp_path}/segments", t.shop_customers, orders.limit(0))
-    assert rows_of_spark(segments) == want
+    fact = merge_order_line_fact(spark, f"{tmp_path}/fact", orders.limit(0), lines.limit(0), t.shop_products, 1)
+    assert (rows_of_spark(segments), rows_of_spark(fact)) == want
