@@ -97,7 +97,7 @@ FACT_COLUMNS = (
 
 
 def order_line_fact(
-    lines: DataFrame, orders: DataFrame, segments: DataFrame | None, products: DataFrame
+    lines: DataFrame, orders: DataFrame, segments: DataFrame | None, products: DataFrame, by_date: bool = False
 ) -> DataFrame:
     """Order-line fact with product, ship-to place, customer and segment.
 
@@ -107,6 +107,8 @@ def order_line_fact(
     without lines drop out; an unknown product gives NULL name and category.
     Lines are aggregated before the join on order_id, where adaptive
     execution can split an order with very many lines across tasks.
+    ``by_date`` gives the fact in the order of :func:`date_order_sort`. Rows are
+    dealt by date before they get their product's texts, so these aren't shuffled.
     """
     header = orders.select(
         "order_id",
@@ -119,9 +121,12 @@ def order_line_fact(
     fact = order_line_totals(lines).join(header, "order_id")
     if segments is not None:
         fact = fact.join(segments.select("order_id", "segment"), "order_id", "left")
-    return fact.join(products.select("product_id", "product_name", "category"), "product_id", "left").select(
+    if by_date:
+        fact = fact.repartitionByRange(*date_order_sort())
+    fact = fact.join(products.select("product_id", "product_name", "category"), "product_id", "left").select(
         *(c for c in FACT_COLUMNS if c != "segment" or segments is not None)
     )
+    return fact.orderBy(*date_order_sort()) if by_date else fact
 
 
 def spend_daily(spend: DataFrame) -> DataFrame:

@@ -95,6 +95,10 @@ def test_dedupe_sessions_matches_nulls_and_keeps_lowest_id(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMAS["web_sessions"])
     assert sorted(r.session_id for r in cleaning.dedupe_sessions(df).collect()) == [10, 12]
+    origins = cleaning.number_origins(df)
+    numbered = cleaning.dedupe_sessions(df, origins)
+    assert sorted(numbered.collect()) == sorted(cleaning.dedupe_sessions(df).collect())
+    assert cleaning.number_origins(df, most=1) is None
 
 
 def test_dedupe_order_lines_tie_break(spark):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.segments import order_segments
 from cartwheel.plans import marts as pm
 from cartwheel.sources.published import read_stored
 from cartwheel.sources.schemas import RAW_TABLES
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import ShopTables, read_table
 from tests.conftest import rows_of_spark
 
 
@@ -47,3 +48,15 @@ def test_marts_are_published_together_or_not_at_all(spark, sf0001, tmp_path, mon
 
     second = {r.mart: (r.row_count, r.revenue) for r in pm.refresh_clean_warehouse(spark, source, output).collect()}
     assert second == first
+
+
+def test_fact_by_date_is_sorted_and_shuffles_no_product_texts(spark, sf0001):
+    t = ShopTables(spark, sf0001)
+    orders = pm.cleaned_orders(t)
+    plain, by_date = (
+        pm.marts.order_line_fact(t.order_lines, orders, order_segments(orders), t.shop_products, by_date=b) for b in (False, True)
+    )
+    rows = [(r.date, r.order_id) for r in by_date.collect()]
+    assert rows == sorted(rows) and rows_of_spark(by_date) == rows_of_spark(plain)
+    plan = by_date._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("BroadcastHashJoin") < plan.index("rangepartitioning")
