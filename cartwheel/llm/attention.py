@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -15,19 +16,21 @@ BATCH = 16
 #: Numbers that stand for a token, and the length of a step in learning.
 WIDTH = 16
 RATE = 0.1
+#: What scores are multiplied by before one is added and the sum raised to the power of 64.
+SMALL = np.float32(1 / 64)
 #: Added to what a token looks at: nothing for itself and what came before, enough to hide what comes after.
 FAR = np.float32(-1e4)
 HIDDEN = np.where(np.arange(2 * WINDOW)[None, :] <= np.arange(WINDOW)[:, None] + WINDOW, 0, FAR).astype(np.float32)
 
 
 def soft_weights(x: np.ndarray) -> np.ndarray:
-    """Positive weights that rise with x, (1 + x/64) ** 64 in place of exp(x), which costs more. Changes x.
+    """Positive weights that rise with a score, (1 + score/64) ** 64 in place of exp(score). Takes x = 1 + score/64 and changes it.
 
-    They stay large enough for products of them not to slow the processor as denormal numbers do.
+    They stay large enough for products of them not to slow the processor as
+    denormal numbers do, and small enough to be added up.
     """
-    x *= np.float32(1 / 64)
-    x += np.float32(1)
-    np.maximum(x, np.float32(0.5), out=x)
+    if x.size and (x.min() < 0.5 or x.max() > 3.5):
+        x.clip(0.5, 3.5, out=x)
     for _ in range(6):
         np.multiply(x, x, out=x)
     return x
@@ -37,16 +40,26 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
 
 
-def add_runs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of sorted ones, and the sum of the values of each."""
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.add.reduceat(values, first, 0) if len(first) else values[:0]
+def add_up(rows: np.ndarray, values: np.ndarray, at: np.ndarray | None = None, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, all below 65,536, which sort faster as short numbers, and the sum of the values of each.
+
+    With `at` and `times`, row i has values[at[i]] * times[i]. Adds the values two by
+    two, as complex numbers, which takes half as many steps.
+    """
+    short = rows.astype(np.uint16)
+    order = np.argsort(short, kind="stable")
+    short = short[order]
+    first = np.flatnonzero(np.append(True, short[1:] != short[:-1])[: len(short)])
+    values = values.take(order if at is None else at[order], 0)
+    if times is not None:
+        values *= times[order][:, None]
+    return short[first].astype(np.int64), np.add.reduceat(values.view(np.complex64), first, 0).view(np.float32) if len(first) else values
 
 
-def add_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for rows in any order, all below 65,536, which sort faster as short numbers."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    return add_runs(rows[order], values.take(order, 0))
+@cache
+def consecutive(**sizes: int) -> dict[str, slice]:
+    ends = np.cumsum([*sizes.values()]).tolist()
+    return {k: slice(end - n, end) for (k, n), end in zip(sizes.items(), ends)}
 
 
 def with_last(x: np.ndarray) -> np.ndarray:
@@ -55,11 +68,29 @@ def with_last(x: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(x, (runs, n - 1, 2 * size, width), x.strides)
 
 
+def with_last_turned(x: np.ndarray) -> np.ndarray:
+    """The same with each token as a column, which makes products with it faster than turning the view would."""
+    runs, n, size, width = x.shape
+    x = np.ascontiguousarray(x.reshape(runs, n * size, width).transpose(0, 2, 1))
+    run, line, token = x.strides
+    return np.lib.stride_tricks.as_strided(x, (runs, n - 1, width, 2 * size), (run, size * token, line, token))
+
+
+def by_run(x: np.ndarray) -> np.ndarray:
+    """All windows of a run end to end: products of one run at a time stay in the processor's cache."""
+    return x.reshape(len(x), -1, x.shape[-1])
+
+
+def summed_product(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """x.T @ y over the tokens of all runs."""
+    return np.matmul(x.transpose(0, 2, 1), y).sum(0)
+
+
 def fold(x: np.ndarray, out: np.ndarray) -> None:
     """Adds up what such a view's two halves hold for the same tokens."""
-    out[:, 1:] = x[:, :, WINDOW:]
-    out[:, 0] = 0
-    out[:, :-1] += x[:, :, :WINDOW]
+    out[:, 0] = x[:, 0, :WINDOW]
+    np.add(x[:, :-1, WINDOW:], x[:, 1:, :WINDOW], out=out[:, 1:-1])
+    out[:, -1] = x[:, -1, WINDOW:]
 
 
 @dataclass(frozen=True)
@@ -99,10 +130,19 @@ class Choices:
         return cls(np.append(0, np.cumsum(np.bincount(token, minlength=n))), node[order], side[order], np.array(odds, np.float32))
 
     def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The choices that lead to each of the tokens: its place among them, node and side."""
-        n = self.first[tokens + 1] - self.first[tokens]
-        at = np.repeat(self.first[tokens] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.repeat(np.arange(len(tokens)), n), self.node[at], self.side[at]
+        """The choices that lead to each of the tokens: its place among them, node and side.
+
+        First come the first choices of all tokens that have any, those with most
+        choices in front, then their second ones in the same order, and so on.
+        """
+        begin = self.first[tokens]
+        n = self.first[tokens + 1] - begin
+        order = np.argsort(-n.astype(np.int16), kind="stable")
+        begin, many = begin[order], (len(n) - np.cumsum(np.bincount(n))[:-1]).tolist()
+        if not many:
+            return order[:0], self.node[:0], self.side[:0]
+        at = np.concatenate([begin[:k] + i for i, k in enumerate(many)])
+        return np.concatenate([order[:k] for k in many]), self.node[at], self.side[at]
 
 
 @dataclass
@@ -134,9 +174,8 @@ class AttentionModel:
 
     def parts(self) -> dict[str, slice]:
         """Which rows of the weights are whose."""
-        sizes = {"embed": len(self.classes), "query": WIDTH, "key": WIDTH, "value": WIDTH, "place": 2 * WINDOW * WINDOW // WIDTH, "out": len(self.pairs), "node": len(self.choices.odds)}
-        ends = np.cumsum([*sizes.values()]).tolist()
-        return {k: slice(end - n, end) for (k, n), end in zip(sizes.items(), ends)}
+        places = 2 * WINDOW * WINDOW // WIDTH
+        return consecutive(embed=len(self.classes), query=WIDTH, key=WIDTH, value=WIDTH, place=places, out=len(self.pairs), node=len(self.choices.odds))
 
     def maps(self) -> np.ndarray:
         """The query, key and value maps side by side."""
@@ -146,24 +185,29 @@ class AttentionModel:
     def attend(self, mapped: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How much each token looks at each of those before it, and the mix of their values."""
         query, key, value = (mapped[..., i * WIDTH : (i + 1) * WIDTH] for i in range(3))
-        looks = np.matmul(query[:, 1:], with_last(key).transpose(0, 1, 3, 2))
+        looks = np.matmul(query[:, 1:], with_last_turned(key))
         looks += self.weights[self.parts()["place"]].reshape(WINDOW, 2 * WINDOW) + HIDDEN
         looks[first, :, :WINDOW] = FAR
+        looks *= SMALL
+        looks += np.float32(1)
         looks /= row_sums(soft_weights(looks))
         return looks, np.matmul(looks, with_last(value))
 
+    def follow(self, mixed: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Weights of the classes that may follow the tokens `last`, given what is mixed from those before."""
+        out = np.matmul(by_run(mixed), (self.weights[self.parts()["out"]] * SMALL).T.copy())
+        out += (self.pairs * SMALL + np.float32(1)).take(self.classes.take(last.reshape(len(last), -1)), 0)
+        return soft_weights(out)
+
     def log_probs(self, texts: Windows) -> np.ndarray:
         """Natural log of the chance of each token of `texts.after`."""
         p = {k: self.weights[rows] for k, rows in self.parts().items()}
         mapped, out = p["embed"] @ self.maps(), np.empty(texts.after.shape, np.float32)
         for i in range(0, len(out), BATCH):
             tokens, then = texts.own[i : i + BATCH], texts.after[i : i + BATCH].ravel()
-            late = tokens[:, 1:].ravel()
-            mixed = self.attend(mapped.take(tokens, 0), texts.first[i : i + BATCH])[1].reshape(-1, WIDTH)
-            mixed += p["embed"].take(late, 0)
-            follow = mixed @ p["out"].T
-            follow += self.pairs.take(self.classes.take(late), 0)
-            soft_weights(follow)
+            mixed = self.attend(mapped.take(tokens, 0), texts.first[i : i + BATCH])[1]
+            mixed += p["embed"].take(tokens[:, 1:], 0)
+            follow, mixed = self.follow(mixed, tokens[:, 1:]).reshape(len(then), -1), mixed.reshape(-1, WIDTH)
             right = follow[np.arange(len(then)), self.classes.take(then)]
             at, node, side = self.choices.ways(then)
             odds = side * (np.einsum("ij,ij->i", mixed.take(at, 0), p["node"].take(node, 0)) + self.choices.odds[node])
@@ -174,59 +218,66 @@ class AttentionModel:
     def slopes(self, texts: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """How the log-probability of the real tokens changes with the rows of each part: (rows, slopes)."""
         p = {k: self.weights[rows] for k, rows in self.parts().items()}
-        flat = lambda x: x.reshape(-1, x.shape[-1])
         tokens, then, real = texts.own, texts.after.ravel(), texts.real.ravel()
         seen, maps = p["embed"].take(tokens, 0), self.maps()
-        mapped = (flat(seen) @ maps).reshape(*tokens.shape, 3 * WIDTH)
+        mapped = np.matmul(by_run(seen), maps).reshape(*tokens.shape, 3 * WIDTH)
         query, key, value = (mapped[..., i * WIDTH : (i + 1) * WIDTH] for i in range(3))
         looks, values = self.attend(mapped, texts.first)
-        mixed = flat(values + seen[:, 1:])
+        mixed = values + seen[:, 1:]
 
-        error = mixed @ p["out"].T
-        error += self.pairs.take(self.classes.take(tokens[:, 1:].ravel()), 0)
-        soft_weights(error)
-        error *= real[:, None] / -row_sums(error)
-        error[np.arange(len(then)), self.classes.take(then)] += real
+        error = self.follow(mixed, tokens[:, 1:])
+        error *= texts.real.reshape(len(tokens), -1, 1) / -row_sums(error)
+        error.ravel()[np.arange(0, error.size, error.shape[-1]) + self.classes.take(then)] += real
+        to_mixed = np.matmul(error, p["out"]).reshape(-1, WIDTH)
         at, node, side = self.choices.ways(np.where(real, then, 0))
-        context, chosen = mixed.take(at, 0), p["node"].take(node, 0)
-        odds = side * (np.einsum("ij,ij->i", context, chosen) + self.choices.odds[node])
-        miss = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
-        to_mixed = error @ p["out"]
-        chosen *= miss
-        context *= miss
-        at, slope = add_runs(at, chosen)
-        to_mixed[at] += slope
+        # The token with most choices comes first among those with a first choice, a second one, and so on.
+        nth = [*np.flatnonzero(at == at[:1]).tolist(), len(at)]
+        one = at[: nth[min(1, len(nth) - 1)]]
+        context, chosen = mixed.reshape(-1, WIDTH).take(one, 0), p["node"].take(node, 0)
+        odds, slope = self.choices.odds[node], np.zeros_like(context)
+        for start, end in zip(nth, nth[1:]):
+            odds[start:end] += np.einsum("ij,ij->i", context[: end - start], chosen[start:end])
+        miss = side / (1 + np.exp(np.minimum(side * odds, 80)))
+        chosen *= miss[:, None]
+        for start, end in zip(nth, nth[1:]):
+            slope[: end - start] += chosen[start:end]
+        to_mixed[one] += slope
 
         by_window = to_mixed.reshape(values.shape)
-        to_looks = np.matmul(by_window, with_last(value).transpose(0, 1, 3, 2))
+        to_looks = np.matmul(by_window, with_last_turned(value))
         to_looks -= row_sums(by_window * values)
         to_looks *= looks
         to_mapped = np.empty_like(mapped)
         to_mapped[:, 0, :, :WIDTH] = 0
-        to_mapped[:, 1:, :, :WIDTH] = np.matmul(to_looks, with_last(key))
-        fold(np.matmul(to_looks.transpose(0, 1, 3, 2), query[:, 1:]), to_mapped[..., WIDTH : 2 * WIDTH])
-        fold(np.matmul(looks.transpose(0, 1, 3, 2), by_window), to_mapped[..., 2 * WIDTH :])
-        to_seen = (flat(to_mapped) @ maps.T).reshape(seen.shape)
+        np.matmul(to_looks, with_last(key), out=to_mapped[:, 1:, :, :WIDTH])
+        to_both = np.empty((*looks.shape[:2], 2 * WINDOW, 2 * WIDTH), np.float32)
+        np.matmul(to_looks.transpose(0, 1, 3, 2), query[:, 1:], out=to_both[..., :WIDTH])
+        np.matmul(looks.transpose(0, 1, 3, 2), by_window, out=to_both[..., WIDTH:])
+        fold(to_both, to_mapped[..., WIDTH:])
+        to_seen = np.matmul(by_run(to_mapped), maps.T.copy()).reshape(seen.shape)
         to_seen[:, 1:] += by_window
-        to_maps, lines = flat(seen).T @ flat(to_mapped), np.arange(WIDTH)
+        to_maps, lines = summed_product(by_run(seen), by_run(to_mapped)), np.arange(WIDTH)
         return {
-            "embed": add_up(tokens.ravel(), flat(to_seen)),
+            "embed": add_up(tokens.ravel(), to_seen.reshape(-1, WIDTH)),
             "query": (lines, to_maps[:, :WIDTH] * np.float32(WIDTH**-0.5)),
             "key": (lines, to_maps[:, WIDTH : 2 * WIDTH]),
             "value": (lines, to_maps[:, 2 * WIDTH :]),
             "place": (np.arange(len(p["place"])), to_looks.sum((0, 1)).reshape(-1, WIDTH)),
-            "out": (np.arange(len(self.pairs)), error.T @ mixed),
-            "node": add_up(node, context),
+            "out": (np.arange(len(self.pairs)), summed_product(by_run(mixed), error).T),
+            "node": add_up(node, mixed.reshape(-1, WIDTH), at, miss),
         }
 
     def learn(self, texts: Windows) -> None:
         """Gradient ascent over all the windows once, in a random order of runs. Rows that have moved much take smaller steps."""
         order, parts = np.random.default_rng(5).permutation(len(texts.own)), self.parts()
         for i in range(0, len(order), BATCH):
-            for k, (rows, slope) in self.slopes(texts.pick(order[i : i + BATCH])).items():
-                rows = rows + parts[k].start
-                self.squares[rows] += (slope * slope).mean(1)
-                self.weights[rows] += np.float32(RATE) * slope / np.sqrt(self.squares[rows])[:, None]
+            found = self.slopes(texts.pick(order[i : i + BATCH]))
+            rows = np.concatenate([rows + parts[k].start for k, (rows, _) in found.items()])
+            slope = np.concatenate([slope for _, slope in found.values()])
+            squares = self.squares[rows] + np.einsum("ij,ij->i", slope, slope) / np.float32(WIDTH)
+            self.squares[rows] = squares
+            slope *= (np.float32(RATE) / np.sqrt(squares))[:, None]
+            self.weights[rows] += slope
 
 
 @dataclass(frozen=True)

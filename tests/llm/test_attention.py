@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.attention import WIDTH, WINDOW, AttentionModel, Windows
+from cartwheel.llm.attention import WIDTH, WINDOW, AttentionModel, Windows, add_up
 from cartwheel.llm.language_model import score_texts
 from cartwheel.llm.queries import default_model_file, read
 
@@ -83,3 +83,24 @@ def test_scores_hardly_depend_on_how_rows_are_dealt(spark):
     )
     a, b = (np.array([x[k] for k in few]) for x in (few, many))
     assert np.corrcoef(a, b)[0, 1] > 0.98 and np.abs(a - b).mean() < 0.1 * np.abs(a).mean()
+
+
+def test_sums_by_row_equal_a_plain_loop():
+    rows, at = RNG.integers(0, 9, 50), RNG.integers(0, 20, 50)
+    values, times = RNG.normal(0, 1, (20, WIDTH)).astype(np.float32), RNG.normal(0, 1, 50).astype(np.float32)
+    found, sums = add_up(rows, values, at, times)
+    assert found.tolist() == sorted(set(rows.tolist()))
+    for row, total in zip(found, sums):
+        assert np.allclose(total, sum(values[a] * t for r, a, t in zip(rows, at, times) if r == row), atol=1e-5)
+    assert len(add_up(rows[:0], values, at[:0], times[:0])[0]) == 0
+
+
+def test_choices_come_first_ones_first(model):
+    tokens = np.array([0, 5, 1, 39, 5])
+    at, nodes, sides = model.choices.ways(tokens)
+    many = np.bincount(at, minlength=len(tokens))
+    nth = [int((at[:i] == a).sum()) for i, a in enumerate(at)]
+    assert nth == sorted(nth) and at[0] == at[nth.index(1)] and many[at[0]] == many.max()
+    for i, token in enumerate(tokens):
+        _, own, own_sides = model.choices.ways(np.array([token]))
+        assert nodes[at == i].tolist() == own.tolist() and sides[at == i].tolist() == own_sides.tolist()
