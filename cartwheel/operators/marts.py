@@ -138,7 +138,13 @@ def spend_daily(spend: DataFrame) -> DataFrame:
 
 
 def sessions_daily(sessions: DataFrame) -> DataFrame:
-    """Distinct campaign-tagged sessions per day and campaign."""
+    """Distinct campaign-tagged sessions per day and campaign.
+
+    Sessions that this function has counted before are returned as they are, so
+    several marts can share one count.
+    """
+    if "sessions" in sessions.columns:
+        return sessions
     return (
         sessions.where(F.col("campaign_id").isNotNull())
         .groupBy(F.col("session_date").alias("date"), "campaign_id")

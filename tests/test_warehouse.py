@@ -50,6 +50,24 @@ def test_marts_are_published_together_or_not_at_all(spark, sf0001, tmp_path, mon
     assert second == first
 
 
+def test_campaign_marts_share_one_count_of_the_sessions(spark, sf0001, tmp_path, monkeypatch):
+    t = ShopTables(spark, sf0001)
+    orders, seen = pm.cleaned_orders(t), []
+    undated = t.web_sessions.withColumn("session_date", F.lit(None).cast("date"))
+    tables = t.all() | {"web_sessions": t.web_sessions.union(t.web_sessions).union(undated)}
+    for name in ("campaign_daily_summary", "campaign_performance_daily"):
+        real = getattr(pm.marts, name)
+        monkeypatch.setattr(pm.marts, name, lambda spend, visits, *rest, real=real: seen.append(visits) or real(spend, visits, *rest))
+    written = pm.write_marts(tables, orders, str(tmp_path), pm.AS_OF, pm.SegmentDays())[1]
+    monkeypatch.undo()
+    assert seen[0] is seen[1] and "web_sessions" not in seen[0]._jdf.queryExecution().toString()  # read no more
+    spend, sessions, lines, campaigns = (tables[n] for n in ("campaign_spend", "web_sessions", "order_lines", "shop_campaigns"))
+    summary = pm.marts.campaign_daily_summary(spend, sessions, orders, campaigns)
+    performance = pm.marts.campaign_performance_daily(spend, sessions, orders, lines, order_segments(orders), campaigns)
+    assert rows_of_spark(written["campaign_daily_summary"]) == rows_of_spark(summary)
+    assert rows_of_spark(written["campaign_performance_daily"]) == rows_of_spark(performance)
+
+
 def test_fact_by_date_is_sorted_and_shuffles_no_product_texts(spark, sf0001):
     t = ShopTables(spark, sf0001)
     orders = pm.cleaned_orders(t)
