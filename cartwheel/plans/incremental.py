incremental_order_line_fact: compute each batch and its results once

Symptom: a merge read its batch of lines from the source four times and computed the new fact rows twice, and its plans grew until Spark's driver ran out of memory.
Evidence: opening the stored fact refreshed it after the new rows were counted, and so Spark dropped the kept rows, which were made from it. On sf0.1 a run of ten batches was stopped at 1,503 MB of driver memory.
Fix: upserts open the stored table before they keep rows. The batch's lines are read back from the known lines. The touched customers' orders and labels are checkpointed instead of kept with their whole plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1478 -> 1337 s, shuffle 4.06 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.06 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5177 -> 5049 s, shuffle 25.19 -> 25.95 GB, spill 3.19 -> 2.30 GB, read 27.43 -> 18.31 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1446 -> 1113 s, shuffle 3.70 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.71 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 625 -> 625 MB.

@@ -20,6 +20,7 @@ from cartwheel.operators.marts import FACT_COLUMNS, order_line_fact
 from cartwheel.operators.segments import classify_customers, customer_segments, order_segments
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.published import read_stored
+from cartwheel.sources.sinks import checkpoint_root
 from cartwheel.streaming.tables import append_new, bucket_of, upsert
 
 #: Columns of an order that the fact needs.
@@ -72,16 +73,16 @@ def merge_order_line_fact(
         .parquet(lines_path)
     )
     known = read_stored(spark, orders_path).select(*HEADER_COLUMNS)
-    # semi- and anti-joins below ignore repeated keys, so no id list is de-duplicated
-    line_ids = lines_batch.select("order_id")
-    touched_ids = new_orders.select("order_id").union(line_ids)
-    customers = known.join(touched_ids, "order_id", "left_semi").select("customer_id").union(
-        new_orders.select("customer_id")
-    )
+    known_lines = spark.read.parquet(lines_path)
+    # semi- and anti-joins below ignore repeated keys, so no id list is de-duplicated;
+    # the batch's lines are read from where they now lie, not from their source again
+    line_ids = known_lines.where(F.col("batch_id") == batch_id).select("order_id")
+    customers = known.join(line_ids, "order_id", "left_semi").select("customer_id").union(new_orders.select("customer_id"))
     # the touched customers' orders: their labels are recomputed from the
     # whole history, and feed the header join and the line filter
-    history = known.join(customers, "customer_id", "left_semi").persist()
-    seg = order_segments(history).persist()
+    checkpoint_root(spark)
+    history = known.join(customers, "customer_id", "left_semi").checkpoint()
+    seg = order_segments(history).checkpoint()
     if stored is None:
         affected = seg.select("order_id")
     else:
@@ -89,11 +90,9 @@ def merge_order_line_fact(
         relabelled = seg.join(stored.select("order_id", "segment"), ["order_id", "segment"], "left_anti")
         affected = relabelled.select("order_id").union(line_ids)
     header = history.join(affected, "order_id", "left_semi")
-    lines = spark.read.parquet(lines_path).drop("batch_id").join(affected, "order_id", "left_semi")
+    lines = known_lines.drop("batch_id").join(affected, "order_id", "left_semi")
     rows = order_line_fact(lines, header, seg, products)
     upsert(rows, fact_path, FACT_KEYS, "date")
-    seg.unpersist()
-    history.unpersist()
     return read_stored(spark, fact_path).select(*FACT_COLUMNS)
 
 

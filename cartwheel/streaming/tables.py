@@ -136,9 +136,11 @@ def upsert(
     sent to Spark's driver, and each is shuffled once.
     """
     spark, folder = rows.sparkSession, new_folder(path)
+    # The table is read first: that refreshes it, and Spark then drops all kept rows that were made from it.
+    stored = read_stored(spark, path)
     # the rows are counted first and then written; keep them
     rows = with_part(rows, part).persist()
-    sizes, stored = sizes_of(rows), read_stored(spark, path)
+    sizes = sizes_of(rows)
     if stored is None:
         create_parts(rows, path)
         merged, parts = gathered(rows, keys, sizes).drop("_slice"), list(sizes)

@@ -60,3 +60,26 @@ def test_a_batch_without_rows_recomputes_nothing(spark, sf0001, tmp_path, monkey
     segments = merge_customer_segments(spark, f"{tmp_path}/segments", t.shop_customers, orders.limit(0))
     fact = merge_order_line_fact(spark, f"{tmp_path}/fact", orders.limit(0), lines.limit(0), t.shop_products, 1)
     assert (rows_of_spark(segments), rows_of_spark(fact)) == want
+
+
+def test_a_batch_of_lines_is_computed_once(spark, sf0001, tmp_path):
+    t, computed = ShopTables(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(order_id):
+        computed.add(1)
+        return order_id
+
+    # Made-up odd rows: an order without an id, one without a customer, lines without an order and lines that come twice.
+    none = F.lit(None).cast("long")
+    orders = t.shop_orders.limit(100).union(t.shop_orders.limit(1).withColumn("order_id", none))
+    orders = orders.union(t.shop_orders.limit(1).withColumns({"order_id": F.lit(-1).cast("long"), "customer_id": none})).checkpoint()
+    known = t.order_lines.join(orders, "order_id", "left_semi").select(*t.order_lines.columns)
+    lines = known.union(known).union(t.order_lines.limit(5).withColumn("order_id", none)).checkpoint()
+    half = F.pmod(F.hash("order_line_id", "product_id"), F.lit(2)) == 0
+    merge_order_line_fact(spark, str(tmp_path), orders.limit(40), lines.where(half), t.shop_products, 0)
+    rest = lines.where(~half).withColumn("order_id", seen("order_id"))
+    got = merge_order_line_fact(spark, str(tmp_path), orders, rest, t.shop_products, 1)
+    assert computed.value == lines.where(~half).count()
+    clean = clean_orders(orders)
+    assert rows_of_spark(got) == rows_of_spark(order_line_fact(lines, clean, order_segments(clean), t.shop_products))

@@ -128,3 +128,17 @@ def test_tables_are_published_together(spark):
         assert {read_stored(spark, f"{path}/{t}").count() for t in made} == {n}
     filters = scan_filters(read_stored(spark, f"{path}/a"))
     assert filters and all("second" in f for f in filters), filters
+
+
+def test_upsert_computes_its_rows_once(spark, tmp_path):
+    path, computed = f"{tmp_path}/t", spark.sparkContext.accumulator(0)
+    upsert(spark.createDataFrame([(k, dt.date(2024, 1, 1), k) for k in range(20)], SCHEMA), path, ["k"], "d")
+
+    @F.udf("long")
+    def raised(v):
+        computed.add(1)
+        return v + 1
+
+    upsert(read_stored(spark, path).select("k", "d", raised("v").alias("v")), path, ["k"], "d")
+    assert stored_rows(spark, path) == [(k, dt.date(2024, 1, 1), k + 1) for k in range(20)]
+    assert computed.value == 20
