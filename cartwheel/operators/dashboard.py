dashboard_extract: shuffle each order once and customers without sums

Symptom: the extract shuffled 626 MB on ten times sf0.1, far more than it reads.
Evidence: clean orders were shuffled with all columns, 97 MB. The fact's rows, dealt by order already, were shuffled twice more by order, and then twice by customer with all their sums, about 82 MB each time.
Fix: orders are shuffled with the six columns that the fact needs. Orders are counted in the tasks that join the fact. Revenue, profit, units and orders are summed up without customers, and only distinct customers are still dealt by customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1423 -> 1136 s, shuffle 6.56 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.26 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 537 -> 973 MB; at 6 GB of input CPU 7000 -> 5223 s, shuffle 40.15 -> 18.20 GB, spill 3.81 -> 3.81 GB, read 2.35 -> 1.57 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1230 -> 947 s, shuffle 5.40 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.26 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 438 -> 839 MB.

@@ -9,10 +9,9 @@ from cartwheel.functions.expressions import blank_to_null, outer_trimmed
 from cartwheel.operators.cleaning import normalize_code
 from cartwheel.operators.reports import zero_money
 from cartwheel.operators.spreading import spread_by
+from cartwheel.sources.sinks import checkpoint_root
 
 DIMENSIONS = ("month", "category", "state", "segment")
-#: Columns of the order-line fact that the subtotals need.
-CUBE_COLUMNS = ("order_id", "customer_id", "date", "category", "state", "segment", "units", "line_revenue", "line_gross_profit")
 
 
 def sales_cube(fact: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def sales_cube(fact: DataFrame) -> DataFrame:
 
     Only an order's category varies between its rows. Its orders are therefore counted by
     adding up: one for each category where a row of the result has a category, else one
-    in all. Customers are told apart for each subset, after their rows are summed up.
+    in all. Only customers must be told apart for each subset, so no sums are shuffled with them.
     """
 
     def known(value: Column) -> Column:
@@ -38,23 +37,25 @@ def sales_cube(fact: DataFrame) -> DataFrame:
         "line_gross_profit",
     )
     sums = {"revenue": "line_revenue", "gross_profit": "line_gross_profit", "units": "units"}
-    parts = rows.groupBy("order_id", "customer_id", *DIMENSIONS).agg(*(F.sum(c).alias(name) for name, c in sums.items()))
-    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
-    cells = parts.withColumn("first", first.cast("int")).groupBy("customer_id", *DIMENSIONS).agg(
-        *(F.sum(name).alias(name) for name in sums), F.count(F.lit(1)).alias("in_category"), F.sum("first").alias("in_all")
+    # Both windows take the rows as they are sorted once, in the tasks where the fact's joins have gathered each order.
+    part = ("category", "customer_id", "month", "state", "segment")
+    in_category = F.row_number().over(Window.partitionBy("order_id", *part).orderBy("category")) == 1
+    in_all = F.row_number().over(Window.partitionBy("order_id").orderBy(*part)) == 1
+    # Read for the sums, for the customers and to count them, so the fact's joins are run once.
+    checkpoint_root(fact.sparkSession)
+    marked = rows.withColumns({"in_category": in_category.cast("int"), "in_all": in_all.cast("int")}).drop("order_id").checkpoint()
+    cells = marked.groupBy(*DIMENSIONS).agg(
+        *(F.sum(c).alias(name) for name, c in sums.items()), *(F.sum(c).alias(c) for c in ("in_category", "in_all"))
     )
-    # A customer's rows for all subsets are made and added up in one task; only sums leave it.
     subset = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))).alias("subset")
     shown = {d: F.col("subset").bitwiseAND(1 << i) != 0 for i, d in enumerate(DIMENSIONS)}
-    each = spread_by(cells, "customer_id", fact.count()).select("*", subset).select(
-        "customer_id",
-        "subset",
-        *(F.when(shown[d], F.col(d)).alias(d) for d in DIMENSIONS),
-        *sums,
-        F.when(shown["category"], F.col("in_category")).otherwise(F.col("in_all")).alias("orders"),
-    )
-    of_customer = each.groupBy("customer_id", "subset", *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in (*sums, "orders")))
-    return of_customer.groupBy("subset", *DIMENSIONS).agg(
+    values = [F.when(shown[d], F.col(d)).alias(d) for d in DIMENSIONS]
+    # A customer's rows for all subsets are made and told apart in one task; only counts leave it.
+    buyers = spread_by(marked.select("customer_id", *DIMENSIONS).distinct(), "customer_id", marked.count())
+    customers = buyers.select("*", subset).select("customer_id", "subset", *values).distinct()
+    orders = F.when(shown["category"], F.col("in_category")).otherwise(F.col("in_all")).alias("orders")
+    totals = cells.select("*", subset).select("subset", *values, *sums, orders)
+    return customers.unionByName(totals, allowMissingColumns=True).groupBy("subset", *DIMENSIONS).agg(
         zero_money(F.sum("revenue")).alias("revenue"),
         zero_money(F.sum("gross_profit")).alias("gross_profit"),
         F.sum("units").cast("long").alias("units"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,13 +31,13 @@ from cartwheel.sources.tables import ShopTables
 AS_OF = "2025-09-30"
 
 
-def cleaned_orders(t: ShopTables) -> DataFrame:
+def cleaned_orders(t: ShopTables, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Clean orders computed once and checkpointed to the shared checkpoint
     folder. Jobs that read orders in several branches (header, segments,
     campaign aggregates) then de-duplicate them once instead of once per
-    branch, and the lineage below is cut."""
+    branch, and the lineage below is cut. Only ``columns`` are shuffled and kept."""
     checkpoint_root(t.spark)
-    return clean_orders(t.shop_orders).checkpoint(eager=True)
+    return clean_orders(t.shop_orders.select(*columns)).checkpoint(eager=True)
 
 
 def segments_of(t: ShopTables, engage_days: int = 90) -> DataFrame:

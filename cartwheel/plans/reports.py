@@ -15,13 +15,14 @@ from cartwheel.operators import marketing as mk
 from cartwheel.operators import products as pd
 from cartwheel.operators import reports as rp
 from cartwheel.operators.cleaning import clean_orders
-from cartwheel.operators.dashboard import CUBE_COLUMNS, check_subset_totals, sales_cube
+from cartwheel.operators.dashboard import check_subset_totals, sales_cube
 from cartwheel.operators.journeys import channel_removal_effects, conversion_paths
 from cartwheel.operators.marts import campaign_orders, order_line_fact
 from cartwheel.operators.recommendations import product_recommendations
 from cartwheel.operators.refunds import refunded_orders, unmatched_refunds
 from cartwheel.operators.segments import customer_segments, order_segments
 from cartwheel.operators.shifts import sales_shift_alerts
+from cartwheel.plans.incremental import HEADER_COLUMNS
 from cartwheel.plans.marts import (
     AS_OF,
     cleaned_orders,
@@ -290,11 +291,10 @@ def dashboard_extract(spark: SparkSession, source: str, output: str, engage_days
     If they don't, the run fails and the table published before stays.
     """
     t = ShopTables(spark, source)
-    orders = cleaned_orders(t)
+    orders = cleaned_orders(t, HEADER_COLUMNS)
     folder = new_folder(output)
     fact = order_line_fact(t.order_lines, orders, order_segments(orders, engage_days), t.shop_products)
-    # Counted and then summed up, so the fact's joins are run once.
-    sales_cube(fact.select(*CUBE_COLUMNS).checkpoint()).write.parquet(folder)
+    sales_cube(fact).write.parquet(folder)
     written = spark.read.parquet(folder)
     check_subset_totals(written)
     publish(spark, output, folder)

@@ -106,6 +106,26 @@ def test_customers_rows_for_all_subsets_are_not_shuffled(spark):
     assert len(above) == 1 and "customer_id" not in above[0]
 
 
+def test_orders_are_counted_where_the_fact_joins_them(spark, monkeypatch):
+    lines, found = spark.createDataFrame([], FACT), []
+    frame = type(lines)
+    real = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **b: found.append(shuffles_above(df, "SortMergeJoin")) or real(df, *a, **b))
+    sales_cube(lines.drop("state").hint("merge").join(lines.select("order_id", "state"), "order_id"))
+    assert found == [[]]
+
+
+def test_odd_customers_and_orders_count_as_before(spark):
+    day = dt.date(2025, 1, 3)
+    # Made-up odd rows: one without a customer, one without an order or a date, and an order of two customers.
+    rows = [(1, None, day), (None, 7, None), (2, 7, day), (2, 8, day), (2, 8, day)]
+    made = spark.createDataFrame([(*r, "tv", "NY", "Engage", 1, Decimal(2), None) for r in rows], FACT)
+    everything = sales_cube(made).where("coalesce(category, state, segment) IS NULL").collect()
+    # All dates, January and rows without a date
+    got = sorted((str(r.month), r.revenue, r.gross_profit, r.units, r.orders, r.customers) for r in everything)
+    assert got == [("2025-01-01", 8, 0, 4, 2, 2), ("None", 2, 0, 1, 1, 1), ("None", 10, 0, 5, 3, 2)]
+
+
 def test_candidates_are_not_shuffled(spark):
     fact = spark.createDataFrame([(1, 2, dt.date(2025, 1, 1))], "customer_id long, product_id long, date date")
     assert not shuffles_above(product_recommendations(fact, fact.select("product_id")), "Union")
